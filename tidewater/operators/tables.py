@@ -82,13 +82,20 @@ def create_table(
     comment: str | None = None,
     properties: dict[str, str] | None = None,
     partition_by: list[str] | None = None,
+    location: str | None = None,
 ) -> bool:
-    """Create an empty typed table if it does not exist; returns True if it was created."""
+    """Create an empty typed table if it does not exist; returns True if it was created.
+
+    With ``location`` the table is declared over that folder, for sinks such
+    as streaming file sinks that write there themselves.
+    """
     if spark.catalog.tableExists(table):
         return False
     parts = [f"CREATE TABLE {table} ({schema}) USING parquet"]
     if partition_by:
         parts.append(f"PARTITIONED BY ({', '.join(partition_by)})")
+    if location:
+        parts.append(f"LOCATION '{location}'")
     if comment:
         parts.append("COMMENT '" + comment.replace("'", "''") + "'")
     if properties:

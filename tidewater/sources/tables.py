@@ -17,3 +17,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     the filters of whatever the caller builds on top of it into the reader.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly the path of raw table ``name``, whether one file or a folder of parts.
+
+    Streaming file sources take a folder or a glob, not a single file; the
+    one-character class makes the path a glob without widening it.
+    """
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
