@@ -7,13 +7,18 @@ built-in expressions.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's UDF code with each task, so Python workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Characters treated as an apostrophe when folding names: apostrophe, grave
 # accent, acute accent, left and right single quotation marks, single high-
 # reversed-9 quotation mark, prime, modifier letter apostrophe, modifier
