@@ -87,7 +87,7 @@ def test_made_up_mentions(spark):
         [
             (1, "In new  york city and NEW YORK, not Yorkshire; york."),
             (2, "ZOË ÅNG met Ång in NY-based NYx."),
-            (3, "Zoë Ång"),  # decomposed accents, NFC makes them match
+            (3, "Zoe\u0308 A\u030ang"),  # decomposed accents, NFC makes them match
             (4, None),
             (5, ""),
         ],
