@@ -41,8 +41,10 @@ def test_reruns_give_the_same_tables(spark, small_dir):
 
 def test_partitioned_table_expires_later(spark, small_dir):
     ws = Workspace.for_inputs(spark, small_dir)
-    jobs.policy_partitioned_job(spark, small_dir)
+    kept = jobs.policy_partitioned_job(spark, small_dir)
     table = ws.table("policy_partitioned")
+    stored = spark.table(table).select(*kept.columns)
+    assert stored.exceptAll(kept).count() == 0 and kept.exceptAll(stored).count() == 0
     props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     assert props["partition_expiration_days"] == "1080"
     later = jobs.DEFAULT_AS_OF + dt.timedelta(days=30)

@@ -55,16 +55,16 @@ def policy_retained(policy: DataFrame, as_of: dt.date, days: int = RETENTION_DAY
 def write_policy_partitioned(
     ws: Workspace, policy: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Store the retained policy rows partitioned by date, record the retention, then expire old partitions."""
+    """Store the retained policy rows partitioned by date, record the retention, then expire old partitions.
+
+    Returns the stored rows as computed; reading the table back gives the
+    same rows but lists every date folder again.
+    """
     table = ws.table("policy_partitioned")
-    replace_table(
-        policy_retained(policy, as_of, days),
-        table,
-        partition_by=["date"],
-        properties={"partition_expiration_days": str(days)},
-    )
+    kept = policy_retained(policy, as_of, days)
+    replace_table(kept, table, partition_by=["date"], properties={"partition_expiration_days": str(days)})
     expire_partitions(ws.spark, table, "date", as_of, days)
-    return ws.read("policy_partitioned").select(*policy.columns)
+    return kept
 
 
 def partition_expiry(ws: Workspace, as_of: dt.date = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
