@@ -145,3 +145,25 @@ def test_near_duplicates_against_all_pairs(spark, request, which):
         exact = exact_inter / (len(sets[pair[0]]) + len(sets[pair[1]]) - exact_inter)
         assert exact >= 0.7
         assert sim == pytest.approx(exact, abs=1e-9)
+
+
+def test_cooccurrence_and_daily_from_brute_force(spark, small_dir):
+    articles = jobs.articles_table(spark, small_dir)
+    dictionary = jobs.dictionary_table(spark, small_dir)
+    phrases = _phrases(dictionary.collect())
+    pairs: dict[tuple[int, int], int] = {}
+    daily: dict[tuple, list[int]] = {}
+    for r in articles.collect():
+        if not r["body"]:
+            continue
+        found = brute_mentions(r["body"], phrases)
+        for a, b in itertools.combinations(sorted(found), 2):
+            pairs[(a, b)] = pairs.get((a, b), 0) + 1
+        for e, n in found.items():
+            cell = daily.setdefault((r["published_at"].date(), e), [0, 0])
+            cell[0] += 1
+            cell[1] += n
+    got = {(r[0], r[1]): r[2] for r in jobs.entity_cooccurrence(articles, dictionary).collect()}
+    assert got == pairs
+    got_daily = {(r[0], r[1]): [r[2], r[3]] for r in jobs.entity_mentions_daily(articles, dictionary).collect()}
+    assert got_daily == daily

@@ -48,10 +48,19 @@ def _bought_on_return() -> F.Column:
     return (F.col("totals.transactions") > 0) & F.col("totals.newVisits").isNull()
 
 
+def _label_inputs(sessions: DataFrame) -> DataFrame:
+    """Only the fields a label needs, selected before any join so nested-field pruning reaches the scan."""
+    return sessions.select("fullVisitorId", _bought_on_return().alias("_bought"))
+
+
+def _labels_from(inputs: DataFrame) -> DataFrame:
+    flag = F.when(F.col("_bought"), 1).otherwise(0)
+    return inputs.groupBy("fullVisitorId").agg(F.max(flag).cast("int").alias(LABEL))
+
+
 def visitor_labels(sessions: DataFrame) -> DataFrame:
     """One row per distinct ``fullVisitorId`` with its 0/1 return-purchase label."""
-    flag = F.when(_bought_on_return(), 1).otherwise(0)
-    return sessions.groupBy("fullVisitorId").agg(F.max(flag).cast("int").alias(LABEL))
+    return _labels_from(_label_inputs(sessions))
 
 
 def return_buyer_counts(sessions: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def first_visit_top(sessions: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
     )
     visitors = F.broadcast(top.select("fullVisitorId").distinct())
-    labels = visitor_labels(sessions.join(visitors, "fullVisitorId", "left_semi"))
+    labels = _labels_from(_label_inputs(sessions).join(visitors, "fullVisitorId", "left_semi"))
     return (
         top.join(labels, "fullVisitorId", "left")
         .select("bounces", "time_on_site", F.coalesce(F.col(LABEL), F.lit(0)).cast("int").alias(LABEL))
@@ -91,6 +100,16 @@ def first_visit_top(sessions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def has_hits() -> F.Column:
+    """At least one hit, counted through a leaf field so the scan still reads only that field of ``hits``.
+
+    ``size(hits)`` would reference the whole array and defeat nested-column
+    pruning; the field array has one element per hit, and is NULL when
+    ``hits`` is, just the same.
+    """
+    return F.size(F.col("hits.eCommerceAction.action_type")) > 0
+
+
 def ecommerce_progress() -> F.Column:
     """Furthest shopping step of a session: the largest numeric hit action type.
 
@@ -110,7 +129,7 @@ def session_features(sessions: DataFrame, start: str, end: str, labels: DataFram
     """
     labels = labels if labels is not None else visitor_labels(sessions)
     rows = sessions.filter(
-        (F.col("totals.newVisits") == 1) & F.col("date").between(start, end) & (F.size("hits") > 0)
+        (F.col("totals.newVisits") == 1) & F.col("date").between(start, end) & has_hits()
     ).select(
         F.concat(F.col("fullVisitorId"), F.lit("-"), F.col("visitId").cast("string")).alias("unique_session_id"),
         "fullVisitorId",
@@ -139,9 +158,10 @@ def session_features(sessions: DataFrame, start: str, end: str, labels: DataFram
 def funnel_progress(sessions: DataFrame) -> DataFrame:
     """Sessions per furthest shopping step; a session is a distinct (visitor, visit) pair with hits."""
     per_session = (
-        sessions.filter(F.size("hits") > 0)
+        sessions.filter(has_hits())
+        .select("fullVisitorId", "visitId", ecommerce_progress().alias("progress"))
         .groupBy("fullVisitorId", "visitId")
-        .agg(F.max(ecommerce_progress()).alias("latest_ecommerce_progress"))
+        .agg(F.max("progress").alias("latest_ecommerce_progress"))
     )
     return per_session.groupBy("latest_ecommerce_progress").agg(F.count(F.lit(1)).alias("sessions"))
 

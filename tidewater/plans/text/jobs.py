@@ -101,17 +101,25 @@ def entity_mentions_daily(articles: DataFrame, dictionary: DataFrame) -> DataFra
 def entity_cooccurrence(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Pairs of different entities mentioned in the same article, with how many articles mention both.
 
-    An article contributes at most one pair per two dictionary entities, so
-    the self-join on article id is bounded by the dictionary's size, and the
+    Each article's distinct entities are gathered once (at most the
+    dictionary's size, whatever the article's length) and its pairs are
+    generated with array functions, so the bodies are matched once; the
     per-pair counts are pre-aggregated in every task before the shuffle.
     """
-    pairs_in = mention_counts(articles, dictionary).select("article_id", "entity_id")
-    # Joining the frame with itself lets Spark reuse one exchange for both sides.
+    per_article = mention_counts(articles, dictionary).groupBy("article_id").agg(
+        F.array_sort(F.collect_set("entity_id")).alias("ids")
+    )
+    pairs = F.flatten(
+        F.transform(
+            "ids",
+            lambda a, i: F.transform(
+                F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("entity_a"), b.alias("entity_b"))
+            ),
+        )
+    )
     return (
-        pairs_in.alias("x")
-        .join(pairs_in.alias("y"), "article_id")
-        .filter(F.col("x.entity_id") < F.col("y.entity_id"))
-        .groupBy(F.col("x.entity_id").alias("entity_a"), F.col("y.entity_id").alias("entity_b"))
+        per_article.select(F.explode(pairs).alias("p"))
+        .groupBy("p.entity_a", "p.entity_b")
         .agg(F.count(F.lit(1)).alias("articles"))
     )
 
@@ -122,14 +130,18 @@ def _normalized(articles: DataFrame) -> DataFrame:
     )
 
 
-def article_duplicates(articles: DataFrame) -> DataFrame:
+def article_duplicates(articles: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """Every article whose normalized body repeats another's, mapped to the group's smallest article id.
 
     Bodies group by their SHA-256, so the shuffle carries 32 bytes per
     article instead of the body.  The group minimum comes from a partial
     aggregation, which a hot group of syndicated copies cannot overload.
+    With a workspace the (article, hash) pairs are computed once and
+    materialized, as both the grouping and the join read them.
     """
     keyed = _normalized(articles).select("article_id", F.sha2("norm", 256).alias("body_hash"))
+    if ws is not None:
+        keyed = materialize(keyed, ws, "article_body_hashes")
     groups = (
         keyed.groupBy("body_hash")
         .agg(F.min("article_id").alias("duplicate_of"), F.count(F.lit(1)).alias("n"))
@@ -259,7 +271,8 @@ def entity_cooccurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def article_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return article_duplicates(articles_table(spark, data_dir))
+    ws = Workspace.for_inputs(spark, data_dir)
+    return article_duplicates(articles_table(spark, data_dir), ws=ws)
 
 
 def article_near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
