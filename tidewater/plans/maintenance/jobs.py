@@ -21,6 +21,7 @@ from tidewater.operators.tables import (
     replace_table,
     replace_table_staged,
 )
+from tidewater.operators.updates import update_from
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
 
@@ -85,18 +86,19 @@ def mobility_backfill(tracker: DataFrame, mobility: DataFrame) -> DataFrame:
     """Tracker rows with ``mobility`` replaced by the daily country averages where country and date match.
 
     A matched row takes every average, NULL ones included, and a NULL struct
-    becomes a struct; an unmatched row keeps all its values.  The match flag,
-    not a NULL test, decides, so a matched NULL overwrites.
+    becomes a struct; an unmatched row keeps all its values.  The averages
+    are grouped by (country, date), so no tracker row can match twice and the
+    uniqueness check is skipped.
     """
-    averages = mobility_daily_country(mobility).withColumn("_matched", F.lit(True))
-    joined = tracker.join(
+    averages = mobility_daily_country(mobility)
+    new_struct = F.struct(*[averages[f].alias(f) for f in MOBILITY_FIELDS.values()])
+    return update_from(
+        tracker,
         averages,
-        (tracker["country_name"] == averages["country_region"]) & (tracker["date"] == averages["date"]),
-        "left",
+        on={"country_name": "country_region", "date": "date"},
+        assignments={"mobility": new_struct},
+        check_unique=False,
     )
-    new_struct = F.struct(*[averages[f].alias(f) for f in MOBILITY_FIELDS.values()])
-    mobility_col = F.when(F.col("_matched"), new_struct).otherwise(tracker["mobility"]).alias("mobility")
-    return joined.select(*[tracker[c] if c != "mobility" else mobility_col for c in tracker.columns])
 
 
 def missing_data_audit(tracker: DataFrame) -> DataFrame:
