@@ -33,6 +33,9 @@ TRAIN_RANGE = ("20160801", "20170430")
 EVAL_RANGE = ("20170501", "20170630")
 TEST_RANGE = ("20170701", "20170801")
 
+# Buckets of the stored label table, keyed by visitor, so label joins shuffle only the other side.
+LABEL_BUCKETS = 16
+
 BASIC_MODEL = "classification_model"
 RICH_MODEL = "classification_model_2"
 
@@ -269,10 +272,16 @@ def session_quality_audit(sessions: DataFrame) -> DataFrame:
 def stored_labels(ws: Workspace, sessions: DataFrame) -> DataFrame:
     """The stored visitor label table, written on first use."""
     if not ws.has_table("visitor_labels"):
-        replace_table(visitor_labels(sessions), ws.table("visitor_labels"))
+        _store_labels(ws, sessions)
     return ws.read("visitor_labels")
 
 
+def _store_labels(ws: Workspace, sessions: DataFrame) -> DataFrame:
+    return replace_table(
+        visitor_labels(sessions), ws.table("visitor_labels"), bucket_by=(LABEL_BUCKETS, ["fullVisitorId"])
+    )
+
+
 def first_visit_rows(sessions: DataFrame, start: str, end: str, labels: DataFrame) -> DataFrame:
     """First visits in a date range with the two basic features; copies each count."""
     rows = sessions.filter((F.col("totals.newVisits") == 1) & F.col("date").between(start, end)).select(
@@ -337,7 +346,7 @@ def return_buyer_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
-    return replace_table(visitor_labels(sessions_table(spark, data_dir)), ws.table("visitor_labels"))
+    return _store_labels(ws, sessions_table(spark, data_dir))
 
 
 def first_visit_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
