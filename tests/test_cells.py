@@ -15,6 +15,7 @@ JOBS = {
     "session_history_import": jobs.session_history_import_job,
     "recommendations_import_backup": jobs.recommendations_import_backup_job,
     "session_cells_per_user": jobs.session_cells_per_user_job,
+    "cell_import_rejects": jobs.cell_import_rejects_job,
 }
 
 

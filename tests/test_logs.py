@@ -15,6 +15,7 @@ JOBS = {
     "log_status_summary": jobs.log_status_summary_job,
     "top_users_by_requests": jobs.top_users_by_requests_job,
     "log_hourly_traffic": jobs.log_hourly_traffic_job,
+    "log_quarantine_summary": jobs.log_quarantine_summary_job,
 }
 
 

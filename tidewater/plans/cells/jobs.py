@@ -100,6 +100,29 @@ def cells_per_user(cells: DataFrame) -> DataFrame:
     )
 
 
+def import_rejects(records: DataFrame, families_by_prefix: dict[str, list[str]]) -> DataFrame:
+    """Per source file: records refused for an unreadable payload and cells refused for an undeclared family."""
+    decoded = decode_records(records)
+    unreadable = (
+        decoded.filter(F.col("cells").isNull())
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("items"))
+        .withColumn("reason", F.lit("unreadable_payload"))
+    )
+    declared = None
+    for prefix, families in families_by_prefix.items():
+        rule = F.col("source_file").startswith(prefix) & F.col("family").isin(*families)
+        declared = rule if declared is None else declared | rule
+    undeclared = (
+        explode_cells(decoded)
+        .filter(~F.coalesce(declared, F.lit(False)))
+        .groupBy("source_file")
+        .agg(F.count(F.lit(1)).alias("items"))
+        .withColumn("reason", F.lit("undeclared_family"))
+    )
+    return unreadable.unionByName(undeclared).select("source_file", "reason", "items")
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
@@ -140,3 +163,10 @@ def session_cells_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_records(records_table(spark, data_dir, SESSION_PREFIX))
     accepted, _ = split_by_family(explode_cells(decoded), SESSION_FAMILIES)
     return cells_per_user(accepted.select(*CELL_KEY).distinct())
+
+
+def cell_import_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = read_table(spark, data_dir, "cell_records")
+    return import_rejects(
+        records, {SESSION_PREFIX: SESSION_FAMILIES, RECOMMENDATION_PREFIX: RECOMMENDATION_FAMILIES}
+    )

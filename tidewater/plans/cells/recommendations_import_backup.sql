@@ -4,7 +4,7 @@ WITH rec AS (
     FROM cell_records
     WHERE starts_with(source_file, 'recommendation-export')
 ),
-ok AS (SELECT row_key, p FROM rec WHERE COALESCE(json_valid(p), false) AND json_type(p) = 'ARRAY'),
+ok AS (SELECT row_key, p FROM rec WHERE COALESCE(CASE WHEN json_valid(p) THEN json_type(p) END, '') = 'ARRAY'),
 cells AS (
     SELECT row_key,
            unnest(from_json(p, '[{"family": "VARCHAR", "qualifier": "VARCHAR", "ts": "BIGINT", "value": "VARCHAR"}]'),

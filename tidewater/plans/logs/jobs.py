@@ -72,6 +72,18 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return _with_parsed(lines).filter(~F.col("_good")).select("source_file", "line_no", "line")
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Bad lines per source file and kind of defect: empty, not JSON, or JSON that is not an object."""
+    parsed = _with_parsed(lines).filter(~F.col("_good"))
+    defect = (
+        F.when(F.trim("line") == "", F.lit("empty"))
+        .when(F.col("_v").isNull() | ~F.rtrim("line").endswith("}") & F.col("_v").isNotNull()
+              & F.schema_of_variant("_v").startswith("OBJECT<"), F.lit("not_json"))
+        .otherwise(F.lit("not_object"))
+    )
+    return parsed.groupBy("source_file", defect.alias("defect")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def filtered_events(events: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Events of at least ``min_bytes`` response bytes, without the user agent."""
     return events.filter(F.col("num_bytes") >= min_bytes).drop("user_agent")
@@ -181,3 +193,7 @@ def log_stream_filtered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks = log_stream.LogSinks.in_workspace(ws)
     log_stream.run_branches(spark, table_glob(data_dir, "web_logs"), sinks)
     return log_stream.filtered_rows(spark, sinks)
+
+
+def log_quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_summary(lines_table(spark, data_dir))

@@ -1,7 +1,7 @@
 -- Typed events from every line that is one JSON object, repeated events kept.
 WITH l AS (
     SELECT source_file, line_no, line,
-           COALESCE(json_valid(line), false) AND json_type(line) = 'OBJECT' AS good
+           COALESCE(CASE WHEN json_valid(line) THEN json_type(line) END, '') = 'OBJECT' AS good
     FROM web_logs
 ),
 e AS (
