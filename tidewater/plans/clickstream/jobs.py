@@ -310,7 +310,7 @@ def _grade_row(spark: SparkSession, auc: float | None) -> DataFrame:
 
 def train_basic_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]):
     """Fit, save and self-evaluate the two-feature return-purchase classifier."""
-    train = first_visit_rows(sessions, start, end, stored_labels(ws, sessions)).cache()
+    train = ml.training_frame(first_visit_rows(sessions, start, end, stored_labels(ws, sessions)))
     try:
         model = ml.fit_logistic(train, LABEL, numeric=["bounces", "time_on_site"])
         ml.save_model(model, ws.model_path(BASIC_MODEL))
@@ -321,7 +321,7 @@ def train_basic_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RAN
 
 def train_rich_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]):
     """Fit, save and self-evaluate the nine-feature return-purchase classifier."""
-    train = session_features(sessions, start, end, stored_labels(ws, sessions)).cache()
+    train = ml.training_frame(session_features(sessions, start, end, stored_labels(ws, sessions)))
     try:
         model = ml.fit_logistic(train, LABEL, numeric=RICH_NUMERIC, categorical=RICH_CATEGORICAL)
         ml.save_model(model, ws.model_path(RICH_MODEL))

@@ -196,14 +196,17 @@ def stored_training(ws: Workspace, data_dir: str) -> DataFrame:
 
 
 def _train_and_save(ws: Workspace, data_dir: str, name: str):
-    train = stored_training(ws, data_dir)
-    n = count_rows(train)
-    if n == 0:
-        raise ValueError("the clean training sample is empty; raise the sampling rate")
-    model = fit_transform_model(train) if name == TRANSFORM_MODEL else fit_distance_model(train)
-    ml.save_model(model, ws.model_path(name))
-    scored = train if name == TRANSFORM_MODEL else with_distance(train)
-    return n, ml.rmse(model, scored, LABEL)
+    train = ml.training_frame(stored_training(ws, data_dir))
+    try:
+        n = count_rows(train)
+        if n == 0:
+            raise ValueError("the clean training sample is empty; raise the sampling rate")
+        model = fit_transform_model(train) if name == TRANSFORM_MODEL else fit_distance_model(train)
+        ml.save_model(model, ws.model_path(name))
+        scored = train if name == TRANSFORM_MODEL else with_distance(train)
+        return n, ml.rmse(model, scored, LABEL)
+    finally:
+        train.unpersist()
 
 
 def _model(ws: Workspace, data_dir: str, name: str):
