@@ -56,3 +56,26 @@ def test_materialize_cuts_lineage(spark, small_dir):
     m = materialize(df, ws, "materialized_probe")
     assert m.count() == 100
     assert "Range" not in m._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_lookup_join_splits_hot_keys(spark):
+    from tidewater.operators.joins import lookup_join
+
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(300)], "id long, key string")
+    lookup = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
+    plain = rows.join(lookup, "key")
+    for hot_rows in (1, 50, 10_000):
+        split = lookup_join(rows, lookup, "key", "n", hot_rows=hot_rows)
+        assert sorted(map(tuple, split.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+    # too many hot keys to broadcast: the plain join is used
+    fallback = lookup_join(rows, lookup, "key", "n", hot_rows=0, max_hot_keys=2)
+    assert fallback.count() == plain.count()
+
+
+def test_duplicates_with_hot_split(spark, odd_dir):
+    from tidewater.plans.text import jobs as text
+
+    articles = text.articles_table(spark, odd_dir)
+    plain = sorted(map(tuple, text.article_duplicates(articles).collect()))
+    split = sorted(map(tuple, text.article_duplicates(articles, hot_rows=1).collect()))
+    assert plain == split

@@ -1,0 +1,48 @@
+"""Joins whose keys may be hot.
+
+A many-to-one lookup (many rows per key on one side, one row per key on the
+other) puts every row of a key into one task when it shuffles.  When one key
+holds a third of the rows, that task holds a third of the data.  Here the
+lookup side carries, per key, how many rows the other side has for it, so hot
+keys are known before the join:
+
+* keys with more than ``hot_rows`` rows join map-side against a broadcast of
+  just their lookup rows; there are at most ``total / hot_rows`` such keys,
+  and their number is checked before anything is broadcast;
+* every other key joins through an ordinary shuffle, where no key has more
+  than ``hot_rows`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+MAX_HOT_KEYS = 100_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    count_col: str,
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner join of ``rows`` to ``lookup`` on ``key``, splitting hot keys off to a bounded broadcast.
+
+    ``lookup`` has one row per key and a column ``count_col`` holding how
+    many ``rows`` carry that key.  With more than ``max_hot_keys`` hot keys
+    the broadcast would not be small, and the whole join is left to the
+    shuffle join and adaptive execution's skew splitting instead.
+    """
+    hot = lookup.filter(F.col(count_col) > hot_rows)
+    n_hot = len(hot.select(key).limit(max_hot_keys + 1).collect())
+    if n_hot == 0 or n_hot > max_hot_keys:
+        return rows.join(lookup, key)
+    hot_side = F.broadcast(hot)
+    cold = lookup.filter(F.col(count_col) <= hot_rows)
+    from_hot = rows.join(hot_side, key)
+    from_cold = rows.join(hot_side.select(key), key, "left_anti").join(cold, key)
+    return from_hot.unionByName(from_cold)

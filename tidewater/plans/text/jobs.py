@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dictionary import phrase_pattern
 from tidewater.functions.text import WHITESPACE_RUN, nfc, normalized_body
+from tidewater.operators.joins import HOT_ROWS, lookup_join
 from tidewater.operators.lineage import materialize
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
@@ -130,26 +131,28 @@ def _normalized(articles: DataFrame) -> DataFrame:
     )
 
 
-def article_duplicates(articles: DataFrame, ws: Workspace | None = None) -> DataFrame:
+def article_duplicates(articles: DataFrame, ws: Workspace | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every article whose normalized body repeats another's, mapped to the group's smallest article id.
 
     Bodies group by their SHA-256, so the shuffle carries 32 bytes per
-    article instead of the body.  The group minimum comes from a partial
-    aggregation, which a hot group of syndicated copies cannot overload.
-    With a workspace the (article, hash) pairs are computed once and
-    materialized, as both the grouping and the join read them.
+    article instead of the body.  The group minimum and size come from a
+    partial aggregation, which a hot group of syndicated copies cannot
+    overload; attaching the minimum back to each copy splits groups of more
+    than ``hot_rows`` copies off to a bounded broadcast (see
+    :func:`tidewater.operators.joins.lookup_join`).  With a workspace the
+    (article, hash) pairs are computed once and materialized, as both the
+    grouping and the join read them.
     """
     keyed = _normalized(articles).select("article_id", F.sha2("norm", 256).alias("body_hash"))
     if ws is not None:
         keyed = materialize(keyed, ws, "article_body_hashes")
     groups = (
         keyed.groupBy("body_hash")
-        .agg(F.min("article_id").alias("duplicate_of"), F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .drop("n")
+        .agg(F.min("article_id").alias("duplicate_of"), F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
     )
     return (
-        keyed.join(groups, "body_hash")
+        lookup_join(keyed, groups, "body_hash", "copies", hot_rows=hot_rows)
         .filter(F.col("article_id") != F.col("duplicate_of"))
         .select("article_id", "duplicate_of")
     )
