@@ -167,3 +167,12 @@ def test_cooccurrence_and_daily_from_brute_force(spark, small_dir):
     assert got == pairs
     got_daily = {(r[0], r[1]): [r[2], r[3]] for r in jobs.entity_mentions_daily(articles, dictionary).collect()}
     assert got_daily == daily
+
+
+def test_copy_pairs_sliced_equals_plain(spark):
+    rows = [(i, 1 if i < 40 else i, 40 if i < 40 else 1) for i in range(60)]
+    rep_of = spark.createDataFrame(rows, "article_id long, rep long, copies long")
+    want = {(a, b) for a in range(40) for b in range(40) if a < b}
+    for slice_rows in (10_000, 7, 1):
+        got = {(r[0], r[1]) for r in jobs.copy_pairs(rep_of, slice_rows=slice_rows).collect()}
+        assert got == want

@@ -33,6 +33,9 @@ SHINGLE_WORDS = 5
 SIMILARITY_THRESHOLD = 0.8
 MINHASH_BANDS = 10
 MINHASH_ROWS = 5
+# Copy groups larger than this are split across tasks when their pairs are generated.
+PAIR_SLICE_ROWS = 10_000
+MAX_PAIR_SLICES = 1024
 
 
 def articles_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +218,7 @@ def article_near_duplicates(
         hashed = materialize(hashed, ws, "article_shingle_sets")
     members = hashed.select("article_id", "set_id", "set_id2")
     reps = hashed.groupBy("set_id", "set_id2").agg(
-        F.min("article_id").alias("rep"), F.first("hashes").alias("hashes")
+        F.min("article_id").alias("rep"), F.first("hashes").alias("hashes"), F.count(F.lit(1)).alias("copies")
     )
     bucketed = _minhash_bands(reps.select("rep", "hashes"), bands, rows)
     candidates = (
@@ -233,15 +236,33 @@ def article_near_duplicates(
         .select("ra", "rb", (F.col("inter") / (F.size("ha") + F.size("hb") - F.col("inter"))).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
-    rep_of = members.join(reps.select("set_id", "set_id2", "rep"), ["set_id", "set_id2"]).select("article_id", "rep")
+    rep_of = members.join(reps.select("set_id", "set_id2", "rep", "copies"), ["set_id", "set_id2"]).select(
+        "article_id", "rep", "copies"
+    )
     across = (
         scored.join(rep_of.withColumnRenamed("rep", "ra").withColumnRenamed("article_id", "a"), "ra")
         .join(rep_of.withColumnRenamed("rep", "rb").withColumnRenamed("article_id", "b"), "rb")
         .select(F.least("a", "b").alias("article_a"), F.greatest("a", "b").alias("article_b"), "similarity")
     )
-    within = (
-        rep_of.alias("p")
-        .join(rep_of.alias("q"), "rep")
+    return across.unionByName(copy_pairs(rep_of))
+
+
+def copy_pairs(rep_of: DataFrame, slice_rows: int = PAIR_SLICE_ROWS, max_slices: int = MAX_PAIR_SLICES) -> DataFrame:
+    """All pairs of articles within each group of identical shingle sets, similarity 1.
+
+    A group of n copies yields n(n-1)/2 pairs, which the result must hold.
+    Groups larger than ``slice_rows`` are cut into slices by a hash of the
+    article id on one side, with the other side repeated once per slice, so
+    the pairs of one hot group are generated by many tasks, not one.
+    """
+    grouped = rep_of.filter(F.col("copies") > 1).withColumn(
+        "slices", F.least(F.lit(max_slices), F.ceil(F.col("copies") / F.lit(slice_rows))).cast("int")
+    )
+    left = grouped.withColumn("slice", F.pmod(F.xxhash64("article_id"), F.col("slices")).cast("int"))
+    right = grouped.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    return (
+        left.alias("p")
+        .join(right.alias("q"), ["rep", "slice"])
         .filter(F.col("p.article_id") < F.col("q.article_id"))
         .select(
             F.col("p.article_id").alias("article_a"),
@@ -249,7 +270,6 @@ def article_near_duplicates(
             F.lit(1.0).alias("similarity"),
         )
     )
-    return across.unionByName(within)
 
 
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
