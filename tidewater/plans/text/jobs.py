@@ -23,6 +23,7 @@ from tidewater.functions.dictionary import phrase_pattern
 from tidewater.functions.text import WHITESPACE_RUN, nfc, normalized_body
 from tidewater.operators.joins import HOT_ROWS, lookup_join
 from tidewater.operators.lineage import materialize
+from tidewater.operators.pairs import pairs_within
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
 
@@ -35,7 +36,6 @@ MINHASH_BANDS = 10
 MINHASH_ROWS = 5
 # Copy groups larger than this are split across tasks when their pairs are generated.
 PAIR_SLICE_ROWS = 10_000
-MAX_PAIR_SLICES = 1024
 
 
 def articles_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +187,7 @@ def _minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
     sig = [_seeded_min(i) for i in range(bands * rows)]
     signed = sets.select("rep", F.array(*sig).alias("sig"))
     keys = [
+        # The band number is hashed into the key, so a key alone names one bucket of one band.
         F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)).alias("key"))
         for b in range(bands)
     ]
@@ -221,11 +222,11 @@ def article_near_duplicates(
         F.min("article_id").alias("rep"), F.first("hashes").alias("hashes"), F.count(F.lit(1)).alias("copies")
     )
     bucketed = _minhash_bands(reps.select("rep", "hashes"), bands, rows)
+    sizes = bucketed.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
+    sized = lookup_join(bucketed, sizes, "key", "members")
     candidates = (
-        bucketed.alias("x")
-        .join(bucketed.alias("y"), ["band", "key"])
-        .filter(F.col("x.rep") < F.col("y.rep"))
-        .select(F.col("x.rep").alias("ra"), F.col("y.rep").alias("rb"))
+        pairs_within(sized, "key", "rep", "members")
+        .select(F.col("item_a").alias("ra"), F.col("item_b").alias("rb"))
         .distinct()
     )
     sets = reps.select("rep", "hashes")
@@ -247,28 +248,16 @@ def article_near_duplicates(
     return across.unionByName(copy_pairs(rep_of))
 
 
-def copy_pairs(rep_of: DataFrame, slice_rows: int = PAIR_SLICE_ROWS, max_slices: int = MAX_PAIR_SLICES) -> DataFrame:
+def copy_pairs(rep_of: DataFrame, slice_rows: int = PAIR_SLICE_ROWS) -> DataFrame:
     """All pairs of articles within each group of identical shingle sets, similarity 1.
 
-    A group of n copies yields n(n-1)/2 pairs, which the result must hold.
-    Groups larger than ``slice_rows`` are cut into slices by a hash of the
-    article id on one side, with the other side repeated once per slice, so
-    the pairs of one hot group are generated by many tasks, not one.
+    A group of n copies yields n(n-1)/2 pairs, which the result must hold;
+    large groups are generated across sliced tasks (see
+    :func:`tidewater.operators.pairs.pairs_within`).
     """
-    grouped = rep_of.filter(F.col("copies") > 1).withColumn(
-        "slices", F.least(F.lit(max_slices), F.ceil(F.col("copies") / F.lit(slice_rows))).cast("int")
-    )
-    left = grouped.withColumn("slice", F.pmod(F.xxhash64("article_id"), F.col("slices")).cast("int"))
-    right = grouped.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return (
-        left.alias("p")
-        .join(right.alias("q"), ["rep", "slice"])
-        .filter(F.col("p.article_id") < F.col("q.article_id"))
-        .select(
-            F.col("p.article_id").alias("article_a"),
-            F.col("q.article_id").alias("article_b"),
-            F.lit(1.0).alias("similarity"),
-        )
+    pairs = pairs_within(rep_of, "rep", "article_id", "copies", slice_rows=slice_rows)
+    return pairs.select(
+        F.col("item_a").alias("article_a"), F.col("item_b").alias("article_b"), F.lit(1.0).alias("similarity")
     )
 
 
