@@ -25,7 +25,7 @@ MAX_HOT_KEYS = 100_000
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | list[str],
     count_col: str,
     hot_rows: int = HOT_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
@@ -37,12 +37,13 @@ def lookup_join(
     the broadcast would not be small, and the whole join is left to the
     shuffle join and adaptive execution's skew splitting instead.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     hot = lookup.filter(F.col(count_col) > hot_rows)
-    n_hot = len(hot.select(key).limit(max_hot_keys + 1).collect())
+    n_hot = len(hot.select(*keys).limit(max_hot_keys + 1).collect())
     if n_hot == 0 or n_hot > max_hot_keys:
-        return rows.join(lookup, key)
+        return rows.join(lookup, keys)
     hot_side = F.broadcast(hot)
     cold = lookup.filter(F.col(count_col) <= hot_rows)
-    from_hot = rows.join(hot_side, key)
-    from_cold = rows.join(hot_side.select(key), key, "left_anti").join(cold, key)
+    from_hot = rows.join(hot_side, keys)
+    from_cold = rows.join(hot_side.select(*keys), keys, "left_anti").join(cold, keys)
     return from_hot.unionByName(from_cold)

@@ -237,9 +237,9 @@ def article_near_duplicates(
         .select("ra", "rb", (F.col("inter") / (F.size("ha") + F.size("hb") - F.col("inter"))).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
-    rep_of = members.join(reps.select("set_id", "set_id2", "rep", "copies"), ["set_id", "set_id2"]).select(
-        "article_id", "rep", "copies"
-    )
+    rep_of = lookup_join(
+        members, reps.select("set_id", "set_id2", "rep", "copies"), ["set_id", "set_id2"], "copies"
+    ).select("article_id", "rep", "copies")
     across = (
         scored.join(rep_of.withColumnRenamed("rep", "ra").withColumnRenamed("article_id", "a"), "ra")
         .join(rep_of.withColumnRenamed("rep", "rb").withColumnRenamed("article_id", "b"), "rb")
