@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches_sql
 from tidewater.operators.tables import table_properties
 from tidewater.operators.workspace import Workspace
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.cells import jobs
 
 JOBS = {
@@ -23,7 +23,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(JOBS[name](spark, data_dir), reference_sql("cells", name), data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_sql("cells", name), data_dir)
 
 
 def test_reimport_changes_nothing(spark, medium_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.clickstream import jobs
 
 JOBS = {
@@ -24,7 +24,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(JOBS[name](spark, data_dir), reference_sql("clickstream", name), data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_sql("clickstream", name), data_dir)
 
 
 def _sessions(spark, rows):
@@ -37,6 +37,7 @@ def _sessions(spark, rows):
 
 
 def test_labels_edge_cases(spark):
+    # made-up visitors for the test
     rows = [
         ("a", 1, "20170101", (1, 1, None, 10, 3), [({"action_type": "6"},)]),  # bought on the first visit only
         ("b", 2, "20170101", (None, None, None, 5, 1), []),  # NULL transactions never count
@@ -48,6 +49,7 @@ def test_labels_edge_cases(spark):
 
 
 def test_progress_compares_numerically(spark):
+    # made-up sessions for the test
     rows = [
         ("c", 4, "20170102", (0, 1, 1, None, None), [({"action_type": "6"},), ({"action_type": "10"},), ({"action_type": "x"},)]),
         ("d", 5, "20170102", (0, 1, 1, None, None), [({"action_type": None},)]),
@@ -57,6 +59,7 @@ def test_progress_compares_numerically(spark):
 
 
 def test_session_ids_do_not_collide(spark):
+    # made-up visitor and visit ids for the test
     rows = [
         ("1", 23, "20170102", (None, 1, None, 1, 1), [({"action_type": "1"},)]),
         ("12", 3, "20170102", (None, 1, None, 1, 1), [({"action_type": "1"},)]),

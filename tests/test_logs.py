@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql
 from tidewater.operators.workspace import Workspace
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.logs import jobs
 
 JOBS = {
@@ -23,7 +23,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(JOBS[name](spark, data_dir), reference_sql("logs", name), data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_sql("logs", name), data_dir)
 
 
 def test_quarantine_and_archive(spark, small_dir):

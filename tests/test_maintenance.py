@@ -12,7 +12,7 @@ from tests.oracle import assert_matches_sql
 from tidewater.functions.text import fold_name_py
 from tidewater.operators.tables import expired_partition_dates
 from tidewater.operators.workspace import Workspace
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.maintenance import jobs
 
 JOBS = {
@@ -29,7 +29,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(JOBS[name](spark, data_dir), reference_sql("maintenance", name), data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_sql("maintenance", name), data_dir)
 
 
 def test_reruns_give_the_same_tables(spark, small_dir):
@@ -61,6 +61,7 @@ def test_partitioned_table_expires_later(spark, small_dir):
 
 
 def test_backfill_update_semantics(spark):
+    # made-up tracker and mobility rows for the test
     tracker = spark.createDataFrame(
         [
             ("A", dt.date(2020, 3, 1), (1.0, 1.0, 1.0, 1.0, 1.0, 1.0)),  # matched: all fields replaced

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tests.oracle import assert_matches_sql
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.series import jobs
 
 JOBS = {
@@ -31,7 +31,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(JOBS[name](spark, data_dir), reference_sql("series", name), data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_sql("series", name), data_dir)
 
 
 SCHEMA = (
@@ -49,6 +49,7 @@ def d(s):
 
 
 def test_growth_uses_previous_present_date(spark):
+    # made-up daily totals for the test
     rows = [
         ("US", d("2020-03-22"), "X", None, 100, 0, None, None),
         ("US", d("2020-03-23"), "X", None, 110, 0, None, None),
@@ -84,6 +85,7 @@ def test_first_crossing_never(spark):
 
 
 def test_corrections_and_new_cases(spark):
+    # made-up counters for the test
     rows = [
         ("A", d("2020-01-01"), "C", None, 10, 1, None, None),
         ("A", d("2020-01-01"), "C", None, 10, 1, None, None),  # exact copy

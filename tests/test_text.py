@@ -10,7 +10,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql
 from tidewater.functions.dictionary import phrase_pattern
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.text import jobs
 
 SPACE = "[ \t\n\x0b\x0c\r   -     　]"
@@ -104,7 +104,7 @@ def test_pattern_prefers_longest():
 @pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
 def test_duplicates_match_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(jobs.article_duplicates_job(spark, data_dir), reference_sql("text", "article_duplicates"), data_dir)
+    assert_matches_sql(jobs.article_duplicates_job(spark, data_dir), statement_sql("text", "article_duplicates"), data_dir)
 
 
 def _norm(body):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches_sql
 from tidewater.functions.geo import haversine_m
 from tidewater.operators import ml
-from tidewater.plans import reference_sql
+from tidewater.plans import statement_sql
 from tidewater.plans.trips import jobs
 
 JOBS = {
@@ -25,7 +25,7 @@ JOBS = {
 @pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
-    assert_matches_sql(JOBS[name](spark, data_dir), reference_sql("trips", name), data_dir)
+    assert_matches_sql(JOBS[name](spark, data_dir), statement_sql("trips", name), data_dir)
 
 
 def test_distance_laws(spark):

@@ -57,8 +57,8 @@ def training_frame(df: DataFrame) -> DataFrame:
     """``df`` with at most one partition per core of the cluster, cached for the solver's passes.
 
     Every solver iteration schedules one task per partition; a frame that
-    leaves a wide shuffle with more partitions than cores only adds
-    scheduling rounds.  ``coalesce`` merges partitions without a shuffle.
+    leaves a wide shuffle with more partitions than cores only adds task
+    launches to every iteration.  ``coalesce`` merges partitions without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.coalesce(max(1, cores)).cache()

@@ -11,11 +11,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(area: str, name: str) -> str:
+def statement_sql(area: str, name: str) -> str:
     """The SQL statement stating what job ``name`` of subpackage ``area`` returns."""
     return resources.files(f"tidewater.plans.{area}").joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names(area: str) -> list[str]:
+def statement_names(area: str) -> list[str]:
     files = resources.files(f"tidewater.plans.{area}").iterdir()
     return sorted(f.name[:-4] for f in files if f.name.endswith(".sql"))
