@@ -9,6 +9,7 @@ an executor's local disk.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from tidewater.operators.workspace import Workspace
@@ -28,6 +29,11 @@ def materialize(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
     if directory:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(directory)
-        return df.checkpoint(eager=True)
+        # Writing a checkpoint is a second pass over its input; persisting first avoids computing it twice.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.table(name))
     return ws.read(name)

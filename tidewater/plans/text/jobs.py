@@ -209,19 +209,23 @@ def article_near_duplicates(
     pairs of representatives share at least one of ``bands`` MinHash bands of
     ``rows`` values each (for ``bands=10, rows=5`` a pair at 0.8 is found
     with probability 0.98) and are confirmed with the exact Jaccard index of
-    their hash sets.  With a workspace the shingle sets are computed once
-    and materialized, since both the representatives and the group members
-    are read from them.
+    their hash sets.  With a workspace the shingle sets, the representatives
+    and the band buckets are each computed once and materialized, since
+    several later steps read each of them.
     """
+    def once(df: DataFrame, name: str) -> DataFrame:
+        return df if ws is None else materialize(df, ws, name)
+
     hashed = shingle_hashes(articles).withColumn("set_id", F.xxhash64(F.array_sort("hashes")))
-    hashed = hashed.withColumn("set_id2", F.xxhash64(F.lit(1), F.array_sort("hashes")))
-    if ws is not None:
-        hashed = materialize(hashed, ws, "article_shingle_sets")
+    hashed = once(hashed.withColumn("set_id2", F.xxhash64(F.lit(1), F.array_sort("hashes"))), "article_shingle_sets")
     members = hashed.select("article_id", "set_id", "set_id2")
-    reps = hashed.groupBy("set_id", "set_id2").agg(
-        F.min("article_id").alias("rep"), F.first("hashes").alias("hashes"), F.count(F.lit(1)).alias("copies")
+    reps = once(
+        hashed.groupBy("set_id", "set_id2").agg(
+            F.min("article_id").alias("rep"), F.first("hashes").alias("hashes"), F.count(F.lit(1)).alias("copies")
+        ),
+        "article_shingle_representatives",
     )
-    bucketed = _minhash_bands(reps.select("rep", "hashes"), bands, rows)
+    bucketed = once(_minhash_bands(reps.select("rep", "hashes"), bands, rows), "article_minhash_buckets")
     sizes = bucketed.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
     sized = lookup_join(bucketed, sizes, "key", "members")
     candidates = (
