@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.tables import create_table, restore_table, snapshot_table
+from tidewater.operators.tables import restore_table, snapshot_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.cells import CELL_KEY, CELL_SCHEMA, decode_records, distinct_cells, explode_cells, split_by_family
 from tidewater.sources.tables import read_table
