@@ -64,9 +64,10 @@ def import_cells(
     """Import export records into ``table``; cells already stored are kept and never duplicated.
 
     Records whose payload does not decode go to ``rejected_records_table``,
-    cells of undeclared families to ``rejected_cells_table``.  The merged
-    table is written to a staging table first and then copied over the
-    target, so a failed write leaves the old table or a complete copy.
+    cells of undeclared families to ``rejected_cells_table``.  When cells are
+    already stored, the merged table is written to a staging table first and
+    then copied over the target, so a failed write leaves the old table or a
+    complete copy.
     """
     declare_cell_table(spark, table, families, buckets)
     decoded = decode_records(records)
@@ -81,13 +82,17 @@ def import_cells(
     )
     incoming = distinct_cells(accepted)
     stored = spark.table(table)
-    fresh = incoming.join(stored.select(*CELL_KEY), CELL_KEY, "left_anti")
-    staging = f"{table}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    _write_bucketed(stored.unionByName(fresh), staging, buckets)
-    _write_bucketed(spark.table(staging), table, buckets)
+    if not stored.limit(1).collect():
+        # Nothing stored yet: the incoming cells are the whole table, written once.
+        _write_bucketed(incoming, table, buckets)
+    else:
+        fresh = incoming.join(stored.select(*CELL_KEY), CELL_KEY, "left_anti")
+        staging = f"{table}__staging"
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        _write_bucketed(stored.unionByName(fresh), staging, buckets)
+        _write_bucketed(spark.table(staging), table, buckets)
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('column_families' = '{','.join(families)}')")
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return spark.table(table).select("row_key", "family", "qualifier", "ts", "value")
 
 
