@@ -48,6 +48,7 @@ def test_member_kinds(spark):
         ("f", 4, "[{\"ip\": \"x\"}]"),
         ("f", 5, ""),
         ("f", 6, '{"IP": "x", "num_bytes": 119}'),
+        ("f", 7, '{"ip": "a"} {"ip": "b"}'),
     ]
     lines = spark.createDataFrame(rows, "source_file string, line_no long, line string")
     got = {r["num_bytes"]: r for r in jobs.parse_events(lines).collect()}
@@ -57,5 +58,5 @@ def test_member_kinds(spark):
     assert got[121]["ip"] is None and got[121]["http_response"] is None and got[121]["lat"] is None
     assert got[121]["timestamp"] is None
     assert got[119]["ip"] is None
-    assert sorted(r["line_no"] for r in jobs.bad_lines(lines).collect()) == [3, 4, 5]
+    assert sorted(r["line_no"] for r in jobs.bad_lines(lines).collect()) == [3, 4, 5, 7]
     assert sorted(r["num_bytes"] for r in jobs.filtered_events(jobs.parse_events(lines)).collect()) == [121, 500]

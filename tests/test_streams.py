@@ -52,6 +52,8 @@ def test_made_up_payloads(spark):
         b"\xff\xfe": ("not_utf8", None),
         b'{"data": "cut': ("not_json", None),
         b'{"data": "x"} tail': ("not_json", None),
+        b'{"data": "x"}{"data": "y"}': ("not_json", None),
+        b"5 6": ("not_json", None),
         b"[1, 2]": ("not_object", None),
         b"7": ("not_object", None),
         b'{"Data": "x"}': ("bad_members", None),

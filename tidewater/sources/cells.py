@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.json_lines import parse_variant, variant_kind
+from tidewater.sources.json_lines import parse_variant, single_json_value, variant_kind
 
 CELL_ARRAY = "array<struct<family:string,qualifier:string,ts:bigint,value:string>>"
 CELL_KEY = ["row_key", "family", "qualifier", "ts"]
@@ -28,6 +28,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         & v.isNotNull()
         & variant_kind(v).startswith("ARRAY")
         & F.rtrim(text).endswith("]")
+        & single_json_value(text)
     )
     cells = F.when(complete, F.try_variant_get(v, "$", CELL_ARRAY))
     return records.select(

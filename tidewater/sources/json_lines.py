@@ -32,13 +32,24 @@ def variant_kind(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(target)
 
 
-def is_json_object(text: Column, v: Column) -> Column:
-    """True when ``text`` is exactly one JSON object.
+def single_json_value(text: Column) -> Column:
+    """True when ``text`` holds one JSON value and nothing after it.
 
-    The parser stops after the first complete value, so the text must also
-    end with the object's closing brace.
+    The VARIANT parser stops after the first complete value.  Wrapped in
+    brackets, the text must form an array of exactly one element: a second
+    value or trailing text makes the array invalid or longer.
     """
-    return v.isNotNull() & variant_kind(v).startswith("OBJECT<") & F.rtrim(text).endswith("}")
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def is_json_object(text: Column, v: Column) -> Column:
+    """True when ``text`` is exactly one JSON object (and nothing after its closing brace)."""
+    return (
+        v.isNotNull()
+        & variant_kind(v).startswith("OBJECT<")
+        & F.rtrim(text).endswith("}")
+        & single_json_value(text)
+    )
 
 
 def member_text(v: Column, name: str) -> Column:
