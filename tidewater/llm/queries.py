@@ -2,14 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm import language, mixing, packing
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.sources.tables import read_table
 
 
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept out of learning: the CRC-32 of its id leaves ``part`` when divided by ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def language_pieces() -> language.Pieces:
+    """The multilingual piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return language.sentencepiece_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.filter(~held_out(4, 2)), language_pieces())
+    return language.identify(docs, model).select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near duplicates it belongs to."""
     found = near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every tokenized document and its place in a sequence of 2,048 tokens."""
+    return packing.pack(read_table(spark, data_dir, "documents"), packing.default_tokenizer())
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    taken = F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken")
+    return mixing.mix(read_table(spark, data_dir, "documents")).groupBy("doc_id", "size", "source_size", "target").agg(taken)
