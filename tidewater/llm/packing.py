@@ -31,7 +31,7 @@ END_ID = 1
 #: Mean number of tokens that a block packs.
 BLOCK_TOKENS = 1 << 19
 #: Words whose ids a worker remembers.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
 
 PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -64,7 +64,8 @@ class WordIds(dict):
         else:
             ids = self.encode(word)
         if len(self) >= KNOWN_WORDS:
-            self.clear()
+            for late in list(self)[KNOWN_WORDS // 2 :]:  # the words met first are the frequent ones
+                del self[late]
         self[word] = ids
         return ids
 

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, mixing, packing
+from tidewater.llm.language_model import score_texts
 from tidewater.llm.near_duplicates import near_duplicates
+from tidewater.llm.neighbours import nearest
+from tidewater.llm.url_filter import Rule, judge_urls
 from tidewater.sources.tables import read_table
 
 
@@ -44,3 +47,30 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     taken = F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("taken")
     return mixing.mix(read_table(spark, data_dir, "documents")).groupBy("doc_id", "size", "source_size", "target").agg(taken)
+
+
+#: Sections of sites to keep or leave out of a crawl.
+URL_RULES = [
+    Rule("allow", "org/"),
+    Rule("block", "example.org/es/"),
+    Rule("block", "example.org/en/1"),
+    Rule("allow", "com/fr/"),
+    Rule("block", "com/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl every page again, by rule or by what its URL looks like."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document's text is to a byte model that learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_texts(docs, docs.filter(~held_out(5, 1))).withColumn("held_out", held_out(5, 1))
