@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.storage import Scratch
 
-DEPTH = 4
+DEPTH = 5
 MAX_NODES = 2_000_000
 FREQUENT_WORDS = 200_000
 #: Bytes of text, and distinct words, that a task counts before it passes them on.
