@@ -155,8 +155,10 @@ class ByteModel:
         step = F.floor(F.log2("visits") * 8).alias("step")
         sizes = tree.groupBy(step).count().withColumn("nodes", F.sum("count").over(Window.orderBy(F.desc("step"))))
         least = sizes.filter(F.col("nodes") <= max_nodes).agg(F.min("step")).first()[0]
-        kept = tree.filter(step >= F.lit(least)).select("key", F.col("chance").cast("float")).toPandas().sort_values("key")
-        self.keys, self.chances = kept["key"].to_numpy(), kept["chance"].to_numpy()
+        kept = tree.filter(step >= F.lit(least)).select("key", F.col("chance").cast("float")).toArrow()
+        keys = kept["key"].to_numpy()
+        order = np.argsort(keys)
+        self.keys, self.chances = keys[order], kept["chance"].to_numpy()[order]
 
     def log10(self, packed: np.ndarray) -> np.ndarray:
         """The log probability of the last byte of each gram; the grams are sorted."""
@@ -198,8 +200,8 @@ def score_texts(docs: DataFrame, training: DataFrame, max_nodes: int = MAX_NODES
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     total += ends
     base = float(np.log10(total + 0.5 * (distinct + bool(ends) + 1)))
-    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
-    frequent = dict(zip(map(bytes, top["word"]), np.log10(top["n"].to_numpy(float) + 0.5).tolist()))
+    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
+    frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 0.5).tolist()))
     end = float(np.log10(ends + 0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,12 +3,15 @@
 Every source is a queue of its documents in shuffled order, repeated up to a
 fixed number of passes.  A document's virtual finish time is the words its
 source has sent up to and including it, divided by the source's target.  In
-order of finish time the queues interleave by their weights at every point,
-and the mix ends where its budget of words is used up.
-
-Running totals over all documents need no single sorted task: rows are dealt
-into ranges of even size, each range is summed on its own, and the small table
-of range sums gives every range its start.
+order of finish time the queues interleave by their weights at every point.
+The targets add up to the mix's budget of words, so the budget is used up at
+time one, and the mix ends there; a document across that point is in the mix
+if at least half of it comes before.  So every source gets its target to
+within half a document, however long single documents of other sources are.
+
+Running totals over a source need no single sorted task: its documents are
+dealt into spans of even size, each span is summed on its own, and the small
+table of span sums gives every span its start.
 """
 
 from __future__ import annotations
@@ -86,11 +89,11 @@ def mix(
 ) -> DataFrame:
     """(doc_id, source, size, source_size, target, pass, finish, taken) for every pass of every document.
 
-    The budget is the sum of all sizes.  ``taken`` tells whether the mix holds
+    ``taken`` tells whether the mix holds
     this pass; ``finish`` orders what it holds.  The shuffle depends on
     ``seed`` and doc_id only, so reruns agree.  Null and empty texts have size
     0 and cost nothing; a null source is a source, named last.  A source
-    without words has target 0 and finish time 0.  Rows that repeat a doc_id
+    without words has target 0 and is taken once.  Rows that repeat a doc_id
     queue one after the other.  An empty table gives an empty mix.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
@@ -107,28 +110,18 @@ def mix(
     )
     once = _running_total(queued, "size", "source_no", "span", ["shuffled", "doc_id", "size"]).drop("shuffled", "span")
     sent = F.col("pass") * F.col("source_size") + F.col("running")
-    entries = scratch.keep(
-        once.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1))))
-        .withColumn("finish", F.when(F.col("target") > 0, sent / F.col("target")).otherwise(0.0))
-        .drop("running")
-        # A unit of finish time holds the same number of words everywhere, so equal spans of it are even.
-        .withColumn("span", F.floor(F.col("finish") * spans))
-        .withColumn("all", F.lit(0))
-    )
-    budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    in_order = _running_total(entries, "size", "all", "span", ["finish", "source_no", "doc_id", "pass"])
-    return in_order.select(
-        "doc_id", "source", "size", "source_size", "target", "pass", "finish", (F.col("running") <= budget).alias("taken")
+    time = lambda words: F.when(F.col("target") > 0, words / F.col("target")).otherwise(F.col("pass") + 1.0)
+    return once.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(passes - 1)))).select(
+        "doc_id", "source", "size", "source_size", "target", "pass", time(sent).alias("finish"),
+        (time(sent - F.col("size") / 2) <= 1).alias("taken"),
     )
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, passes: int = PASSES) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it is taken."""
-    copies = (
-        mix(docs, weights, passes)
-        .filter("taken")
-        .groupBy(F.col("doc_id").alias("_taken"))
-        .agg((F.max("pass") + 1).alias("_copies"))
-    )
-    repeated = docs.join(copies, docs["doc_id"] == copies["_taken"])
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*(docs[c] for c in docs.columns))
+    """The rows of ``docs`` that the mix takes, each as often as it is taken, sorted by finish time.
+
+    Rows that repeat a doc_id are taken equally often, each as a row of its own.
+    """
+    taken = mix(docs, weights, passes).filter("taken")
+    times = taken.groupBy(F.col("doc_id").alias("_taken"), F.col("pass").alias("_pass")).agg(F.min("finish").alias("_finish"))
+    return docs.join(times, docs["doc_id"] == times["_taken"]).sort("_finish", "_taken").select(*(docs[c] for c in docs.columns))
