@@ -78,7 +78,7 @@ def test_propensity_jobs(spark, medium_dir):
     assert rich["model_name"] == "classification_model_2" and 0.0 <= rich["roc_auc"] <= 1.0
     predicted = clickstream.propensity_predict_job(spark, medium_dir)
     ws = Workspace.for_inputs(spark, medium_dir)
-    inputs = clickstream.session_features(sessions, *clickstream.TEST_RANGE, ws.read("visitor_labels"))
+    inputs = clickstream.session_features(sessions, *clickstream.TEST_RANGE, clickstream.visitor_labels(sessions))
     assert predicted.count() == inputs.count()
     rows = predicted.collect()
     flags = [r["predicted_will_buy_on_return_visit"] for r in rows]

@@ -63,16 +63,16 @@ def test_trip_filters_pushed(spark, small_dir):
         assert f in pushed
 
 
-def test_label_join_reads_buckets(spark, small_dir):
-    ws = Workspace.for_inputs(spark, small_dir)
+def test_label_join_uses_the_session_partitions(spark, small_dir):
     sessions = clickstream.sessions_table(spark, small_dir)
-    labels = clickstream.stored_labels(ws, sessions)
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "37"}
+    previous = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
     try:
-        plan = formatted(clickstream.session_features(sessions, "20160801", "20170430", labels))
+        plan = formatted(clickstream.session_features(sessions, "20160801", "20170430", clickstream.visitor_labels(sessions)))
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert "Bucketed: true" in plan
+        for key, value in previous.items():
+            spark.conf.set(key, value)
     assert count_nodes(plan, "SortMergeJoin") == 1
-    assert count_nodes(plan, "Exchange") == 1
+    assert ", 37)" in plan and ", 16)" not in plan

@@ -12,11 +12,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _missing(value: Column, kind: T.DataType) -> list[Column]:
+    """Which parts of ``value`` are NULL, nested fields and array elements included.
+
+    The hash functions skip NULLs, so without these flags a value and a NULL
+    that change places would hash alike.
+    """
+    flags = [value.isNull()]
+    if isinstance(kind, T.StructType):
+        for field in kind.fields:
+            flags += _missing(value.getField(field.name), field.dataType)
+    elif isinstance(kind, T.ArrayType):
+        flags += [F.size(value), F.transform(value, lambda item: F.struct(*_missing(item, kind.elementType)))]
+    return flags
 
 
 def row_fingerprint(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """A 128-bit hash of the listed columns (all columns by default), as a struct of two longs."""
-    cols = [F.col(f"`{c}`") for c in (columns or df.columns)]
+    """A 128-bit hash of the listed columns (all columns by default) and of where they are NULL, as a struct of two longs."""
+    names = columns or df.columns
+    cols = [F.col(f"`{c}`") for c in names]
+    cols += [flag for c, col in zip(names, list(cols)) for flag in _missing(col, df.schema[c].dataType)]
     return F.struct(
         F.xxhash64(*cols).alias("h1"),
         F.xxhash64(F.lit("tidewater-second-hash"), *cols).alias("h2"),

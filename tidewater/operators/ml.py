@@ -2,7 +2,7 @@
 
 Feature handling is chosen from column roles rather than written per model:
 
-* numeric columns are assembled as they are (callers fill NULLs first);
+* numeric columns are assembled with NULL as 0; the column itself stays NULL;
 * categorical columns are indexed and one-hot encoded; NULL, empty and
   unseen values all score, falling into an extra "unknown" slot;
 * an optional leading ``SQLTransformer`` derives features inside the model,
@@ -49,7 +49,11 @@ def _feature_stages(numeric: list[str], categorical: list[str], derive_sql: str
             )
         )
         stages.append(OneHotEncoder(inputCols=idx, outputCols=vectors, handleInvalid="keep", dropLast=True))
-    stages.append(VectorAssembler(inputCols=list(numeric) + vectors, outputCol=FEATURES, handleInvalid="error"))
+    if numeric:
+        filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0) AS `__num_{c}`" for c in numeric)
+        stages.append(SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"))
+    inputs = [f"__num_{c}" for c in numeric] + vectors
+    stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="error"))
     return stages
 
 
@@ -83,7 +87,7 @@ def fit_logistic(
         maxIter=max_iter,
     )
     stages = _feature_stages(numeric, categorical or [], derive_sql)
-    data = train.withColumn("__label", F.col(label).cast("double"))
+    data = train.filter(F.col(label).isNotNull()).withColumn("__label", F.col(label).cast("double"))
     return Pipeline(stages=stages + [lr]).fit(data)
 
 
@@ -108,7 +112,7 @@ def fit_linear(
         solver="auto",
     )
     stages = _feature_stages(numeric, categorical or [], derive_sql)
-    data = train.withColumn("__label", F.col(label).cast("double"))
+    data = train.filter(F.col(label).isNotNull()).withColumn("__label", F.col(label).cast("double"))
     return Pipeline(stages=stages + [lr]).fit(data)
 
 

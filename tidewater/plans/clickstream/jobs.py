@@ -33,9 +33,6 @@ TRAIN_RANGE = ("20160801", "20170430")
 EVAL_RANGE = ("20170501", "20170630")
 TEST_RANGE = ("20170701", "20170801")
 
-# Buckets of the stored label table, keyed by visitor, so label joins shuffle only the other side.
-LABEL_BUCKETS = 16
-
 BASIC_MODEL = "classification_model"
 RICH_MODEL = "classification_model_2"
 
@@ -91,7 +88,8 @@ def first_visit_top(sessions: DataFrame, k: int = 10) -> DataFrame:
             F.coalesce(F.col("totals.bounces"), F.lit(0)).alias("bounces"),
             F.coalesce(F.col("totals.timeOnSite"), F.lit(0)).alias("time_on_site"),
         )
-        .orderBy(F.col("time_on_site").desc())
+        # A full order: evaluating the list twice must give the same visitors.
+        .orderBy(F.col("time_on_site").desc(), "fullVisitorId", "bounces")
         .limit(k)
     )
     visitors = F.broadcast(top.select("fullVisitorId").distinct())
@@ -269,17 +267,9 @@ def session_quality_audit(sessions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- stored tables
 
 
-def stored_labels(ws: Workspace, sessions: DataFrame) -> DataFrame:
-    """The stored visitor label table, written on first use."""
-    if not ws.has_table("visitor_labels"):
-        _store_labels(ws, sessions)
-    return ws.read("visitor_labels")
-
-
 def _store_labels(ws: Workspace, sessions: DataFrame) -> DataFrame:
-    return replace_table(
-        visitor_labels(sessions), ws.table("visitor_labels"), bucket_by=(LABEL_BUCKETS, ["fullVisitorId"])
-    )
+    """Store the labels of all visitors for use outside these jobs, which derive them from the sessions they read."""
+    return replace_table(visitor_labels(sessions), ws.table("visitor_labels"))
 
 
 def first_visit_rows(sessions: DataFrame, start: str, end: str, labels: DataFrame) -> DataFrame:
@@ -310,7 +300,7 @@ def _grade_row(spark: SparkSession, auc: float | None) -> DataFrame:
 
 def train_basic_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]):
     """Fit, save and self-evaluate the two-feature return-purchase classifier."""
-    train = ml.training_frame(first_visit_rows(sessions, start, end, stored_labels(ws, sessions)))
+    train = ml.training_frame(first_visit_rows(sessions, start, end, visitor_labels(sessions)))
     try:
         model = ml.fit_logistic(train, LABEL, numeric=["bounces", "time_on_site"])
         ml.save_model(model, ws.model_path(BASIC_MODEL))
@@ -321,7 +311,7 @@ def train_basic_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RAN
 
 def train_rich_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]):
     """Fit, save and self-evaluate the nine-feature return-purchase classifier."""
-    train = ml.training_frame(session_features(sessions, start, end, stored_labels(ws, sessions)))
+    train = ml.training_frame(session_features(sessions, start, end, visitor_labels(sessions)))
     try:
         model = ml.fit_logistic(train, LABEL, numeric=RICH_NUMERIC, categorical=RICH_CATEGORICAL)
         ml.save_model(model, ws.model_path(RICH_MODEL))
@@ -358,7 +348,7 @@ def session_features_job(
 ) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     sessions = sessions_table(spark, data_dir)
-    features = session_features(sessions, start, end, stored_labels(ws, sessions))
+    features = session_features(sessions, start, end, visitor_labels(sessions))
     return replace_table(features, ws.table("session_features"))
 
 
@@ -392,7 +382,7 @@ def propensity_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     sessions = sessions_table(spark, data_dir)
     model = _model(ws, sessions, BASIC_MODEL)
-    rows = first_visit_rows(sessions, *EVAL_RANGE, stored_labels(ws, sessions))
+    rows = first_visit_rows(sessions, *EVAL_RANGE, visitor_labels(sessions))
     return _grade_row(spark, ml.roc_auc(model, rows, LABEL))
 
 
@@ -406,7 +396,7 @@ def propensity_evaluate_rich_job(spark: SparkSession, data_dir: str) -> DataFram
     ws = Workspace.for_inputs(spark, data_dir)
     sessions = sessions_table(spark, data_dir)
     model = _model(ws, sessions, RICH_MODEL)
-    rows = session_features(sessions, *EVAL_RANGE, stored_labels(ws, sessions))
+    rows = session_features(sessions, *EVAL_RANGE, visitor_labels(sessions))
     return _grade_row(spark, ml.roc_auc(model, rows, LABEL))
 
 
@@ -415,9 +405,9 @@ def propensity_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     sessions = sessions_table(spark, data_dir)
     model = _model(ws, sessions, RICH_MODEL)
-    rows = session_features(sessions, *TEST_RANGE, stored_labels(ws, sessions)).drop("fullVisitorId", "visitId")
+    rows = session_features(sessions, *TEST_RANGE, visitor_labels(sessions)).drop("fullVisitorId", "visitId")
     scored = ml.predict_class(model, rows, "predicted_" + LABEL)
     return scored.select(
         "unique_session_id", LABEL, *RICH_NUMERIC, *RICH_CATEGORICAL,
         "predicted_" + LABEL, "predicted_probability",
-    ).orderBy(F.col("predicted_" + LABEL).desc())
+    ).orderBy(F.col("predicted_" + LABEL).desc(), "unique_session_id")

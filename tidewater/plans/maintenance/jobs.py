@@ -172,10 +172,13 @@ def copy_listed_tables(spark: SparkSession, manifest_csv: str) -> DataFrame:
 
 
 def stored_tracker(ws: Workspace, data_dir: str) -> DataFrame:
-    """The workspace's tracker table, loaded from the raw tracker on first use."""
+    """The workspace's tracker table with the raw tracker's rows for countries and dates it lacks."""
+    raw = read_table(ws.spark, data_dir, "covid_tracker")
     if not ws.has_table("covid_tracker"):
-        replace_table(read_table(ws.spark, data_dir, "covid_tracker"), ws.table("covid_tracker"))
-    return ws.read("covid_tracker")
+        replace_table(raw, ws.table("covid_tracker"))
+        return ws.read("covid_tracker")
+    stored = ws.read("covid_tracker")
+    return stored.unionByName(raw.join(stored, ["country_name", "date"], "left_anti"))
 
 
 def policy_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:

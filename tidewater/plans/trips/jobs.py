@@ -199,8 +199,8 @@ def _train_and_save(ws: Workspace, data_dir: str, name: str):
     train = ml.training_frame(stored_training(ws, data_dir))
     try:
         n = count_rows(train)
-        if n == 0:
-            raise ValueError("the clean training sample is empty; raise the sampling rate")
+        if train.filter(F.col(LABEL).isNotNull()).isEmpty():
+            return n, None
         model = fit_transform_model(train) if name == TRANSFORM_MODEL else fit_distance_model(train)
         ml.save_model(model, ws.model_path(name))
         scored = train if name == TRANSFORM_MODEL else with_distance(train)
@@ -213,6 +213,8 @@ def _model(ws: Workspace, data_dir: str, name: str):
     path = ws.model_path(name)
     if not ml.model_exists(ws.spark, path):
         _train_and_save(ws, data_dir, name)
+    if not ml.model_exists(ws.spark, path):
+        raise ValueError("the clean training sample has no labelled trip; raise the sampling rate")
     return ml.load_model(path)
 
 
