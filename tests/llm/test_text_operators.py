@@ -167,8 +167,8 @@ def test_fingerprints(spark, docs):
 
 
 def test_byte_model_beats_word_frequencies(docs):
-    training = docs.filter("doc_id % 5 != 1")
-    rows = {row["doc_id"]: row for row in language_model.score_texts(docs, training, frequent_words=3).collect()}
+    learn = F.col("doc_id") % 5 != 1
+    rows = {row["doc_id"]: row for row in language_model.score_texts(docs, learn, frequent_words=3, frequent_grams=50).collect()}
     split = {i: (text or "").encode().lower().split() + [None] for i, text in texts(docs).items()}
     counts = Counter(word for i, own in split.items() if i % 5 != 1 for word in own)
     total, distinct = sum(counts.values()), len(counts)
@@ -178,18 +178,79 @@ def test_byte_model_beats_word_frequencies(docs):
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(own), sum(counts[word] > 0 for word in own))
         assert rows[i]["score"] < 0
     assert rows[0]["score"] > -3 * len(split[0]) and rows[111]["score"] == rows[112]["score"]
-
-
-def test_byte_model_gives_probabilities(docs, spark, scratch):
-    """The chances of all possible next bytes add up to one, whatever the context."""
+    # What goes to the executors decides where a score is looked up, not what it is.
+    for row in language_model.score_texts(docs, learn).collect():
+        assert row["score"] == pytest.approx(rows[row["doc_id"]]["score"])
+        assert row["base_score"] == pytest.approx(rows[row["doc_id"]]["base_score"])
+
+
+def test_byte_model_without_texts(docs, empty):
+    assert language_model.score_texts(empty, F.lit(True)).collect() == []
+    for row in language_model.score_texts(docs.filter("doc_id in (110, 111)"), F.lit(False)).collect():
+        assert (row["n_known"], row["train_tokens"]) == (0, 0)
+        if row["doc_id"] == 111:
+            assert row["score"] == pytest.approx(8 * math.log10(0.5))
+
+
+def weighted_by_force(learned, context, depth=language_model.DEPTH):
+    """Chances of all 256 next bytes after ``context``, by the recursive definition; ``learned`` counts (context, byte)."""
+
+    def bits(length, begun):
+        counts = [0, 0]
+        for (before, byte), n in learned.items():
+            path = f"{byte:08b}"
+            if before[depth - length :] == context[depth - length :] and path.startswith(begun):
+                counts[int(path[len(begun)])] += n
+        return counts
+
+    def explained(suffix, length, begun):
+        """Log of the weighted probability of everything learned below a context."""
+        own = [(before, byte, n) for (before, byte), n in learned.items() if before[depth - length :] == suffix and f"{byte:08b}".startswith(begun)]
+        if not own:
+            return 0.0, 0.0, 0.0
+        ones = sum(n for _, byte, n in own if f"{byte:08b}"[len(begun)] == "1")
+        zeros = sum(n for *_, n in own) - ones
+        estimate = math.lgamma(ones + 0.5) + math.lgamma(zeros + 0.5) - math.lgamma(ones + zeros + 1) - math.log(math.pi)
+        if length == depth:
+            return estimate, estimate, -math.inf
+        below = sum(explained(longer, length + 1, begun)[0] for longer in {before[depth - length - 1 :] for before, *_ in own})
+        return np.logaddexp(estimate, below) - math.log(2), estimate, below
+
+    def chance(begun):
+        mixed, rest, found = 0.0, 1.0, 0.5
+        for length in range(depth + 1):
+            zeros, ones = bits(length, begun)
+            if zeros + ones == 0:
+                break
+            estimate = (ones + 0.5) / (zeros + ones + 1)
+            _, own, below = explained(context[depth - length :], length, begun)
+            stay = 1 / (1 + math.exp(min(below - own, 700)))
+            found = mixed + rest * estimate
+            mixed, rest = mixed + rest * stay * estimate, rest * (1 - stay)
+        return found
+
+    chances = {"": 1.0}
+    for _ in range(8):
+        chances = {begun + bit: p * (q if bit == "1" else 1 - q) for begun, p in chances.items() for q in [chance(begun)] for bit in "01"}
+    return [chances[f"{byte:08b}"] for byte in range(256)]
+
+
+def test_byte_model_matches_definition(spark, scratch):
+    """Every next byte after learned and unknown contexts, against the recursive definition; the chances add up to one."""
     from tidewater.llm.storage import Scratch
 
-    counted = docs.select("text").mapInArrow(language_model._count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    model = language_model.ByteModel(language_model.context_tree(counted, Scratch(spark, "test")), max_nodes=500)
-    assert len(model.keys) <= 500
-    for context in (b"  the", b"zzzzz", b"e und"):
-        grams = (int.from_bytes(context, "big") << 8) + np.arange(256)
-        assert (10 ** model.log10(grams)).sum() == pytest.approx(1, abs=1e-4)
+    text = b"     the then ten thin the net"
+    depth = language_model.DEPTH
+    learned = Counter((text[i - depth : i], text[i]) for i in range(depth, len(text)))
+    contexts = [b"  the"[-depth:], b"zzzzz", b"xx th"]
+    asked = {int.from_bytes(context, "big") << 8 | byte: 0 for context in contexts for byte in range(256)}
+    asked |= {int.from_bytes(context, "big") << 8 | byte: n for (context, byte), n in learned.items()}
+    counted = spark.createDataFrame([(gram, n, n + 1) for gram, n in asked.items()], "gram long, learned long, seen long")
+    costs = {row["gram"]: row["cost"] for row in language_model.gram_costs(counted, Scratch(spark, "test")).collect()}
+    for context in contexts:
+        found = [10 ** costs[int.from_bytes(context, "big") << 8 | byte] for byte in range(256)]
+        assert sum(found) == pytest.approx(1)
+        assert found == pytest.approx(weighted_by_force(learned, context), rel=1e-4)
 
 
 def test_token_totals_are_additive_and_idempotent(docs, spark, scratch):

@@ -2,18 +2,17 @@
 
 Every byte is predicted from the bytes before it, bit by bit.  For each
 context of 0 to ``DEPTH`` bytes and each beginning of the next byte, the
-training texts give a Krichevsky-Trofimov estimate of the next bit.  Context-
+learned texts give a Krichevsky-Trofimov estimate of the next bit.  Context-
 tree weighting mixes the estimates of all depths: a context counts for as much
-as its own estimate explained the training texts better than those of the
+as its own estimate explained the learned texts better than those of the
 longer contexts below it.  The sum of the bits' logarithms is the text's code
 length.
 
-The tree is built level by level with grouped sums and joins.  Its most
-visited nodes, up to a fixed number, go to the executors as two sorted arrays;
-where the tree is cut, the deepest context left takes over.
-
-Word frequencies have no such bound.  The most frequent words, a fixed number,
-go to the executors; the others are joined with the full table of counts.
+Nothing learned is cut off: the tree is a table, built level by level with
+grouped sums and joins, and so is the table of word counts.  What a byte costs
+depends only on itself and the ``DEPTH`` bytes before it, its gram.  The most
+frequent grams and words, a fixed number, go to the executors with their
+costs; the others, none of which is frequent, are joined with the full tables.
 """
 
 from __future__ import annotations
@@ -29,24 +28,25 @@ from pyspark.sql import functions as F
 from tidewater.llm.storage import Scratch
 
 DEPTH = 5
-MAX_NODES = 2_000_000
+FREQUENT_GRAMS = 1_000_000
 FREQUENT_WORDS = 200_000
 #: Bytes of text, and distinct words, that a task counts before it passes them on.
 BYTES_AT_ONCE = 4_000_000
 WORDS_AT_ONCE = 500_000
+END = b"\n"
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII blanks, with A to Z in lower case."""
-    return (text or "").encode().lower().split()
+def tokens_of(text: str | None) -> list[bytes]:
+    """Words between ASCII blanks, with A to Z in lower case, and one end."""
+    return [*(text or "").encode().lower().split(), END]
 
 
 def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte with the ``DEPTH`` bytes before it as one integer, newest byte last, and the bytes in each text.
 
-    A text reads as its words with a blank behind each, then a line break.
+    A text reads as its tokens with a blank between them.
     """
-    data = [b" " * DEPTH + b"".join(word + b" " for word in words) + b"\n" for words in texts]
+    data = [b" " * DEPTH + b" ".join(tokens) for tokens in texts]
     lengths = np.fromiter(map(len, data), np.int64, len(data))
     flat = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
     packed = np.zeros(len(flat), np.int64)
@@ -57,39 +57,41 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
-    """Batches cut where their texts reach BYTES_AT_ONCE, with the words of every text."""
+    """Batches cut where their texts reach BYTES_AT_ONCE, with the tokens of every text."""
     for batch in batches:
-        start, size, words = 0, 0, []
+        start, size, tokens = 0, 0, []
         for i, text in enumerate(batch["text"], 1):
-            words.append(words_of(text.as_py()))
-            size += sum(map(len, words[-1]))
+            tokens.append(tokens_of(text.as_py()))
+            size += sum(map(len, tokens[-1]))
             if size >= BYTES_AT_ONCE or i == batch.num_rows:
-                yield batch.slice(start, i - start), words
-                start, size, words = i, 0, []
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for _, words in _portions(batches):
-        new, times = np.unique(grams(words)[0], return_counts=True)
-        keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, times]), len(keys)).astype(np.int64)
-        if len(keys) >= MAX_NODES:
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
-            keys, counts = keys[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-    pass_on = lambda: pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-    for _, words in _portions(batches):
-        for own in words:
-            counts.update(own)
-        if len(counts) >= WORDS_AT_ONCE:
-            yield pass_on()
-            counts.clear()
-    yield pass_on()
+                yield batch.slice(start, i - start), tokens
+                start, size, tokens = i, 0, []
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of grams (all, and those to learn from) and of the words to learn from."""
+    words: Counter[bytes] = Counter()
+
+    def counted_words() -> pa.RecordBatch:
+        times = pa.array(words.values(), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(len(words), pa.int64()), pa.array(words, pa.binary()), times, times], ["gram", "word", "learned", "seen"]
+        )
+
+    for batch, texts in _portions(batches):
+        learn = batch["learn"].to_numpy(zero_copy_only=False)
+        packed, lengths = grams(texts)
+        marked, times = np.unique(packed << 1 | np.repeat(learn, lengths), return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(marked >> 1), pa.nulls(len(marked), pa.binary()), pa.array(times * (marked & 1)), pa.array(times)],
+            ["gram", "word", "learned", "seen"],
+        )
+        for i in np.flatnonzero(learn).tolist():
+            words.update(texts[i])
+        if len(words) >= WORDS_AT_ONCE:
+            yield counted_words()
+            words.clear()
+    yield counted_words()
 
 
 def log_gamma(x: Column) -> Column:
@@ -100,29 +102,36 @@ def log_gamma(x: Column) -> Column:
 
 
 def _estimated(level: DataFrame) -> DataFrame:
-    """Adds the log probability that the Krichevsky-Trofimov estimator gives to all bits seen at a node."""
+    """Adds the log probability that the Krichevsky-Trofimov estimator gives to all bits learned at a node."""
     zeros = F.col("visits") - F.col("ones")
-    return level.withColumn(
-        "own", log_gamma(F.col("ones") + 0.5) + log_gamma(zeros + 0.5) - log_gamma(F.col("visits") + 1.0) - 1.1447298858494002
-    )
+    own = log_gamma(F.col("ones") + 0.5) + log_gamma(zeros + 0.5) - log_gamma(F.col("visits") + 1.0) - 1.1447298858494002
+    return level.withColumn("own", F.when(F.col("visits") > 0, own).otherwise(0.0))
+
+
+def _suffix(depth: int) -> Column:
+    """The last ``depth`` bytes of a context."""
+    return F.col("context").bitwiseAND((1 << 8 * depth) - 1)
 
 
-def context_tree(counted: DataFrame, scratch: Scratch) -> DataFrame:
-    """(key, visits, chance): for every node the mixed probability that the next bit is 1.
+def gram_costs(counted: DataFrame, scratch: Scratch) -> DataFrame:
+    """(gram, seen, cost): the log10 probability of every gram's last byte after the bytes before it.
 
-    ``counted`` holds the grams and how often each occurs.  ``key`` packs
-    depth, context bytes and the beginning of the next byte.
+    ``counted`` (gram, learned, seen) tells how often each gram was learned,
+    which may be never.  A node of the tree is a context and the beginning of
+    the next byte, with a leading one.  Where a context was never learned, the
+    deepest learned one predicts.
     """
-    bit = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
-    byte = F.col("gram").bitwiseAND(255)
-    bits = counted.select(F.shiftright("gram", 8).alias("context"), byte.alias("byte"), "n", bit).select(
-        "context", F.expr("shiftright(byte + 256, 8 - place)").alias("begun"),
-        F.expr("shiftright(byte, 7 - place) & 1").alias("bit"), "n",
+    byte, place = F.col("gram").bitwiseAND(255), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
+    bits = counted.select("gram", "learned", "seen", F.shiftright("gram", 8).alias("context"), byte.alias("byte"), place).select(
+        "gram", "learned", "seen", "context",
+        F.expr("shiftright(byte + 256, 8 - place)").alias("begun"), F.expr("shiftright(byte, 7 - place) & 1").alias("bit"),
+    )
+    deepest = bits.groupBy("context", "begun").agg(
+        F.sum("learned").alias("visits"), F.sum(F.col("bit") * F.col("learned")).alias("ones")
     )
-    deepest = bits.groupBy("context", "begun").agg(F.sum("n").alias("visits"), F.sum(F.col("bit") * F.col("n")).alias("ones"))
     levels = [scratch.keep(_estimated(deepest).withColumn("all", F.col("own")).withColumn("stay", F.lit(1.0)))]
     for depth in range(DEPTH - 1, -1, -1):
-        above = levels[-1].groupBy(F.col("context").bitwiseAND((1 << 8 * depth) - 1).alias("context"), "begun").agg(
+        above = levels[-1].groupBy(_suffix(depth).alias("context"), "begun").agg(
             F.sum("visits").alias("visits"), F.sum("ones").alias("ones"), F.sum("all").alias("below")
         )
         # all = log((e^own + e^below) / 2), written so that nothing overflows.
@@ -130,104 +139,99 @@ def context_tree(counted: DataFrame, scratch: Scratch) -> DataFrame:
         weighted = _estimated(above).withColumn("all", most + F.log1p(F.exp(least - most)) - 0.6931471805599453)
         stay = 1 / (1 + F.exp(F.least(F.col("below") - F.col("own"), F.lit(700.0))))
         levels.append(scratch.keep(weighted.withColumn("stay", stay).drop("below")))
-    mixed, nodes = None, None
-    for depth, level in enumerate(reversed(levels)):
-        estimate = (F.col("ones") + 0.5) / (F.col("visits") + 1)
-        if mixed is None:
-            here = level.withColumn("mixed", F.lit(0.0)).withColumn("rest", F.lit(1.0))
-        else:
-            up = F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)
-            here = level.withColumn("up", up).join(mixed, ["up", "begun"])
-        key = F.lit(depth << 8 * DEPTH + 8) + F.shiftleft("context", 8) + F.col("begun")
-        found = here.select(key.alias("key"), "visits", (F.col("mixed") + F.col("rest") * estimate).alias("chance"))
-        nodes = found if nodes is None else nodes.union(found)
-        mixed = here.select(
+    # From the root down: what the shorter contexts add to the mix, and the weight left for the longer ones.
+    estimate = (F.col("ones") + 0.5) / (F.col("visits") + 1)
+    here = levels[-1].withColumn("mixed", F.lit(0.0)).withColumn("rest", F.lit(1.0)).withColumn("chance", estimate)
+    for depth in range(1, DEPTH + 1):
+        above = here.select(
             F.col("context").alias("up"), "begun", (F.col("mixed") + F.col("rest") * F.col("stay") * estimate).alias("mixed"),
-            (F.col("rest") * (1 - F.col("stay"))).alias("rest"),
+            (F.col("rest") * (1 - F.col("stay"))).alias("rest"), F.col("chance").alias("shorter"),
         )
-    return scratch.keep(nodes)
-
-
-class ByteModel:
-    """The most visited nodes of a context tree, at most ``max_nodes``, as sorted arrays."""
-
-    def __init__(self, tree: DataFrame, max_nodes: int = MAX_NODES):
-        step = F.floor(F.log2("visits") * 8).alias("step")
-        sizes = tree.groupBy(step).count().withColumn("nodes", F.sum("count").over(Window.orderBy(F.desc("step"))))
-        least = sizes.filter(F.col("nodes") <= max_nodes).agg(F.min("step")).first()[0]
-        kept = tree.filter(step >= F.lit(least)).select("key", F.col("chance").cast("float")).toArrow()
-        keys = kept["key"].to_numpy()
-        order = np.argsort(keys)
-        self.keys, self.chances = keys[order], kept["chance"].to_numpy()[order]
-
-    def log10(self, packed: np.ndarray) -> np.ndarray:
-        """The log probability of the last byte of each gram; the grams are sorted."""
-        total, byte = np.zeros(len(packed)), packed & 255
-        for place in range(8):
-            begun, chance = (byte + 256) >> (8 - place), np.full(len(packed), 0.5)
-            unseen = np.arange(len(packed)) if len(self.keys) else np.zeros(0, np.int64)
-            for depth in range(DEPTH, -1, -1):
-                context = (packed[unseen] >> 8) & ((1 << 8 * depth) - 1)
-                key = (depth << 8 * DEPTH + 8) + (context << 8) + begun[unseen]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                hit = self.keys[at] == key
-                chance[unseen[hit]] = self.chances[at[hit]]
-                unseen = unseen[~hit]
-            total += np.log10(np.where((byte >> (7 - place)) & 1, chance, 1 - chance))
-        return total
-
-
-SCORED = "doc_id long, n_tokens long, n_known long, logs double, score double, rare array<binary>"
-
-
-def score_texts(docs: DataFrame, training: DataFrame, max_nodes: int = MAX_NODES, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+        chance = F.when(F.col("visits") > 0, F.col("mixed") + F.col("rest") * estimate).otherwise(F.col("shorter"))
+        here = levels[DEPTH - depth].withColumn("up", _suffix(depth - 1)).join(above, ["up", "begun"]).withColumn("chance", chance)
+    told = bits.join(here.select("context", "begun", "chance"), ["context", "begun"])
+    cost = F.log10(F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance")))
+    return scratch.keep(told.groupBy("gram").agg(F.first("seen").alias("seen"), F.sum(cost).alias("cost")))
+
+
+def frequent_costs(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams seen most often, at most ``most``, in order, and their costs."""
+    step = F.floor(F.log2("seen") * 8)
+    sizes = costs.groupBy(step.alias("step")).count().withColumn("grams", F.sum("count").over(Window.orderBy(F.desc("step"))))
+    least = sizes.filter(F.col("grams") <= most).agg(F.min("step")).first()[0]
+    chosen = costs.filter(step >= F.lit(least)).select("gram", "cost").toArrow()
+    order = np.argsort(keys := chosen["gram"].to_numpy())
+    return keys[order], chosen["cost"].to_numpy()[order]
+
+
+SCORED = "doc_id long, n_tokens long, n_known long, logs double, score double, rare_words array<binary>, rare_grams array<long>"
+
+
+def score_texts(
+    docs: DataFrame, learn: Column, frequent_grams: int = FREQUENT_GRAMS, frequent_words: int = FREQUENT_WORDS
+) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
-    The tokens of a text are its words and one end.  ``score`` is the byte
-    model's log10 probability of the text; divided by its bytes it is the code
-    length per byte.  ``base_score`` is that of smoothed token frequencies,
-    ``n_known`` counts the tokens seen in ``training``.  A null text is empty:
-    its only token is the end.  Repeated rows are scored, and learned from,
-    each on their own.  Without training texts every bit has probability one
-    half, and nothing is known.
+    The model learns from the rows for which ``learn`` is true.  The tokens of
+    a text are its words and one end.  ``score`` is the byte model's log10
+    probability of the text; divided by its bytes it is the code length per
+    byte.  ``base_score`` is that of smoothed token frequencies, ``n_known``
+    counts the learned tokens.  A null text is empty: its only token is the
+    end.  Repeated rows are scored, and learned from, each on their own.  If
+    nothing is learned every bit has probability one half, and nothing is
+    known.  An empty table gives an empty result.  ``frequent_grams`` and
+    ``frequent_words`` change the speed, not the scores.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
-    learn = training.select("text")
-    tree = context_tree(learn.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), scratch)
-    model = ByteModel(tree, max_nodes)
-    words = scratch.keep(learn.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    ends = learn.count()
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    counted = scratch.keep(
+        texts.select("text", "learn").mapInArrow(_count, "gram long, word binary, learned long, seen long")
+        .groupBy("gram", "word").agg(F.sum("learned").alias("learned"), F.sum("seen").alias("seen"))
+    )
+    costs = gram_costs(counted.filter("gram is not null").select("gram", "learned", "seen"), scratch)
+    keys, known_costs = frequent_costs(costs, frequent_grams)
+    words = counted.filter("word is not null").select("word", F.col("learned").alias("n"))
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    total += ends
-    base = float(np.log10(total + 0.5 * (distinct + bool(ends) + 1)))
+    base = float(np.log10(total + 0.5 * (distinct + 1)))
     top = words.orderBy(F.desc("n"), "word").limit(frequent_words).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 0.5).tolist()))
-    end = float(np.log10(ends + 0.5))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        padded_keys, padded_costs = np.append(keys, -1), np.append(known_costs, 0.0)
         for batch, texts in _portions(batches):
             packed, lengths = grams(texts)
-            distinct_grams, place = np.unique(packed, return_inverse=True)
-            scores = np.add.reduceat(model.log10(distinct_grams)[place], np.cumsum(lengths) - lengths)
-            tokens, known, logs, rare = [], [], [], []
-            for own in texts:
-                found = [frequent.get(word) for word in own]
-                seen = [value for value in found if value is not None]
-                tokens.append(len(own) + 1)
-                known.append(len(seen) + bool(ends))
-                logs.append(sum(seen) + end)
-                rare.append([word for word, value in zip(own, found) if value is None] if len(seen) < len(own) else [])
-            columns = [batch["doc_id"], pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores), pa.array(rare, pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "logs", "score", "rare"])
-
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, SCORED)
-    scored = scratch.keep(scored.withColumn("row", F.monotonically_increasing_id()))
-    asked = scored.select("row", F.explode("rare").alias("word"))
-    looked_up = asked.join(words, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs")
+            ends = np.cumsum(lengths)
+            asked, place = np.unique(packed, return_inverse=True)
+            at = np.searchsorted(keys, asked)
+            hit = padded_keys[at] == asked
+            scores = np.add.reduceat(np.where(hit, padded_costs[at], 0.0)[place], ends - lengths)
+            rare = np.flatnonzero(~hit[place])
+            rare_ends = np.searchsorted(rare, np.append(0, ends)).astype(np.int32)
+            rows = []
+            for tokens in texts:
+                logs = [frequent.get(token) for token in tokens]
+                unknown = [token for token, value in zip(tokens, logs) if value is None] if None in logs else []
+                rows.append((len(tokens), len(tokens) - len(unknown), sum(filter(None, logs)), unknown))
+            n_tokens, n_known, logs, rare_words = zip(*rows)
+            columns = [
+                batch["doc_id"], pa.array(n_tokens), pa.array(n_known), pa.array(logs, pa.float64()), pa.array(scores),
+                pa.array(rare_words, pa.list_(pa.binary())), pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(packed[rare])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "logs", "score", "rare_words", "rare_grams"])
+
+    scored = scratch.keep(texts.select("doc_id", "text").mapInArrow(score, SCORED).withColumn("row", F.monotonically_increasing_id()))
+    rare_words = scored.select("row", F.explode("rare_words").alias("word")).join(words, "word", "left").select(
+        "row", F.col("n").isNotNull().cast("long").alias("more_known"),
+        F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("more_logs"), F.lit(0.0).alias("more_score"),
+    )
+    rare_grams = scored.select("row", F.explode("rare_grams").alias("gram")).join(costs, "gram").select(
+        "row", F.lit(0).cast("long"), F.lit(0.0), "cost"
     )
-    none = F.lit(0)
-    return scored.drop("rare").join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", none)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", none) - F.col("n_tokens") * base).alias("base_score"), "score",
+    more = ["more_known", "more_logs", "more_score"]
+    looked_up = rare_words.union(rare_grams).groupBy("row").agg(*(F.sum(c).alias(c) for c in more))
+    whole = scored.drop("rare_words", "rare_grams").join(looked_up, "row", "left").fillna(0, more)
+    return whole.select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.col("more_logs") - F.col("n_tokens") * base).alias("base_score"),
+        (F.col("score") + F.col("more_score")).alias("score"),
     )

@@ -73,4 +73,4 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document's text is to a byte model that learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return score_texts(docs, docs.filter(~held_out(5, 1))).withColumn("held_out", held_out(5, 1))
+    return score_texts(docs, ~held_out(5, 1)).withColumn("held_out", held_out(5, 1))
