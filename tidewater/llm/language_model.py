@@ -101,11 +101,11 @@ def log_gamma(x: Column) -> Column:
     return series - F.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def _estimated(level: DataFrame) -> DataFrame:
-    """Adds the log probability that the Krichevsky-Trofimov estimator gives to all bits learned at a node."""
+def _own() -> Column:
+    """The log probability that the Krichevsky-Trofimov estimator gives to all bits learned at a node."""
     zeros = F.col("visits") - F.col("ones")
     own = log_gamma(F.col("ones") + 0.5) + log_gamma(zeros + 0.5) - log_gamma(F.col("visits") + 1.0) - 1.1447298858494002
-    return level.withColumn("own", F.when(F.col("visits") > 0, own).otherwise(0.0))
+    return F.when(F.col("visits") > 0, own).otherwise(0.0)
 
 
 def _suffix(depth: int) -> Column:
@@ -121,37 +121,44 @@ def gram_costs(counted: DataFrame, scratch: Scratch) -> DataFrame:
     the next byte, with a leading one.  Where a context was never learned, the
     deepest learned one predicts.
     """
-    byte, place = F.col("gram").bitwiseAND(255), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
-    bits = counted.select("gram", "learned", "seen", F.shiftright("gram", 8).alias("context"), byte.alias("byte"), place).select(
-        "gram", "learned", "seen", "context",
-        F.expr("shiftright(byte + 256, 8 - place)").alias("begun"), F.expr("shiftright(byte, 7 - place) & 1").alias("bit"),
+    asked = counted.select("gram", "learned", "seen", F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(255).alias("byte"))
+    # A context has at most 256 grams, so their bits are spread out where the context is.
+    bits = asked.select("context", "byte", "learned").repartition("context").select(
+        "context", "byte", "learned", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
     )
-    deepest = bits.groupBy("context", "begun").agg(
-        F.sum("learned").alias("visits"), F.sum(F.col("bit") * F.col("learned")).alias("ones")
+    deepest = bits.groupBy("context", F.expr("shiftright(byte + 256, 8 - place)").alias("begun")).agg(
+        F.sum("learned").alias("visits"), F.sum(F.expr("(shiftright(byte, 7 - place) & 1) * learned")).alias("ones")
     )
-    levels = [scratch.keep(_estimated(deepest).withColumn("all", F.col("own")).withColumn("stay", F.lit(1.0)))]
+    # all = log((e^own + e^below) / 2), written so that nothing overflows; a node without longer contexts has its own only.
+    own, below = F.col("own"), F.col("below")
+    weighted = F.greatest(own, below) + F.log1p(F.exp(F.least(own, below) - F.greatest(own, below))) - 0.6931471805599453
+    levels = [scratch.keep(deepest)]
     for depth in range(DEPTH - 1, -1, -1):
-        above = levels[-1].groupBy(_suffix(depth).alias("context"), "begun").agg(
-            F.sum("visits").alias("visits"), F.sum("ones").alias("ones"), F.sum("all").alias("below")
+        everything = own if depth == DEPTH - 1 else weighted
+        above = levels[-1].withColumn("own", _own()).groupBy(_suffix(depth).alias("context"), "begun").agg(
+            F.sum("visits").alias("visits"), F.sum("ones").alias("ones"), F.sum(everything).alias("below")
         )
-        # all = log((e^own + e^below) / 2), written so that nothing overflows.
-        most, least = F.greatest("own", "below"), F.least("own", "below")
-        weighted = _estimated(above).withColumn("all", most + F.log1p(F.exp(least - most)) - 0.6931471805599453)
-        stay = 1 / (1 + F.exp(F.least(F.col("below") - F.col("own"), F.lit(700.0))))
-        levels.append(scratch.keep(weighted.withColumn("stay", stay).drop("below")))
+        levels.append(scratch.keep(above))
     # From the root down: what the shorter contexts add to the mix, and the weight left for the longer ones.
     estimate = (F.col("ones") + 0.5) / (F.col("visits") + 1)
+    stay = 1 / (1 + F.exp(F.least(below - _own(), F.lit(700.0))))
     here = levels[-1].withColumn("mixed", F.lit(0.0)).withColumn("rest", F.lit(1.0)).withColumn("chance", estimate)
     for depth in range(1, DEPTH + 1):
-        above = here.select(
+        above = here.withColumn("stay", stay).select(
             F.col("context").alias("up"), "begun", (F.col("mixed") + F.col("rest") * F.col("stay") * estimate).alias("mixed"),
             (F.col("rest") * (1 - F.col("stay"))).alias("rest"), F.col("chance").alias("shorter"),
         )
         chance = F.when(F.col("visits") > 0, F.col("mixed") + F.col("rest") * estimate).otherwise(F.col("shorter"))
         here = levels[DEPTH - depth].withColumn("up", _suffix(depth - 1)).join(above, ["up", "begun"]).withColumn("chance", chance)
-    told = bits.join(here.select("context", "begun", "chance"), ["context", "begun"])
-    cost = F.log10(F.when(F.col("bit") == 1, F.col("chance")).otherwise(1 - F.col("chance")))
-    return scratch.keep(told.groupBy("gram").agg(F.first("seen").alias("seen"), F.sum(cost).alias("cost")))
+    chances = here.select("context", "begun", "chance").repartition("context").groupBy("context").agg(
+        F.map_from_entries(F.collect_list(F.struct("begun", "chance"))).alias("chances")
+    )
+    cost = F.expr("""aggregate(sequence(0, 7), 0D, (total, place) -> total
+        + log10(abs(1 - (shiftright(byte, 7 - place) & 1) - chances[shiftright(byte + 256, 8 - place)])))""")
+    costs = scratch.keep(asked.join(chances, "context").select("gram", "seen", cost.alias("cost")))
+    for level in levels:
+        scratch.drop(level)
+    return costs
 
 
 def frequent_costs(costs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
