@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
-from tidewater.operators.tables import table_properties
+from tidewater.operators.tables import drop_expired_snapshots, snapshot_table, table_properties
 from tidewater.operators.workspace import Workspace
 from tidewater.plans import statement_sql
 from tidewater.plans.cells import jobs
@@ -66,3 +69,39 @@ def test_partial_import_then_full(spark, small_dir, scratch):
     assert full.select(*jobs.CELL_KEY).exceptAll(direct.select(*jobs.CELL_KEY)).count() == 0
     assert direct.select(*jobs.CELL_KEY).exceptAll(full.select(*jobs.CELL_KEY)).count() == 0
     assert ws.database == "default"
+
+
+def test_import_from_sequence_files(spark, small_dir, scratch):
+    ws, folder = Workspace.for_inputs(spark, os.path.join(scratch, "cell-files")), os.path.join(scratch, "exports")
+    # made-up records; the last export matches no import
+    cells = '[{"family": "Sales", "qualifier": "q", "ts": 1, "value": "v"}, {"family": "Other", "qualifier": "q", "ts": 1, "value": "v"}]'
+    picks = '[{"family": "Recommendations", "qualifier": "1", "ts": 0, "value": "p"}]'
+    exports = {"session-export-0": ["a", cells, "a", cells, "b", "[{"], "recommendation-export-0": ["a", picks], "other-0": ["c", cells]}
+    for name, items in exports.items():
+        pairs = [(bytearray(k.encode()), bytearray(v.encode())) for k, v in zip(items[::2], items[1::2])]
+        spark.sparkContext.parallelize(pairs, 2).saveAsSequenceFile(f"{folder}/{name}")
+    want = [("PersonalizedProducts", "a", "Recommendations", "1", 0, "p"), ("SessionHistory", "a", "Sales", "q", 1, "v")]
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.import_cell_files(ws, folder).collect())) == want
+    assert ws.read("SessionHistory_rejected_records").count() == 1
+    assert ws.read("SessionHistory_rejected_cells").count() == 2
+
+
+def test_missing_qualifiers_are_not_imported_twice(spark, scratch):
+    payload = bytearray(b'[{"family": "Sales", "ts": 1, "value": "v"}]')  # made up
+    records = spark.createDataFrame([("f", bytearray(b"k"), payload)], "source_file string, row_key binary, payload binary")
+    for _ in range(2):
+        cells = jobs.import_cells(spark, records, "default.no_qualifier", ["Sales"], "default.nq_cells", "default.nq_records")
+    assert cells.count() == 1
+
+
+def test_only_expired_backups_are_dropped(spark, scratch):
+    ws = Workspace.for_inputs(spark, os.path.join(scratch, "backups"))
+    spark.range(3).write.saveAsTable(ws.table("kept"))
+    now = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc)
+    for days in (8, 7, 6):
+        snapshot_table(spark, ws.table("kept"), ws.table(f"backup_{days}"), 7, now=now - dt.timedelta(days=days))
+    dropped = drop_expired_snapshots(spark, ws.database, now).collect()
+    assert sorted((r["backup_name"], r["rows"]) for r in dropped) == [("backup_7", 3), ("backup_8", 3)]
+    assert drop_expired_snapshots(spark, ws.database, now).count() == 0
+    assert ws.read("kept").count() == 3 and ws.read("backup_6").count() == 3

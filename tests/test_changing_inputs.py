@@ -77,3 +77,19 @@ def test_tied_first_visits_keep_their_own_label(spark, small_dir):
     both = first.union(again).drop("n").repartition(23)
     rows = clickstream.first_visit_top(both).collect()
     assert len(rows) == 10 and all(row["bounces"] == row["will_buy_on_return_visit"] for row in rows)
+
+
+def test_daily_temperatures_follow_late_readings(spark, scratch):
+    ws = Workspace.for_inputs(spark, os.path.join(scratch, "temperatures"))
+    source, sinks = os.path.join(scratch, "temperature-messages"), sensor.SensorSinks.in_workspace(ws)
+    deliveries = [
+        ["s1,2024-03-02T10:00:00,20.5,x", "s1,2024-03-02T23:59:59,-1", "s1,2024-02-30T10:00:00,1", ",2024-03-02T10:00:00,1"],
+        ["s1,2024-03-01T00:00:00,3", "s1,2024-03-02T10:00:00,20.5", "s2,2024-03-02T10:00:00,1e3", "s2,2024-03-02T10:00:00", "s1"],
+    ]
+    for n, texts in enumerate(deliveries):
+        rows = [(f"{n}-{i}", datetime(2024, 3, 3), bytearray(f'{{"data": "{t}"}}'.encode()), []) for i, t in enumerate(texts)]
+        spark.createDataFrame(rows, sensor.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        sensor.run_ingest(spark, source, sinks)
+        stored = sensor.update_daily_temperatures(ws, sinks)
+    found = sorted((r["sensor"], r["day"].day, r["readings"], r["min_temperature"], r["max_temperature"]) for r in stored.collect())
+    assert found == [("s1", 1, 1, 3.0, 3.0), ("s1", 2, 3, -1.0, 20.5)]

@@ -17,6 +17,9 @@ JOBS = {
     "channel_conversion": jobs.channel_conversion_job,
     "daily_sessions": jobs.daily_sessions_job,
     "session_quality_audit": jobs.session_quality_audit_job,
+    "channel_attribution": jobs.channel_attribution_job,
+    "visitor_retention": jobs.visitor_retention_job,
+    "page_transitions": jobs.page_transitions_job,
 }
 
 

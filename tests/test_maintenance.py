@@ -22,6 +22,7 @@ JOBS = {
     "mobility_backfill": jobs.mobility_backfill_job,
     "missing_data_audit": jobs.missing_data_audit_job,
     "population_extract": jobs.population_extract_job,
+    "population_backfill": jobs.population_backfill_job,
 }
 
 

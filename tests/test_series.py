@@ -24,6 +24,7 @@ JOBS = {
     "series_corrections_audit": jobs.series_corrections_audit_job,
     "series_gap_audit": jobs.series_gap_audit_job,
     "policy_vs_growth": jobs.policy_vs_growth_job,
+    "seven_day_incidence": jobs.seven_day_incidence_job,
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches_sql
 from tidewater.functions.geo import haversine_m
 from tidewater.operators import ml
+from tidewater.operators.workspace import Workspace
 from tidewater.plans import statement_sql
 from tidewater.plans.trips import jobs
 
@@ -18,6 +20,8 @@ JOBS = {
     "trip_features": jobs.trip_features_job,
     "fare_by_hour": jobs.fare_by_hour_job,
     "trip_quality_audit": jobs.trip_quality_audit_job,
+    "trip_flows": jobs.trip_flows_job,
+    "trips_clean_sample": jobs.trips_clean_sample_job,
 }
 
 
@@ -107,3 +111,19 @@ def test_one_feature_fit_matches_least_squares(spark):
     slope = sum((a - mx) * (b - my) for a, b in zip(xs, ys)) / sum((a - mx) ** 2 for a in xs)
     assert lr.coefficients[0] == pytest.approx(slope, rel=1e-9)
     assert lr.intercept == pytest.approx(my - slope * mx, rel=1e-9)
+
+
+def test_tip_model_takes_new_columns_nulls_and_unseen_values(spark, medium_dir, scratch):
+    folder = os.path.join(scratch, "trips-with-hint")
+    trips = jobs.trips_table(spark, medium_dir)
+    # made-up column that almost tells the tip, missing on some rows
+    hint = F.when(F.col("passenger_count") != 2, F.col("tip_amount") * 2)
+    trips.withColumn("hint", hint).write.mode("overwrite").parquet(f"{folder}/taxi_trips.parquet")
+    plain, hinted = jobs.tip_train_job(spark, medium_dir).first(), jobs.tip_train_job(spark, folder).first()
+    assert hinted["feature_columns"] == plain["feature_columns"] + 1 == len(trips.columns) - 1
+    assert hinted["training_rows"] == trips.filter("tip_amount is not null").count()
+    assert hinted["rmse"] < plain["rmse"] <= plain["baseline_rmse"]
+    model = ml.load_model(Workspace.for_inputs(spark, medium_dir).model_path(jobs.TIP_MODEL))
+    odd = trips.limit(5).withColumn("payment_type", F.lit("barter")).withColumn("trip_distance", F.lit(None).cast("double"))
+    odd = odd.withColumn("pickup_datetime", F.lit(None).cast("timestamp_ntz")).withColumn("vendor_id", F.lit(None).cast("string"))
+    assert ml.predict_value(model, odd, "tip").filter("tip is not null").count() == 5

@@ -1,15 +1,15 @@
 """Computing an intermediate result once and cutting its lineage.
 
-A reliable checkpoint goes to the folder the cluster names in
+The result is written once, to the folder the cluster names in
 ``spark.checkpoint.dir``, which is shared storage, so a lost executor costs
-a re-read, not a recomputation from the start.  Without that setting the
-result is written as a table of the job's workspace instead.  Neither uses
-an executor's local disk.
+a re-read, not a recomputation from the start.  Without that setting it is
+written as a table of the job's workspace instead.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tidewater.operators.workspace import Workspace
@@ -23,17 +23,12 @@ def checkpoint_dir(spark) -> str | None:
 
 
 def materialize(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
-    """``df`` computed once: a reliable checkpoint if a checkpoint folder is set, else a workspace table."""
+    """``df`` computed once: a folder under the checkpoint folder if one is set, else a workspace table."""
     spark = df.sparkSession
     directory = checkpoint_dir(spark)
     if directory:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(directory)
-        # Writing a checkpoint is a second pass over its input; persisting first avoids computing it twice.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
+        folder = f"{directory.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+        df.write.parquet(folder)
+        return spark.read.schema(df.schema).parquet(folder)
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.table(name))
     return ws.read(name)

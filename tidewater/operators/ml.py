@@ -2,9 +2,13 @@
 
 Feature handling is chosen from column roles rather than written per model:
 
-* numeric columns are assembled with NULL as 0; the column itself stays NULL;
+* numeric columns are assembled with NULL as 0, or as a value given for the
+  column; the column itself stays NULL;
 * categorical columns are indexed and one-hot encoded; NULL, empty and
   unseen values all score, falling into an extra "unknown" slot;
+* text columns, which may hold any number of values, are hashed into a fixed
+  number of slots, so neither the model nor the driver grows with them; NULL
+  is a value of its own;
 * an optional leading ``SQLTransformer`` derives features inside the model,
   so scoring callers pass raw columns only.
 
@@ -18,16 +22,27 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEATURES = "features"
 
 
-def _feature_stages(numeric: list[str], categorical: list[str], derive_sql: str | None) -> list:
+#: Slots that the values of all text columns of a model share.
+TEXT_SLOTS = 1024
+
+
+def _feature_stages(
+    numeric: list[str],
+    categorical: list[str],
+    derive_sql: str | None,
+    text: list[str] | None = None,
+    missing: dict[str, float] | None = None,
+) -> list:
     stages: list = []
     if derive_sql:
         stages.append(SQLTransformer(statement=derive_sql))
@@ -49,8 +64,18 @@ def _feature_stages(numeric: list[str], categorical: list[str], derive_sql: str
             )
         )
         stages.append(OneHotEncoder(inputCols=idx, outputCols=vectors, handleInvalid="keep", dropLast=True))
+    if text:
+        marked = ", ".join(f"coalesce(concat('v:', `{c}`), 'null') AS `__text_{c}`" for c in text)
+        stages.append(SQLTransformer(statement=f"SELECT *, {marked} FROM __THIS__"))
+        stages.append(
+            FeatureHasher(inputCols=[f"__text_{c}" for c in text], outputCol="__texts", numFeatures=TEXT_SLOTS)
+        )
+        vectors = vectors + ["__texts"]
     if numeric:
-        filled = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), 0) AS `__num_{c}`" for c in numeric)
+        known = missing or {}
+        filled = ", ".join(
+            f"coalesce(CAST(`{c}` AS DOUBLE), DOUBLE('{known.get(c, 0.0)!r}')) AS `__num_{c}`" for c in numeric
+        )
         stages.append(SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"))
     inputs = [f"__num_{c}" for c in numeric] + vectors
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES, handleInvalid="error"))
@@ -76,6 +101,7 @@ def fit_logistic(
     derive_sql: str | None = None,
     reg_param: float = 0.0,
     max_iter: int = 100,
+    text: list[str] | None = None,
 ) -> PipelineModel:
     """Fit a binary logistic classifier of ``label`` (0/1) with an intercept."""
     lr = LogisticRegression(
@@ -86,7 +112,7 @@ def fit_logistic(
         regParam=reg_param,
         maxIter=max_iter,
     )
-    stages = _feature_stages(numeric, categorical or [], derive_sql)
+    stages = _feature_stages(numeric, categorical or [], derive_sql, text)
     data = train.filter(F.col(label).isNotNull()).withColumn("__label", F.col(label).cast("double"))
     return Pipeline(stages=stages + [lr]).fit(data)
 
@@ -98,6 +124,8 @@ def fit_linear(
     categorical: list[str] | None = None,
     derive_sql: str | None = None,
     reg_param: float = 0.0,
+    text: list[str] | None = None,
+    missing: dict[str, float] | None = None,
 ) -> PipelineModel:
     """Fit a least-squares linear regression of ``label`` with an intercept.
 
@@ -111,11 +139,46 @@ def fit_linear(
         regParam=reg_param,
         solver="auto",
     )
-    stages = _feature_stages(numeric, categorical or [], derive_sql)
+    stages = _feature_stages(numeric, categorical or [], derive_sql, text, missing)
     data = train.filter(F.col(label).isNotNull()).withColumn("__label", F.col(label).cast("double"))
     return Pipeline(stages=stages + [lr]).fit(data)
 
 
+def columns_by_role(df: DataFrame, exclude: list[str]) -> dict[str, list[str]]:
+    """The table's columns, but for ``exclude``, as numbers, texts and times; nested columns have no role."""
+    roles: dict[str, list[str]] = {"numbers": [], "texts": [], "times": []}
+    for field in df.schema.fields:
+        if field.name in exclude:
+            continue
+        if isinstance(field.dataType, (T.NumericType, T.BooleanType)):
+            roles["numbers"].append(field.name)
+        elif isinstance(field.dataType, T.StringType):
+            roles["texts"].append(field.name)
+        elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+            roles["times"].append(field.name)
+    return roles
+
+
+def table_features(train: DataFrame, columns: dict[str, list[str]]) -> dict:
+    """Arguments for :func:`fit_linear` that use ``columns``: missing numbers become the training mean,
+    times become weekday and hour categories.
+    """
+    means = {}
+    if columns["numbers"]:
+        means = train.agg(*[F.avg(F.col(f"`{c}`").cast("double")).alias(c) for c in columns["numbers"]]).first().asDict()
+    parts = [
+        (f"__{part}_{c}", f"{part}(CAST(`{c}` AS TIMESTAMP))") for c in columns["times"] for part in ("dayofweek", "hour")
+    ]
+    derived = ", ".join(["*"] + [f"{expression} AS `{name}`" for name, expression in parts])
+    return {
+        "numeric": columns["numbers"],
+        "text": columns["texts"],
+        "categorical": [name for name, _ in parts],
+        "derive_sql": f"SELECT {derived} FROM __THIS__",
+        "missing": {c: mean for c, mean in means.items() if mean is not None},
+    }
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a fitted pipeline, replacing any model saved at ``path``."""
     model.write().overwrite().save(path)

@@ -171,17 +171,28 @@ def restore_table(spark: SparkSession, snapshot: str, destination: str) -> DataF
     return spark.table(destination)
 
 
-def drop_expired_snapshots(spark: SparkSession, database: str, now: dt.datetime | None = None) -> list[str]:
-    """Drop the snapshot tables of ``database`` whose retention has passed."""
-    now = now or dt.datetime.now(dt.timezone.utc)
+def drop_expired_snapshots(spark: SparkSession, database: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Drop the snapshots of ``database`` whose retention has passed; one row per dropped snapshot.
+
+    A snapshot has expired at the very end of its retention.  Tables that are
+    not snapshots have no expiry and stay.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     dropped = []
-    for t in spark.catalog.listTables(database):
-        name = f"{database}.{t.name}"
-        expires = table_properties(spark, name).get("snapshot.expires_at")
-        if expires and dt.datetime.fromisoformat(expires) <= now:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            dropped.append(name)
-    return dropped
+    for row in spark.sql(f"SHOW TABLES IN {database}").collect():
+        if row["isTemporary"]:
+            continue
+        name = f"{database}.{row['tableName']}"
+        properties = table_properties(spark, name)
+        if "snapshot.expires_at" not in properties:
+            continue
+        created, expires = (dt.datetime.fromisoformat(properties[f"snapshot.{p}_at"]) for p in ("created", "expires"))
+        if expires <= as_of:
+            dropped.append((row["tableName"], created, expires, count_rows(spark.table(name))))
+            spark.sql(f"DROP TABLE {name}")
+    return spark.createDataFrame(
+        dropped, "backup_name string, created_at timestamp, expired_at timestamp, rows long"
+    )
 
 
 def count_rows(df: DataFrame) -> int:

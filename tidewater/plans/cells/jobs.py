@@ -1,10 +1,8 @@
 """Wide-column cell tables: importing export records, re-importing without duplicates, backups and restores.
 
 A cell table is a long table (row_key, family, qualifier, ts, value) whose
-declared column families are recorded as a table property.  It is bucketed
-on the full cell coordinate, so the anti-join that keeps a re-import from
-duplicating cells reads the stored side bucket by bucket and shuffles only
-the incoming records.
+declared column families are recorded as a table property.  An import only
+appends the cells that the table lacks.
 """
 
 from __future__ import annotations
@@ -17,41 +15,35 @@ from pyspark.sql import functions as F
 from tidewater.operators.tables import restore_table, snapshot_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.cells import CELL_KEY, CELL_SCHEMA, decode_records, distinct_cells, explode_cells, split_by_family
+from tidewater.sources.files import read_sequence_cells
 from tidewater.sources.tables import read_table
 
 SESSION_FAMILIES = ["Engagements", "Sales"]
 RECOMMENDATION_FAMILIES = ["Recommendations"]
 SESSION_PREFIX = "session-export"
 RECOMMENDATION_PREFIX = "recommendation-export"
-BUCKETS = 16
 BACKUP_RETENTION_DAYS = 7
+# Table, start of the export's name and column families of each import from files.
+FILE_IMPORTS = [
+    ("SessionHistory", SESSION_PREFIX, SESSION_FAMILIES),
+    ("PersonalizedProducts", RECOMMENDATION_PREFIX, RECOMMENDATION_FAMILIES),
+]
 
 
 def records_table(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_records").filter(F.col("source_file").startswith(prefix))
 
 
-def declare_cell_table(spark: SparkSession, table: str, families: list[str], buckets: int = BUCKETS) -> None:
+def declare_cell_table(spark: SparkSession, table: str, families: list[str]) -> None:
     """Create the cell table with its column families, if absent."""
     if spark.catalog.tableExists(table):
         return
     spark.sql(
         f"CREATE TABLE {table} ({CELL_SCHEMA}) USING parquet "
-        f"CLUSTERED BY ({', '.join(CELL_KEY)}) SORTED BY ({', '.join(CELL_KEY)}) INTO {buckets} BUCKETS "
         f"TBLPROPERTIES ('column_families' = '{','.join(families)}')"
     )
 
 
-def _write_bucketed(df: DataFrame, table: str, buckets: int) -> None:
-    (
-        df.write.mode("overwrite")
-        .format("parquet")
-        .bucketBy(buckets, *CELL_KEY)
-        .sortBy(*CELL_KEY)
-        .saveAsTable(table)
-    )
-
-
 def import_cells(
     spark: SparkSession,
     records: DataFrame,
@@ -59,17 +51,14 @@ def import_cells(
     families: list[str],
     rejected_cells_table: str,
     rejected_records_table: str,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Import export records into ``table``; cells already stored are kept and never duplicated.
 
     Records whose payload does not decode go to ``rejected_records_table``,
-    cells of undeclared families to ``rejected_cells_table``.  When cells are
-    already stored, the merged table is written to a staging table first and
-    then copied over the target, so a failed write leaves the old table or a
-    complete copy.
+    cells of undeclared families to ``rejected_cells_table``.  A failed import
+    leaves the stored cells as they were and can be repeated.
     """
-    declare_cell_table(spark, table, families, buckets)
+    declare_cell_table(spark, table, families)
     decoded = decode_records(records)
     accepted, rejected = split_by_family(explode_cells(decoded), families)
     rejected.write.mode("overwrite").format("parquet").saveAsTable(rejected_cells_table)
@@ -80,22 +69,26 @@ def import_cells(
         .format("parquet")
         .saveAsTable(rejected_records_table)
     )
-    incoming = distinct_cells(accepted)
-    stored = spark.table(table)
-    if not stored.limit(1).collect():
-        # Nothing stored yet: the incoming cells are the whole table, written once.
-        _write_bucketed(incoming, table, buckets)
-    else:
-        fresh = incoming.join(stored.select(*CELL_KEY), CELL_KEY, "left_anti")
-        staging = f"{table}__staging"
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        _write_bucketed(stored.unionByName(fresh), staging, buckets)
-        _write_bucketed(spark.table(staging), table, buckets)
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('column_families' = '{','.join(families)}')")
+    incoming, stored = distinct_cells(accepted).alias("incoming"), spark.table(table).alias("stored")
+    # A missing part of a coordinate equals a missing one.
+    same = [F.col(f"incoming.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in CELL_KEY]
+    incoming.join(stored, same, "left_anti").write.insertInto(table)
     return spark.table(table).select("row_key", "family", "qualifier", "ts", "value")
 
 
+def import_cell_files(ws: Workspace, folder: str) -> DataFrame:
+    """Import the SequenceFiles of session and recommendation exports under ``folder``, each into its own table."""
+    imported = None
+    for table, prefix, families in FILE_IMPORTS:
+        records = read_sequence_cells(ws.spark, f"{folder}/{prefix}*").withColumn("source_file", F.lit(f"{prefix}*"))
+        cells = import_cells(
+            ws.spark, records, ws.table(table), families,
+            ws.table(f"{table}_rejected_cells"), ws.table(f"{table}_rejected_records"),
+        ).select(F.lit(table).alias("table_name"), "*")
+        imported = cells if imported is None else imported.unionByName(cells)
+    return imported
+
+
 def cells_per_user(cells: DataFrame) -> DataFrame:
     """Per user (row key text before the first '#'): sessions, engagement cells and purchase cells."""
     return cells.groupBy(F.substring_index("row_key", "#", 1).alias("user")).agg(

@@ -15,7 +15,7 @@ task, not a hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -264,6 +264,85 @@ def session_quality_audit(sessions: DataFrame) -> DataFrame:
     )
 
 
+def channel_attribution(sessions: DataFrame) -> DataFrame:
+    """Purchases by the channel that first brought the visitor and the channel of the purchase.
+
+    Purchases are summed per visitor and channel before the visitor's first
+    channel is joined to them, so one visitor with very many sessions is a
+    few rows in the join.
+    """
+    first = sessions.groupBy("fullVisitorId").agg(
+        F.min(F.struct("visitStartTime", "visitNumber", "visitId", "channelGrouping")).alias("_first")
+    )
+    purchases = distinct_rows(
+        sessions.filter(F.col("totals.transactions") > 0),
+        [
+            "fullVisitorId",
+            F.col("channelGrouping").alias("purchase_channel"),
+            F.col("totals.transactionRevenue").alias("revenue_micros"),
+        ],
+    )
+    per_buyer = purchases.groupBy("fullVisitorId", "purchase_channel").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("revenue_micros").alias("revenue_micros")
+    )
+    return (
+        per_buyer.join(first, "fullVisitorId")
+        .groupBy(F.col("_first.channelGrouping").alias("first_channel"), "purchase_channel")
+        .agg(
+            F.sum("purchases").alias("purchases"),
+            F.count(F.lit(1)).alias("buyers"),
+            (F.coalesce(F.sum("revenue_micros"), F.lit(0)) / F.lit(1_000_000.0)).alias("revenue"),
+        )
+    )
+
+
+def visitor_retention(sessions: DataFrame) -> DataFrame:
+    """Share of each month's new visitors with a session in each later month.
+
+    A visitor shrinks to the set of their months, which is never longer than
+    the calendar, before anything is compared.
+    """
+    months = sessions.groupBy("fullVisitorId").agg(F.collect_set(yyyymm("date")).alias("months"))
+    active = (
+        months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("_month"))
+        .groupBy("cohort_month", "_month")
+        .agg(F.count(F.lit(1)).alias("returning_visitors"))
+    )
+
+    def month_number(month: str) -> F.Column:
+        return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int")
+
+    # Everyone of a cohort is there in its own month, so that month's count is the cohort's size.
+    cohort = Window.partitionBy("cohort_month").orderBy("_month")
+    return active.withColumn("cohort_visitors", F.first("returning_visitors").over(cohort)).select(
+        "cohort_month",
+        (month_number("_month") - month_number("cohort_month")).alias("months_later"),
+        "cohort_visitors",
+        "returning_visitors",
+        (F.col("returning_visitors") / F.col("cohort_visitors")).alias("retention"),
+    )
+
+
+def page_transitions(sessions: DataFrame) -> DataFrame:
+    """How often one page view follows another; NULL stands for arriving on and leaving the site."""
+    views = F.transform(
+        F.filter("hits", lambda h: (h["type"] == "PAGE") & h["page"]["pagePath"].isNotNull()),
+        lambda h: F.struct(h["hitNumber"], h["time"], h["page"]["pagePath"].alias("path")),
+    )
+    outside = F.array(F.lit(None).cast("string"))
+    paths = F.col("_views.path")
+    steps = F.arrays_zip(
+        F.concat(outside, paths).alias("from_page"), F.concat(paths, outside).alias("to_page")
+    )
+    return (
+        distinct_rows(sessions, [F.sort_array(views).alias("_views")])
+        .filter(F.size("_views") > 0)
+        .select(F.inline(steps).alias("from_page", "to_page"))
+        .groupBy("from_page", "to_page")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
 # ---------------------------------------------------------------- stored tables
 
 
@@ -313,7 +392,7 @@ def train_rich_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANG
     """Fit, save and self-evaluate the nine-feature return-purchase classifier."""
     train = ml.training_frame(session_features(sessions, start, end, visitor_labels(sessions)))
     try:
-        model = ml.fit_logistic(train, LABEL, numeric=RICH_NUMERIC, categorical=RICH_CATEGORICAL)
+        model = ml.fit_logistic(train, LABEL, numeric=RICH_NUMERIC, text=RICH_CATEGORICAL)
         ml.save_model(model, ws.model_path(RICH_MODEL))
         return count_rows(train), ml.roc_auc(model, train, LABEL)
     finally:
@@ -372,6 +451,18 @@ def session_quality_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_quality_audit(sessions_table(spark, data_dir))
 
 
+def channel_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_attribution(sessions_table(spark, data_dir))
+
+
+def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_retention(sessions_table(spark, data_dir))
+
+
+def page_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_transitions(sessions_table(spark, data_dir))
+
+
 def propensity_train_basic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     n, auc = train_basic_model(ws, sessions_table(spark, data_dir))

@@ -13,7 +13,7 @@ equal are one event, however often the files repeat it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import utc_hour
@@ -61,15 +61,15 @@ def _event_columns(v: F.Column) -> list[F.Column]:
     ]
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """One typed event row per good line, repeated events kept."""
+def parse_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed event row per good line, repeated events kept, after the columns ``keep`` of its line."""
     parsed = _with_parsed(lines)
-    return parsed.filter(F.col("_good")).select(*_event_columns(F.col("_v")))
+    return parsed.filter(F.col("_good")).select(*keep, *_event_columns(F.col("_v")))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with where they came from."""
-    return _with_parsed(lines).filter(~F.col("_good")).select("source_file", "line_no", "line")
+    return _with_parsed(lines).filter(~F.col("_good")).select(*lines.columns)
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:
@@ -134,6 +134,41 @@ def log_hourly_traffic(lines: DataFrame) -> DataFrame:
     )
 
 
+def log_visits(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each user's distinct events grouped into visits that end after ``gap_minutes`` without an event.
+
+    Events in one slot of that length always share a visit, so they are
+    summed first; a user with very many events then has at most one row per
+    slot of time, however busy they are.
+    """
+    gap = gap_minutes * 60_000_000
+    slots = (
+        distinct_events(lines, ["user_id", "timestamp", "num_bytes"])
+        .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("user_id", F.floor(F.unix_micros("timestamp") / gap).alias("_slot"))
+        .agg(
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("num_bytes").alias("bytes"),
+        )
+    )
+    in_time = Window.partitionBy("user_id").orderBy("_slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    return (
+        slots.withColumn("_new", F.coalesce(pause > gap, F.lit(True)).cast("int"))
+        .withColumn("_visit", F.sum("_new").over(in_time))
+        .groupBy("user_id", "_visit")
+        .agg(
+            F.min("first").alias("visit_start"),
+            F.max("last").alias("visit_end"),
+            F.sum("requests").alias("requests"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+        )
+        .drop("_visit")
+    )
+
+
 def archive_lines(lines: DataFrame, folder: str) -> None:
     """Write every raw line unchanged, as gzip-compressed text, to ``folder``.
 
@@ -184,6 +219,10 @@ def log_hourly_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_hourly_traffic(lines_table(spark, data_dir))
 
 
+def log_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return log_visits(lines_table(spark, data_dir))
+
+
 def log_stream_filtered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filtered branch as a stream over the stored lines; a rerun resumes from the checkpoints."""
     from tidewater.sources.tables import table_glob

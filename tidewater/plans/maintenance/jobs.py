@@ -28,8 +28,9 @@ from tidewater.sources.tables import read_table
 # Countries kept out of the partitioned policy copy (they also carry region rows).
 EXCLUDED_CODES = ("GBR", "CAN", "USA", "BRA")
 RETENTION_DAYS = 1080
-# Date at which retention is evaluated unless the caller passes one.
+# Date at which the partitioned copy is written, and the later one at which it is cleaned up, unless the caller passes one.
 DEFAULT_AS_OF = dt.date(2023, 1, 20)
+EXPIRY_AS_OF = dt.date(2024, 1, 20)
 
 # Mobility measure column prefixes and the tracker struct field each one fills.
 MOBILITY_FIELDS = {
@@ -58,17 +59,16 @@ def write_policy_partitioned(
 ) -> DataFrame:
     """Store the retained policy rows partitioned by date, record the retention, then expire old partitions.
 
-    Returns the stored rows as computed; reading the table back gives the
-    same rows but lists every date folder again.
+    Returns the stored table.
     """
     table = ws.table("policy_partitioned")
     kept = policy_retained(policy, as_of, days)
     replace_table(kept, table, partition_by=["date"], properties={"partition_expiration_days": str(days)})
     expire_partitions(ws.spark, table, "date", as_of, days)
-    return kept
+    return ws.read("policy_partitioned").select(*kept.columns)
 
 
-def partition_expiry(ws: Workspace, as_of: dt.date = DEFAULT_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
+def partition_expiry(ws: Workspace, as_of: dt.date = EXPIRY_AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
     """Drop the expired date partitions of the partitioned policy table; rows per remaining partition."""
     table = ws.table("policy_partitioned")
     expire_partitions(ws.spark, table, "date", as_of, days)
@@ -101,6 +101,26 @@ def mobility_backfill(tracker: DataFrame, mobility: DataFrame) -> DataFrame:
     )
 
 
+def population_backfill(tracker: DataFrame, distribution: DataFrame) -> DataFrame:
+    """Tracker rows with a missing population taken from the territory of the same code, if it has one.
+
+    A territory's population is that of its latest date, the largest if that
+    date has several.  Populations already there stay.
+    """
+    known = (
+        distribution.filter(F.col("pop_data_2019").isNotNull() & F.col("country_territory_code").isNotNull())
+        .groupBy(F.col("country_territory_code").alias("_code"))
+        .agg(F.max(F.struct("date", "pop_data_2019"))["pop_data_2019"].alias("_population"))
+    )
+    return update_from(
+        tracker,
+        known,
+        on={"alpha_3_code": "_code"},
+        assignments={"population": F.coalesce(tracker["population"], known["_population"])},
+        check_unique=False,
+    )
+
+
 def missing_data_audit(tracker: DataFrame) -> DataFrame:
     """Country names once per row lacking population and once per row lacking area."""
     no_population = tracker.filter(F.col("population").isNull()).select("country_name")
@@ -171,13 +191,12 @@ def copy_listed_tables(spark: SparkSession, manifest_csv: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
-def stored_tracker(ws: Workspace, data_dir: str) -> DataFrame:
-    """The workspace's tracker table with the raw tracker's rows for countries and dates it lacks."""
+def stored_tracker(ws: Workspace, data_dir: str, name: str = "covid_tracker") -> DataFrame:
+    """The workspace's tracker table ``name`` with the raw tracker's rows for countries and dates it lacks."""
     raw = read_table(ws.spark, data_dir, "covid_tracker")
-    if not ws.has_table("covid_tracker"):
-        replace_table(raw, ws.table("covid_tracker"))
-        return ws.read("covid_tracker")
-    stored = ws.read("covid_tracker")
+    if not ws.has_table(name):
+        return replace_table(raw, ws.table(name))
+    stored = ws.read(name)
     return stored.unionByName(raw.join(stored, ["country_name", "date"], "left_anti"))
 
 
@@ -188,8 +207,7 @@ def policy_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_expiry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
-    if not ws.has_table("policy_partitioned"):
-        write_policy_partitioned(ws, read_table(spark, data_dir, "policy_tracker"))
+    write_policy_partitioned(ws, read_table(spark, data_dir, "policy_tracker"))
     return partition_expiry(ws)
 
 
@@ -205,6 +223,14 @@ def mobility_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table_staged(updated, ws.table("covid_tracker"))
 
 
+def population_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite a tracker table in place with its missing populations filled (through a staging table)."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    tracker = stored_tracker(ws, data_dir, "population_tracker")
+    updated = population_backfill(tracker, read_table(spark, data_dir, "case_distribution"))
+    return replace_table_staged(updated, ws.table("population_tracker"))
+
+
 def missing_data_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_data_audit(read_table(spark, data_dir, "covid_tracker"))
 

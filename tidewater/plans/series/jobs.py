@@ -267,6 +267,29 @@ def policy_vs_growth(policy: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def seven_day_incidence(series: DataFrame, tracker: DataFrame) -> DataFrame:
+    """New cases of seven calendar days per 100,000 inhabitants, for every country row.
+
+    Missing days and missing counts add nothing; corrections count as they
+    are.  The population is the largest the tracker knows for the country.
+    """
+    days = (
+        series.filter(F.col("location_key") == F.col("country_code"))
+        .groupBy("location_key", "date")
+        .agg(F.max("country_name").alias("country_name"), F.max("new_confirmed").alias("new_confirmed"))
+    )
+    week = Window.partitionBy("location_key").orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    populations = tracker.groupBy("country_name").agg(F.max("population").alias("population"))
+    return (
+        days.withColumn("cases_7d", F.coalesce(F.sum("new_confirmed").over(week), F.lit(0)))
+        .join(populations, "country_name", "left")
+        .select(
+            "location_key", "country_name", "date", "cases_7d", "population",
+            F.try_divide(F.col("cases_7d") * 100_000, F.col("population")).alias("incidence"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
@@ -320,3 +343,7 @@ def series_gap_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_vs_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_vs_growth(read_table(spark, data_dir, "policy_tracker"), series_table(spark, data_dir))
+
+
+def seven_day_incidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seven_day_incidence(series_table(spark, data_dir), read_table(spark, data_dir, "covid_tracker"))

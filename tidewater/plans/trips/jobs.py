@@ -19,20 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.geo import haversine_m, haversine_sql
-from tidewater.functions.rows import row_fingerprint
+from tidewater.functions.rows import distinct_rows, row_fingerprint
 from tidewater.operators import ml
 from tidewater.operators.tables import count_rows, replace_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
 
 LABEL = "fare_amount_873"
-# Sampling rate of the clean training table: about a million of the ~1.03 billion raw trips.
-DEFAULT_SAMPLE_RATE = 999_999 / 1_031_673_361
+# The default sampling rate would keep this many of all raw trips, were they all clean.
+SAMPLE_ROWS = 999_999
 SAMPLE_SEED = 873
 CAPPED_ROWS = 1_000_000
 
 TRANSFORM_MODEL = "fare_model"
 DISTANCE_MODEL = "fare_model_2"
+TIP = "tip_amount"
+TIP_MODEL = "tip_model"
 
 RAW_FEATURES = ["pickuplon", "pickuplat", "dropofflon", "dropofflat", "passengers"]
 TIME_CATEGORIES = ["dayOfWeek", "hourOfDay"]
@@ -95,8 +97,14 @@ def training_columns(trips: DataFrame) -> DataFrame:
     )
 
 
-def trips_clean_sample(trips: DataFrame, rate: float = DEFAULT_SAMPLE_RATE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Each clean trip kept independently with probability ``rate`` (Bernoulli sampling in every task)."""
+def trips_clean_sample(trips: DataFrame, rate: float | None = None, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Each clean trip kept independently with probability ``rate`` (Bernoulli sampling in every task).
+
+    By default the rate is ``SAMPLE_ROWS`` over the number of raw trips, so
+    the training table stays at a size one model needs while the input grows.
+    """
+    if rate is None:
+        rate = SAMPLE_ROWS / max(count_rows(trips), 1)
     clean = training_columns(clean_trips(trips))
     return clean if rate >= 1.0 else clean.sample(withReplacement=False, fraction=rate, seed=seed)
 
@@ -151,6 +159,36 @@ def fare_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_flows(trips: DataFrame, squares_per_degree: int = 64) -> DataFrame:
+    """Trips, mean fare and mean duration between pickup and dropoff areas, over distinct trips inside the region.
+
+    An area is a square named by its south-west corner.  The duration only
+    averages trips that end after they begin.
+    """
+    inside = trips.filter(
+        _inside("pickup_longitude", "pickup_latitude") & _inside("dropoff_longitude", "dropoff_latitude")
+    )
+
+    def corner(coordinate: str) -> F.Column:
+        return F.floor(F.col(coordinate) * squares_per_degree) / F.lit(float(squares_per_degree))
+
+    seconds = (F.col("dropoff_datetime") - F.col("pickup_datetime")).cast("interval second").cast("decimal(20,6)")
+    areas = {
+        "pickup_lon": "pickup_longitude", "pickup_lat": "pickup_latitude",
+        "dropoff_lon": "dropoff_longitude", "dropoff_lat": "dropoff_latitude",
+    }
+    rows = distinct_rows(
+        inside,
+        [corner(c).alias(name) for name, c in areas.items()]
+        + [F.col("fare_amount"), (seconds.cast("double") / 60).alias("minutes")],
+    )
+    return rows.groupBy(*areas).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg(F.when(F.col("minutes") > 0, F.col("minutes"))).alias("avg_minutes"),
+    )
+
+
 def trip_quality_audit(trips: DataFrame) -> DataFrame:
     """One row counting raw trips with each kind of defect; a trip may count under several."""
     def zero(lon: str, lat: str) -> F.Column:
@@ -188,15 +226,13 @@ def fare_quantiles_approx(trips: DataFrame, accuracy: int = 10_000) -> DataFrame
 # ---------------------------------------------------------------- stored tables and models
 
 
-def stored_training(ws: Workspace, data_dir: str) -> DataFrame:
-    """The clean training sample, written on first use."""
-    if not ws.has_table("trips_clean_sample"):
-        replace_table(trips_clean_sample(trips_table(ws.spark, data_dir)), ws.table("trips_clean_sample"))
-    return ws.read("trips_clean_sample")
+def store_training(ws: Workspace, data_dir: str) -> DataFrame:
+    """Write the clean training sample anew, so that it follows the raw trips."""
+    return replace_table(trips_clean_sample(trips_table(ws.spark, data_dir)), ws.table("trips_clean_sample"))
 
 
 def _train_and_save(ws: Workspace, data_dir: str, name: str):
-    train = ml.training_frame(stored_training(ws, data_dir))
+    train = ml.training_frame(store_training(ws, data_dir))
     try:
         n = count_rows(train)
         if train.filter(F.col(LABEL).isNotNull()).isEmpty():
@@ -242,8 +278,7 @@ def trips_capped_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_clean_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace.for_inputs(spark, data_dir)
-    return replace_table(trips_clean_sample(trips_table(spark, data_dir)), ws.table("trips_clean_sample"))
+    return store_training(Workspace.for_inputs(spark, data_dir), data_dir)
 
 
 def trip_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +294,7 @@ def fare_train_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_rmse_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     model = _model(ws, data_dir, TRANSFORM_MODEL)
-    return _rmse_row(spark, ml.rmse(model, stored_training(ws, data_dir), LABEL))
+    return _rmse_row(spark, ml.rmse(model, ws.read("trips_clean_sample"), LABEL))
 
 
 def fare_predict_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +314,7 @@ def fare_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     model = _model(ws, data_dir, DISTANCE_MODEL)
-    return _rmse_row(spark, ml.rmse(model, with_distance(stored_training(ws, data_dir)), LABEL))
+    return _rmse_row(spark, ml.rmse(model, with_distance(ws.read("trips_clean_sample")), LABEL))
 
 
 def fare_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,6 +329,31 @@ def fare_by_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_by_hour(trips_table(spark, data_dir))
 
 
+def tip_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and grade a tip regressor on every column of the trips table but the total, which holds the tip."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    trips = trips_table(spark, data_dir)
+    columns = ml.columns_by_role(trips, exclude=[TIP, "total_amount"])
+    train = ml.training_frame(trips.filter(F.col(TIP).isNotNull()))
+    try:
+        n, spread = train.agg(F.count(F.lit(1)), F.stddev_pop(TIP)).first()
+        value = None
+        if n:
+            model = ml.fit_linear(train, TIP, **ml.table_features(train, columns))
+            ml.save_model(model, ws.model_path(TIP_MODEL))
+            value = ml.rmse(model, train, TIP)
+    finally:
+        train.unpersist()
+    return spark.createDataFrame(
+        [(TIP_MODEL, n, sum(map(len, columns.values())), spread, value)],
+        "model_name string, training_rows long, feature_columns int, baseline_rmse double, rmse double",
+    )
+
+
+def trip_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_flows(trips_table(spark, data_dir))
+
+
 def trip_quality_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_quality_audit(trips_table(spark, data_dir))
 

@@ -11,11 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.workspace import Workspace
-from tidewater.plans.logs.jobs import MIN_BYTES, filtered_events, parse_events
+from tidewater.plans.logs.jobs import MIN_BYTES, bad_lines, filtered_events, parse_events
+from tidewater.streaming import ANY_AGE
 
+#: Names of the folders that hold what :func:`load_event_files` has loaded and refused.
+EVENTS, REFUSED = "event_file_logs", "event_file_refused"
 LINE_SCHEMA = "source_file string, line_no long, line string"
 FILTERED_SCHEMA = (
     "ip string, user_id string, lat double, lng double, timestamp timestamp, http_request string, "
@@ -40,8 +44,45 @@ class LogSinks:
         )
 
 
+def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the text files arriving in ``folder``, one row per line; a file name is read once."""
+    return (
+        spark.readStream.format("text")
+        .option("lineSep", "\n")
+        .option("fileNameOnly", "true")
+        .option("maxFileAge", ANY_AGE)
+        .load(folder)
+        .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+    )
+
+
+def load_event_files(ws: Workspace, folder: str) -> DataFrame:
+    """Append the events of files that are new in ``folder`` to the stored events, which are returned.
+
+    The checkpoints record which files were loaded.  Lines that hold no event
+    are kept aside with their file name (:func:`refused_lines`).
+    """
+    lines = read_event_files(ws.spark, folder)
+    loads = {EVENTS: parse_events(lines, ("source_file",)), REFUSED: bad_lines(lines)}
+    running = [
+        rows.writeStream.format("parquet")
+        .option("path", ws.path("streams", name))
+        .option("checkpointLocation", ws.checkpoint_path(name))
+        .trigger(availableNow=True)
+        .start()
+        for name, rows in loads.items()
+    ]
+    for query in running:
+        query.awaitTermination()
+    return ws.spark.read.schema(loads[EVENTS].schema).parquet(ws.path("streams", EVENTS))
+
+
+def refused_lines(ws: Workspace) -> DataFrame:
+    return ws.spark.read.schema("source_file string, line string").parquet(ws.path("streams", REFUSED))
+
+
 def read_lines(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
