@@ -58,24 +58,27 @@ def test_materialize_cuts_lineage(spark, small_dir):
     assert "Range" not in m._jdf.queryExecution().optimizedPlan().toString()
 
 
-def test_lookup_join_splits_hot_keys(spark):
-    from tidewater.operators.joins import lookup_join
-
-    rows = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(300)], "id long, key string")
-    lookup = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
-    plain = rows.join(lookup, "key")
-    for hot_rows in (1, 50, 10_000):
-        split = lookup_join(rows, lookup, "key", "n", hot_rows=hot_rows)
-        assert sorted(map(tuple, split.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
-    # too many hot keys to broadcast: the plain join is used
-    fallback = lookup_join(rows, lookup, "key", "n", hot_rows=0, max_hot_keys=2)
-    assert fallback.count() == plain.count()
-
-
-def test_duplicates_with_hot_split(spark, odd_dir):
+def test_duplicates_with_a_hot_group(spark, scratch):
     from tidewater.plans.text import jobs as text
 
-    articles = text.articles_table(spark, odd_dir)
-    plain = sorted(map(tuple, text.article_duplicates(articles).collect()))
-    split = sorted(map(tuple, text.article_duplicates(articles, hot_rows=1).collect()))
-    assert plain == split
+    # made-up articles, most of them copies of one; small skew limits make their join tasks split
+    bodies = spark.range(40_000).select(
+        F.col("id").alias("article_id"), F.when(F.col("id") % 50 > 0, F.lit("copy")).otherwise(F.col("id").cast("string")).alias("body")
+    )
+    limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {name: spark.conf.get(name, None) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        found = text.article_duplicates(bodies, ws=Workspace.for_inputs(spark, os.path.join(scratch, "hot-copies")))
+        rows = found.collect()
+        assert len(rows) == 39_199 and {r["duplicate_of"] for r in rows} == {1}
+        assert "SortMergeJoin(skew=true)" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -1,4 +1,4 @@
-"""Physical plans: pruned scans, pushed filters, shuffle counts, bucketed reads and no Python where none is needed."""
+"""Physical plans: pruned scans, pushed filters, shuffle counts and no Python where none is needed."""
 
 from __future__ import annotations
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_ROWS = 10_000
-MAX_SLICES = 1024
 
 
 def pairs_within(
@@ -24,14 +23,13 @@ def pairs_within(
     item: str,
     size: str,
     slice_rows: int = SLICE_ROWS,
-    max_slices: int = MAX_SLICES,
 ) -> DataFrame:
     """(item_a, item_b) for every two distinct items of a group, item_a < item_b.
 
     ``size`` holds each row's group size (how many rows share its ``group``).
     """
     sized = df.filter(F.col(size) > 1).withColumn(
-        "_slices", F.least(F.lit(max_slices), F.ceil(F.col(size) / F.lit(slice_rows))).cast("int")
+        "_slices", F.ceil(F.col(size) / F.lit(slice_rows)).cast("int")
     )
     left = sized.select(group, item, F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"))
     right = sized.select(group, item, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))

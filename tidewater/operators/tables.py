@@ -37,7 +37,6 @@ def replace_table(
     table: str,
     partition_by: list[str] | None = None,
     properties: dict[str, str] | None = None,
-    bucket_by: tuple[int, list[str]] | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``table``, replacing any earlier contents; returns the stored table.
 
@@ -45,19 +44,12 @@ def replace_table(
     first: adaptive execution then splits a partition value that is too large
     for one task and packs small ones together, so a hot date neither lands
     on a single writer nor produces thousands of tiny files.
-
-    ``bucket_by=(n, columns)`` stores the table hashed into ``n`` buckets on
-    ``columns``; later joins and groupings on exactly those columns read it
-    bucket by bucket and shuffle only the other side.
     """
     spark = df.sparkSession
     writer_input = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_input.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if bucket_by:
-        n, cols = bucket_by
-        writer = writer.bucketBy(n, *cols).sortBy(*cols)
     writer.saveAsTable(table)
     set_table_properties(spark, table, properties or {})
     return spark.table(table)

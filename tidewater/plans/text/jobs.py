@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dictionary import phrase_pattern
 from tidewater.functions.text import WHITESPACE_RUN, nfc, normalized_body
-from tidewater.operators.joins import HOT_ROWS, lookup_join
 from tidewater.operators.lineage import materialize
 from tidewater.operators.pairs import pairs_within
 from tidewater.operators.workspace import Workspace
@@ -134,17 +133,16 @@ def _normalized(articles: DataFrame) -> DataFrame:
     )
 
 
-def article_duplicates(articles: DataFrame, ws: Workspace | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+def article_duplicates(articles: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """Every article whose normalized body repeats another's, mapped to the group's smallest article id.
 
     Bodies group by their SHA-256, so the shuffle carries 32 bytes per
     article instead of the body.  The group minimum and size come from a
     partial aggregation, which a hot group of syndicated copies cannot
-    overload; attaching the minimum back to each copy splits groups of more
-    than ``hot_rows`` copies off to a bounded broadcast (see
-    :func:`tidewater.operators.joins.lookup_join`).  With a workspace the
-    (article, hash) pairs are computed once and materialized, as both the
-    grouping and the join read them.
+    overload.  With a workspace the (article, hash) pairs and the groups are
+    computed once and stored; the join that attaches the minimum to each copy
+    then shuffles two stored tables, and adaptive execution splits the tasks
+    of a hot group.
     """
     keyed = _normalized(articles).select("article_id", F.sha2("norm", 256).alias("body_hash"))
     if ws is not None:
@@ -154,8 +152,10 @@ def article_duplicates(articles: DataFrame, ws: Workspace | None = None, hot_row
         .agg(F.min("article_id").alias("duplicate_of"), F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
     )
+    if ws is not None:
+        groups = materialize(groups, ws, "article_body_groups")
     return (
-        lookup_join(keyed, groups, "body_hash", "copies", hot_rows=hot_rows)
+        keyed.join(groups, "body_hash")
         .filter(F.col("article_id") != F.col("duplicate_of"))
         .select("article_id", "duplicate_of")
     )
@@ -210,8 +210,9 @@ def article_near_duplicates(
     ``rows`` values each (for ``bands=10, rows=5`` a pair at 0.8 is found
     with probability 0.98) and are confirmed with the exact Jaccard index of
     their hash sets.  With a workspace the shingle sets, the representatives
-    and the band buckets are each computed once and materialized, since
-    several later steps read each of them.
+    and the band buckets are each computed once and stored, since several
+    later steps read each of them; joins between stored tables are also those
+    whose hot keys adaptive execution can split.
     """
     def once(df: DataFrame, name: str) -> DataFrame:
         return df if ws is None else materialize(df, ws, name)
@@ -226,8 +227,8 @@ def article_near_duplicates(
         "article_shingle_representatives",
     )
     bucketed = once(_minhash_bands(reps.select("rep", "hashes"), bands, rows), "article_minhash_buckets")
-    sizes = bucketed.groupBy("key").agg(F.count(F.lit(1)).alias("members"))
-    sized = lookup_join(bucketed, sizes, "key", "members")
+    sizes = once(bucketed.groupBy("key").agg(F.count(F.lit(1)).alias("members")), "article_minhash_bucket_sizes")
+    sized = bucketed.join(sizes.filter(F.col("members") > 1), "key")
     candidates = (
         pairs_within(sized, "key", "rep", "members")
         .select(F.col("item_a").alias("ra"), F.col("item_b").alias("rb"))
@@ -241,9 +242,11 @@ def article_near_duplicates(
         .select("ra", "rb", (F.col("inter") / (F.size("ha") + F.size("hb") - F.col("inter"))).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
-    rep_of = lookup_join(
-        members, reps.select("set_id", "set_id2", "rep", "copies"), ["set_id", "set_id2"], "copies"
-    ).select("article_id", "rep", "copies")
+    rep_of = once(
+        members.join(reps.select("set_id", "set_id2", "rep", "copies"), ["set_id", "set_id2"])
+        .select("article_id", "rep", "copies"),
+        "article_representatives",
+    )
     across = (
         scored.join(rep_of.withColumnRenamed("rep", "ra").withColumnRenamed("article_id", "a"), "ra")
         .join(rep_of.withColumnRenamed("rep", "rb").withColumnRenamed("article_id", "b"), "rb")
