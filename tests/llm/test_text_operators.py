@@ -152,11 +152,14 @@ def test_mix_of_nothing(empty):
     assert mixing.mix(empty).collect() == []
 
 
+ANCHORS = "array<struct<position:int,hash:bigint>>"
+
+
 def test_fingerprints(spark, docs):
-    rows = docs.select("doc_id", "text", fingerprints.sketch(F.col("text")).alias("s"), fingerprints.anchors(F.col("text")).alias("a")).collect()
+    rows = docs.select("doc_id", "text", fingerprints.anchors(F.col("text")).alias("s")).collect()
     by_id = {row["doc_id"]: row for row in rows}
     assert by_id[0]["s"] == by_id[100]["s"] and by_id[111]["s"] == by_id[112]["s"] == []
-    pairs = spark.createDataFrame([(by_id[1]["s"], by_id[110]["s"]), (by_id[0]["s"], by_id[1]["s"]), ([], []), ([], [1])], "a array<long>, b array<long>")
+    pairs = spark.createDataFrame([(by_id[1]["s"], by_id[110]["s"]), (by_id[0]["s"], by_id[1]["s"]), ([], []), ([], [(1, 1)])], f"a {ANCHORS}, b {ANCHORS}")
     near = [row[0] for row in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
     assert near[0] > 0.9 and near[1] < 0.1 and near[2:] == [1.0, 0.0]
     # A passage has the same anchors wherever it stands, at shifted positions.
@@ -166,6 +169,22 @@ def test_fingerprints(spark, docs):
     assert {(p + 2, h) for p, h in here} <= there
 
 
+def test_long_texts_are_compared_in_full(spark):
+    # made-up texts: 3,000 different words each, a changed word, a moved passage of 60 words, a repeated text
+    own, other = ([f"{name}{i}" for i in range(3000)] for name in "ab")
+    edited, sharing = own[:1500] + ["new"] + own[1501:], other[:2000] + own[100:160] + other[2000:]
+    cases = [(own, edited), (own, sharing), (own, other), (own, own + own), (own[:1], own[:1]), (own[:4], other[:9] + own[:4])]
+    left, right = (fingerprints.anchors(F.col(c)) for c in "ab")
+    rows = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in cases], "a string, b string").select(
+        fingerprints.likeness(left, right).alias("near"), fingerprints.matches(left, right).alias("found"),
+        fingerprints.fingerprint(left).alias("a"), fingerprints.fingerprint(right).alias("b"),
+    ).collect()
+    near = [row["near"] for row in rows]
+    assert rows[0]["a"] != rows[0]["b"] and 0.99 < near[0] < 1
+    assert 0.005 < near[1] < 0.02 and {m["moved"] for m in rows[1]["found"]} == {1900}
+    assert near[2] == 0 and 0.49 < near[3] < 0.51 and near[4:] == [1.0, 0.0]
+
+
 def test_byte_model_beats_word_frequencies(docs):
     learn = F.col("doc_id") % 5 != 1
     rows = {row["doc_id"]: row for row in language_model.score_texts(docs, learn, frequent_words=3, frequent_grams=50).collect()}

@@ -5,9 +5,9 @@ whose smallest inner run (by hash) lies at an edge.  The choice looks at the
 run alone, not at its neighbours, so a passage yields the same anchors
 wherever it stands, and an edit moves only the anchors that it touches.
 
-The anchors with their positions serve to match passages; the fingerprint
-keeps the smallest distinct anchor hashes, whose overlap estimates how much
-two texts have in common.
+A text's fingerprint is all its anchors with their positions, so it grows with
+the text.  Two texts are compared by pairing equal anchors and looking at how
+far each pair has moved: a shared passage moves as one.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 RUN = 4
 INNER_RUN = 2
-#: Anchor hashes in a fingerprint.
-SIZE = 64
 #: Words between ASCII blanks; longer runs of characters are cut.
 WORD = r"[^\x20\x09-\x0D]{1,32}"
 
@@ -56,21 +54,70 @@ def anchors(text: Column, run: int = RUN, inner: int = INNER_RUN) -> Column:
     return _once(F.transform(found, lambda word: F.xxhash64(word)), whole)
 
 
-def sketch(text: Column, size: int = SIZE) -> Column:
-    """The ``size`` smallest distinct anchor hashes of ``text``, in order."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, size)
+def fingerprint(found: Column) -> Column:
+    """Anchors as a string of ``position:hash`` in hexadecimal digits, divided by blanks, in the order of the text."""
+    return F.lower(F.array_join(F.transform(found, lambda a: F.concat(F.hex(a["position"]), F.lit(":"), F.hex(a["hash"]))), " "))
 
 
-def fingerprint(sketched: Column) -> Column:
-    """A sketch as a string of 16 hexadecimal digits for each hash; equal texts have equal strings."""
-    return F.array_join(F.transform(sketched, lambda h: F.lower(F.lpad(F.hex(h), 16, "0"))), "")
+def matches(left: Column, right: Column) -> Column:
+    """Pairs of equal anchors of two texts: an array of (position, moved), by position in the left text.
 
+    The first occurrence of an anchor in one text is paired with the first in
+    the other, the second with the second, and so on.  ``moved`` is how many
+    words later the anchor stands in the right text.
+    """
+
+    def signed(found: Column, sign: int) -> Column:
+        return F.transform(found, lambda a: F.struct(a["hash"].alias("hash"), (a["position"] * sign).alias("place")))
+
+    def pair_up(same: Column) -> Column:
+        # The left text's places are negative, so they come first, the last occurrence before the first.
+        def pairs(lefts: Column) -> Column:
+            def pair(k: Column) -> Column:
+                position = -F.get(same, lefts - k)["place"]
+                return F.struct(position.alias("position"), (F.get(same, lefts + k - 1)["place"] - position).alias("moved"))
+
+            count = F.least(lefts, F.size(same) - lefts)
+            return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), pair))
+
+        return _once(F.size(F.filter(same, lambda a: a["place"] < 0)), pairs)
+
+    def by_hash(both: Column) -> Column:
+        def groups(starts: Column) -> Column:
+            def group(start: Column, end: Column) -> Column:
+                # Not a slice: that copies the whole array for each group.
+                same = F.transform(F.sequence(start, end), lambda i: F.get(both, i - 1))
+                return F.when(end > start, _once(same, pair_up))
+
+            return F.transform(starts, lambda start, k: _once(
+                F.coalesce(F.get(starts, k + 1) - 1, F.size(both)), lambda end: group(start, end)
+            ))
 
-def likeness(left: Column, right: Column, size: int = SIZE) -> Column:
-    """Estimated share of anchors that two texts have in common, from their sketches: 0 to 1.
+        first = F.filter(
+            F.sequence(F.lit(1), F.size(both)),
+            lambda i: ~F.get(both, i - 1)["hash"].eqNullSafe(F.get(both, i - 2)["hash"]),
+        )
+        return F.sort_array(F.flatten(F.filter(_once(first, groups), lambda pairs: pairs.isNotNull())))
 
+    shared = F.arrays_overlap(left["hash"], right["hash"])
+    return F.when(shared, _once(F.sort_array(F.concat(signed(left, -1), signed(right, 1))), by_hash))
+
+
+def likeness(left: Column, right: Column) -> Column:
+    """Share of the anchors of two texts that match in place: 0 to 1.
+
+    A match counts if it has not moved, or if the match before or after it has
+    moved equally far; a lone run of words that both texts happen to use does not.
     Two texts without words are alike (1); one without words is unlike any other (0).
     """
-    both = F.slice(F.sort_array(F.array_union(left, right)), 1, size)
-    shared = F.size(F.array_intersect(both, F.array_intersect(left, right)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
+
+    def in_place(found: Column) -> Column:
+        def stays(match: Column, i: Column) -> Column:
+            beside = [F.get(found, i + step)["moved"].eqNullSafe(match["moved"]) for step in (-1, 1)]
+            return (match["moved"] == 0) | beside[0] | beside[1]
+
+        return F.size(F.filter(found, stays))
+
+    total = F.size(left) + F.size(right)
+    kept = _once(matches(left, right), lambda found: F.when(found.isNull(), 0).otherwise(in_place(found)))
+    return F.when(total == 0, 1.0).otherwise(_once(kept, lambda n: n / (total - n)))
