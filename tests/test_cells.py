@@ -18,6 +18,7 @@ JOBS = {
     "session_history_import": jobs.session_history_import_job,
     "recommendations_import_backup": jobs.recommendations_import_backup_job,
     "session_cells_per_user": jobs.session_cells_per_user_job,
+    "product_recommendations": jobs.product_recommendations_job,
     "cell_import_rejects": jobs.cell_import_rejects_job,
 }
 
@@ -105,3 +106,9 @@ def test_only_expired_backups_are_dropped(spark, scratch):
     assert sorted((r["backup_name"], r["rows"]) for r in dropped) == [("backup_7", 3), ("backup_8", 3)]
     assert drop_expired_snapshots(spark, ws.database, now).count() == 0
     assert ws.read("kept").count() == 3 and ws.read("backup_6").count() == 3
+
+
+def test_recommendations_do_not_depend_on_slices(spark, small_dir):
+    whole = jobs.product_recommendations_job(spark, small_dir)
+    sliced = jobs.recommend_products(Workspace.for_inputs(spark, small_dir).read("products_held"), slice_rows=3)
+    assert whole.count() > 0 and sorted(sliced.collect()) == sorted(whole.collect())

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.tables import restore_table, snapshot_table
+from tidewater.operators.pairs import SLICE_ROWS, pairs_within
+from tidewater.operators.tables import replace_table, restore_table, snapshot_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.cells import CELL_KEY, CELL_SCHEMA, decode_records, distinct_cells, explode_cells, split_by_family
 from tidewater.sources.files import read_sequence_cells
@@ -23,6 +24,7 @@ RECOMMENDATION_FAMILIES = ["Recommendations"]
 SESSION_PREFIX = "session-export"
 RECOMMENDATION_PREFIX = "recommendation-export"
 BACKUP_RETENTION_DAYS = 7
+RECOMMENDED_PRODUCTS = 5
 # Table, start of the export's name and column families of each import from files.
 FILE_IMPORTS = [
     ("SessionHistory", SESSION_PREFIX, SESSION_FAMILIES),
@@ -98,6 +100,50 @@ def cells_per_user(cells: DataFrame) -> DataFrame:
     )
 
 
+def products_held(cells: DataFrame) -> DataFrame:
+    """Distinct (user, product): the values of each user's cells, whatever their family and qualifier."""
+    return (
+        cells.filter(F.col("value").isNotNull())
+        .select(F.substring_index("row_key", "#", 1).alias("user"), F.col("value").alias("product"))
+        .distinct()
+    )
+
+
+def recommend_products(held: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Per user, the products that users with the same products had most often, best first.
+
+    ``held`` is read several times, so it should be a stored table.  Users with
+    more than ``slice_rows`` products, and products with more users than that,
+    are cut into slices that separate tasks can join.
+    """
+    sizes = held.groupBy("user").agg(F.count(F.lit(1)).alias("products"))
+    pairs = pairs_within(held.join(sizes, "user"), "user", "product", "products", slice_rows)
+    counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
+    shared = counted.select(F.inline(F.array(*(
+        F.struct(F.col(a).alias("product"), F.col(b).alias("other"), "users")
+        for a, b in (("item_a", "item_b"), ("item_b", "item_a"))
+    ))))
+    slices = held.groupBy("product").agg(F.ceil(F.count(F.lit(1)) / F.lit(slice_rows)).cast("int").alias("slices"))
+    holders = held.join(slices, "product").select(
+        "user", "product", F.pmod(F.xxhash64("user"), F.col("slices")).cast("int").alias("slice")
+    )
+    repeated = shared.join(slices, "product").select(
+        "product", "other", "users", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    )
+    scored = (
+        holders.join(repeated, ["product", "slice"])
+        .groupBy("user", F.col("other").alias("product"))
+        .agg(F.sum("users").alias("score"))
+        .join(held, ["user", "product"], "left_anti")
+    )
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "product")
+    return (
+        scored.withColumn("rank", F.row_number().over(best))
+        .filter(F.col("rank") <= RECOMMENDED_PRODUCTS)
+        .select("user", "rank", "product", "score")
+    )
+
+
 def import_rejects(records: DataFrame, families_by_prefix: dict[str, list[str]]) -> DataFrame:
     """Per source file: records refused for an unreadable payload and cells refused for an undeclared family."""
     decoded = decode_records(records)
@@ -163,6 +209,14 @@ def session_cells_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells_per_user(accepted.select(*CELL_KEY).distinct())
 
 
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = Workspace.for_inputs(spark, data_dir)
+    decoded = decode_records(records_table(spark, data_dir, SESSION_PREFIX))
+    accepted, _ = split_by_family(explode_cells(decoded), SESSION_FAMILIES)
+    held = replace_table(products_held(accepted), ws.table("products_held"))
+    return replace_table(recommend_products(held), ws.table("product_recommendations"))
+
+
 def cell_import_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "cell_records")
     return import_rejects(
