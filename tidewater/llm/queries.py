@@ -11,6 +11,7 @@ from tidewater.llm import language, mixing, packing
 from tidewater.llm.language_model import score_texts
 from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.neighbours import nearest
+from tidewater.llm.page_text import main_text
 from tidewater.llm.url_filter import Rule, judge_urls
 from tidewater.sources.tables import read_table
 
@@ -74,3 +75,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document's text is to a byte model that learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return score_texts(docs, ~held_out(5, 1)).withColumn("held_out", held_out(5, 1))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its number of characters."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
