@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tidewater.llm.near_duplicates import near_duplicates
 from tidewater.llm.neighbours import nearest
 from tidewater.llm.page_text import main_text
 from tidewater.llm.url_filter import Rule, judge_urls
+from tidewater.llm.vector_codes import compress
+from tidewater.llm.whitening import whiten
 from tidewater.sources.tables import read_table
 
 
@@ -81,3 +84,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its number of characters."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four strongest principal components, each scaled to variance one."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as an eight-byte code, with the error of coding it and that of all embeddings with its label."""
+    coded = compress(read_table(spark, data_dir, "embeddings"), keep=["vec_id", "label"])
+    numbers = ",".join(map(str, coded.codebooks.ravel().tolist()))
+    by_label = coded.codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
