@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
+from tidewater.operators.key_ranges import key_files
 from tidewater.operators.tables import drop_expired_snapshots, snapshot_table, table_properties
 from tidewater.operators.workspace import Workspace
 from tidewater.plans import statement_sql
@@ -17,6 +18,7 @@ from tidewater.plans.cells import jobs
 JOBS = {
     "session_history_import": jobs.session_history_import_job,
     "recommendations_import_backup": jobs.recommendations_import_backup_job,
+    "user_cells": jobs.user_cells_job,
     "session_cells_per_user": jobs.session_cells_per_user_job,
     "product_recommendations": jobs.product_recommendations_job,
     "cell_import_rejects": jobs.cell_import_rejects_job,
@@ -112,3 +114,36 @@ def test_recommendations_do_not_depend_on_slices(spark, small_dir):
     whole = jobs.product_recommendations_job(spark, small_dir)
     sliced = jobs.recommend_products(Workspace.for_inputs(spark, small_dir).read("products_held"), slice_rows=3)
     assert whole.count() > 0 and sorted(sliced.collect()) == sorted(whole.collect())
+
+
+def test_a_lookup_opens_only_files_that_can_hold_the_user(spark, scratch):
+    def records(users, value):
+        """One made-up record per user."""
+        rows = [("f", bytearray(f"u{u:05}#1".encode()), bytearray(f'[{{"family": "Sales", "qualifier": "q", "ts": {value}, "value": "v"}}]'.encode())) for u in users]
+        return spark.createDataFrame(rows, "source_file string, row_key binary, payload binary")
+
+    def load(df):
+        jobs.import_cells(spark, df, "default.many_users", ["Sales"], "default.mu_cells", "default.mu_records")
+
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        for value in range(3):
+            load(records(range(800), value))
+        load(records(range(900, 1000), 0))
+        stored = key_files(spark, "default.many_users", "row_key")
+        load(records(range(800), 1))
+    finally:
+        spark.conf.unset(coalesce)
+    assert {f.path for f in stored} == set(spark.table("default.many_users").inputFiles()), "a repeated import adds no files"
+    assert len(stored) == 32
+    one = jobs.user_cells(spark, "default.many_users", "u00123#", "u00123$")
+    assert sorted(row["ts"] for row in one.collect()) == [0, 1, 2]
+    assert 3 <= len(one.inputFiles()) <= 4
+    assert len(jobs.user_cells(spark, "default.many_users", "u00950#", "u00950$").inputFiles()) == 1
+
+    def count(start, end):
+        return jobs.user_cells(spark, "default.many_users", start, end).count()
+
+    assert count("", "v") == 2500 == count("", "u00555") + count("u00555", "v")
+    assert count("u00555", "u00555") == count("v", "u") == count("x", "y") == 0

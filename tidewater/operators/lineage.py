@@ -9,6 +9,8 @@ written as a table of the job's workspace instead.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -32,3 +34,17 @@ def materialize(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(folder)
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.table(name))
     return ws.read(name)
+
+
+@contextmanager
+def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` computed once and read back from shared storage; the files go when the block ends."""
+    spark = df.sparkSession
+    shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,7 +2,8 @@
 
 A cell table is a long table (row_key, family, qualifier, ts, value) whose
 declared column families are recorded as a table property.  An import only
-appends the cells that the table lacks.
+appends the cells that the table lacks, in row-key order, so that the cells of
+one user or a range of users are read without the rest.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.key_ranges import describe_files, in_key_order, key_files, read_between, read_files
+from tidewater.operators.lineage import written_once
 from tidewater.operators.pairs import SLICE_ROWS, pairs_within
 from tidewater.operators.tables import replace_table, restore_table, snapshot_table
 from tidewater.operators.workspace import Workspace
@@ -24,6 +27,8 @@ RECOMMENDATION_FAMILIES = ["Recommendations"]
 SESSION_PREFIX = "session-export"
 RECOMMENDATION_PREFIX = "recommendation-export"
 BACKUP_RETENTION_DAYS = 7
+# Users looked up unless the caller names others.
+FIRST_USER, END_USER = "u000100000", "u000200000"
 RECOMMENDED_PRODUCTS = 5
 # Table, start of the export's name and column families of each import from files.
 FILE_IMPORTS = [
@@ -46,6 +51,25 @@ def declare_cell_table(spark: SparkSession, table: str, families: list[str]) ->
     )
 
 
+def append_missing_cells(spark: SparkSession, incoming: DataFrame, table: str) -> None:
+    """Append the cells of ``incoming`` whose coordinates ``table`` lacks, in row-key order.
+
+    ``incoming`` is stored in row-key order, with one cell per coordinate.
+    Only those files of the table are read whose keys overlap its files' keys.
+    """
+    arriving = describe_files(spark, incoming.inputFiles(), "row_key", incoming.schema)
+    touched = [f for f in key_files(spark, table, "row_key") if any(f.touches(new) for new in arriving)]
+    if touched:
+        stored = read_files(spark, table, touched).alias("stored")
+        incoming = incoming.alias("incoming")
+        # A missing part of a coordinate equals a missing one.
+        same = [F.col(f"incoming.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in CELL_KEY]
+        incoming = incoming.join(stored, same, "left_anti")
+        if incoming.isEmpty():
+            return
+    in_key_order(incoming, CELL_KEY).write.insertInto(table)
+
+
 def import_cells(
     spark: SparkSession,
     records: DataFrame,
@@ -61,23 +85,26 @@ def import_cells(
     leaves the stored cells as they were and can be repeated.
     """
     declare_cell_table(spark, table, families)
-    decoded = decode_records(records)
-    accepted, rejected = split_by_family(explode_cells(decoded), families)
-    rejected.write.mode("overwrite").format("parquet").saveAsTable(rejected_cells_table)
-    (
-        decoded.filter(F.col("cells").isNull())
-        .select("source_file", "row_key", "payload")
-        .write.mode("overwrite")
-        .format("parquet")
-        .saveAsTable(rejected_records_table)
-    )
-    incoming, stored = distinct_cells(accepted).alias("incoming"), spark.table(table).alias("stored")
-    # A missing part of a coordinate equals a missing one.
-    same = [F.col(f"incoming.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in CELL_KEY]
-    incoming.join(stored, same, "left_anti").write.insertInto(table)
+    with written_once(decode_records(records), "decoded-cells") as decoded:
+        accepted, rejected = split_by_family(explode_cells(decoded), families)
+        rejected.write.mode("overwrite").format("parquet").saveAsTable(rejected_cells_table)
+        (
+            decoded.filter(F.col("cells").isNull())
+            .select("source_file", "row_key", "payload")
+            .write.mode("overwrite")
+            .format("parquet")
+            .saveAsTable(rejected_records_table)
+        )
+        with written_once(in_key_order(distinct_cells(accepted), CELL_KEY), "incoming-cells") as incoming:
+            append_missing_cells(spark, incoming, table)
     return spark.table(table).select("row_key", "family", "qualifier", "ts", "value")
 
 
+def user_cells(spark: SparkSession, table: str, start: str, end: str) -> DataFrame:
+    """The stored cells whose row key is at or after ``start`` and before ``end``; a user X has the keys from 'X#' to 'X$'."""
+    return read_between(spark, table, "row_key", start, end).select("row_key", "family", "qualifier", "ts", "value")
+
+
 def import_cell_files(ws: Workspace, folder: str) -> DataFrame:
     """Import the SequenceFiles of session and recommendation exports under ``folder``, each into its own table."""
     imported = None
@@ -182,6 +209,12 @@ def session_history_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the session history up to date and look up the cells of a range of users in it."""
+    session_history_import_job(spark, data_dir)
+    return user_cells(spark, Workspace.for_inputs(spark, data_dir).table("session_history"), FIRST_USER, END_USER)
+
+
 def recommendations_import_backup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import recommendations, back them up for seven days, and restore the backup into a new table."""
     ws = Workspace.for_inputs(spark, data_dir)
