@@ -14,6 +14,7 @@ from tidewater.operators.tables import expired_partition_dates
 from tidewater.operators.workspace import Workspace
 from tidewater.plans import statement_sql
 from tidewater.plans.maintenance import jobs
+from tidewater.sources.tables import read_table
 
 JOBS = {
     "policy_partitioned": jobs.policy_partitioned_job,
@@ -23,6 +24,7 @@ JOBS = {
     "missing_data_audit": jobs.missing_data_audit_job,
     "population_extract": jobs.population_extract_job,
     "population_backfill": jobs.population_backfill_job,
+    "tracker_corrections": jobs.tracker_corrections_job,
 }
 
 
@@ -125,3 +127,39 @@ def test_copy_listed_tables(spark, small_dir, scratch):
         copy = spark.read.parquet(f"{dest}/{t}")
         assert copy.schema == src.schema
         assert copy.exceptAll(src).count() == 0 and src.exceptAll(copy).count() == 0
+
+
+def test_corrections_rewrite_only_their_dates(spark, scratch):
+    schema = "country_name string, alpha_3_code string, date date, confirmed_cases long, deaths long, mobility struct<avg_retail: double>"
+    days = [dt.date(2020, 5, d) for d in range(1, 7)]
+    tracker = spark.createDataFrame([(c, c, day, 10, None, None) for day in days for c in ("AAA", "BBB", None)][:-1], schema)
+    table = "default.tracker_by_date"
+    jobs.store_by_date(tracker, table)
+    # The second day is corrected, the third to what it already says, the last day has no such country.
+    source = spark.createDataFrame(
+        [("AAA", days[1], 7, 2), ("BBB", days[2], 10, None), ("CCC", days[5], 1, 1)], "code string, date date, confirmed_cases long, deaths long"
+    )
+    before = set(spark.table(table).inputFiles())
+    assert jobs.apply_corrections(spark, table, source) == [days[1]]
+    after = set(spark.table(table).inputFiles())
+    assert before - after and all("date=2020-05-02" in path for path in before ^ after)
+    want = jobs.corrected(tracker, source)
+    stored = spark.table(table).select(*tracker.columns)
+    assert stored.exceptAll(want).count() == 0 == want.exceptAll(stored).count()
+    assert jobs.apply_corrections(spark, table, source) == []
+    jobs.store_by_date(tracker, table)
+    assert set(spark.table(table).inputFiles()) == after
+
+
+def test_corrected_source_values_arrive(spark, small_dir, scratch):
+    folder = f"{scratch}/corrected-source"
+    for name in ("covid_tracker", "mobility_reports", "case_distribution"):
+        read_table(spark, small_dir, name).write.parquet(f"{folder}/{name}.parquet")
+    backfills = [jobs.mobility_backfill_job, jobs.population_backfill_job, jobs.tracker_corrections_job]
+    for job in backfills:
+        job(spark, folder).count()
+    changed = read_table(spark, small_dir, "covid_tracker").withColumn("stringency_index", F.lit(-1.0))
+    changed.write.mode("overwrite").parquet(f"{folder}/covid_tracker.parquet")
+    spark.catalog.refreshByPath(folder)
+    for job in backfills:
+        assert job(spark, folder).filter("stringency_index = -1").count() == changed.count()

@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.rows import row_fingerprint
+
 
 def _properties_sql(properties: dict[str, str]) -> str:
     items = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(properties.items()))
@@ -75,6 +77,40 @@ def replace_table_staged(
     return spark.table(table)
 
 
+def contents(df: DataFrame, *by: str) -> DataFrame:
+    """Per value of ``by`` (all rows if none): the number of rows and the sums of their fingerprints.
+
+    Equal figures mean equal rows in any order, copies counted.
+    """
+    marked = df.select(*by, row_fingerprint(df).alias("_row"))
+    sums = [F.sum(F.col(f"_row.{h}").cast("decimal(20,0)")).alias(h) for h in ("h1", "h2")]
+    return marked.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *sums)
+
+
+def overwrite_partitions(df: DataFrame, table: str, by: str) -> list:
+    """Replace those partitions of ``table`` whose rows in ``df`` differ; returns their values of column ``by``.
+
+    ``df`` holds every row of the partitions it mentions and may read ``table``
+    itself.  The new files are complete before the old ones go; files of all
+    other partitions are not touched.
+    """
+    spark = df.sparkSession
+    new, old = contents(df, by).alias("new"), contents(spark.table(table).select(*df.columns), by).alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (by, "rows", "h1", "h2")]
+    changed = [row[by] for row in new.join(old, same, "left_anti").select(by).collect()]
+    if not changed:
+        return []
+    rows = df.filter(F.col(by).isin([v for v in changed if v is not None]) | (F.col(by).isNull() & F.lit(None in changed)))
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        rows.select(*spark.table(table).columns).hint("rebalance", by).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(mode, before)
+    return changed
+
+
 def create_table(
     spark: SparkSession,
     table: str,

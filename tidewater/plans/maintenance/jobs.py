@@ -16,10 +16,13 @@ from pyspark.sql import types as T
 
 from tidewater.functions.text import fold_name
 from tidewater.operators.tables import (
+    contents,
     count_rows,
     expire_partitions,
+    overwrite_partitions,
     replace_table,
     replace_table_staged,
+    table_properties,
 )
 from tidewater.operators.updates import update_from
 from tidewater.operators.workspace import Workspace
@@ -121,6 +124,51 @@ def population_backfill(tracker: DataFrame, distribution: DataFrame) -> DataFram
     )
 
 
+def corrections(distribution: DataFrame) -> DataFrame:
+    """(code, date, confirmed_cases, deaths) for every day on which a territory took back reported cases or deaths.
+
+    If a territory has several rows for a day, the one with the most confirmed
+    cases counts, then the one with the most deaths.
+    """
+    taken_back = (F.col("daily_confirmed_cases") < 0) | (F.col("daily_deaths") < 0)
+    return (
+        distribution.filter(taken_back & F.col("country_territory_code").isNotNull())
+        .groupBy(F.col("country_territory_code").alias("code"), "date")
+        .agg(F.max(F.struct("confirmed_cases", "deaths")).alias("most"))
+        .select("code", "date", "most.*")
+    )
+
+
+def corrected(tracker: DataFrame, source: DataFrame) -> DataFrame:
+    """Tracker rows with the counts of :func:`corrections` where code and date match; all others unchanged."""
+    return update_from(
+        tracker,
+        source,
+        on={"alpha_3_code": "code", "date": "date"},
+        assignments={c: source[c] for c in ("confirmed_cases", "deaths")},
+        check_unique=False,
+    )
+
+
+def apply_corrections(spark: SparkSession, table: str, source: DataFrame) -> list[dt.date]:
+    """Correct the date-partitioned tracker ``table``; returns the dates that were rewritten.
+
+    Only partitions of dates with a correction are read, and only those are
+    written whose rows change.  Applying the same corrections again writes nothing.
+    """
+    dates = [row["date"] for row in source.select("date").distinct().collect()]
+    return overwrite_partitions(corrected(spark.table(table).filter(F.col("date").isin(dates)), source), table, "date")
+
+
+def store_by_date(tracker: DataFrame, table: str) -> None:
+    """Store the tracker partitioned by date, unless ``table`` was stored from the same rows."""
+    spark = tracker.sparkSession
+    source = " ".join(map(str, contents(tracker).first()))
+    if spark.catalog.tableExists(table) and table_properties(spark, table).get("source.contents") == source:
+        return
+    replace_table(tracker, table, partition_by=["date"], properties={"source.contents": source})
+
+
 def missing_data_audit(tracker: DataFrame) -> DataFrame:
     """Country names once per row lacking population and once per row lacking area."""
     no_population = tracker.filter(F.col("population").isNull()).select("country_name")
@@ -191,15 +239,6 @@ def copy_listed_tables(spark: SparkSession, manifest_csv: str) -> DataFrame:
 # ---------------------------------------------------------------- jobs of (spark, data_dir)
 
 
-def stored_tracker(ws: Workspace, data_dir: str, name: str = "covid_tracker") -> DataFrame:
-    """The workspace's tracker table ``name`` with the raw tracker's rows for countries and dates it lacks."""
-    raw = read_table(ws.spark, data_dir, "covid_tracker")
-    if not ws.has_table(name):
-        return replace_table(raw, ws.table(name))
-    stored = ws.read(name)
-    return stored.unionByName(raw.join(stored, ["country_name", "date"], "left_anti"))
-
-
 def policy_partitioned_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     return write_policy_partitioned(ws, read_table(spark, data_dir, "policy_tracker"))
@@ -216,21 +255,28 @@ def mobility_daily_country_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mobility_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the workspace tracker in place with the mobility averages (through a staging table)."""
+    """Bring the workspace tracker up to date with its source and the mobility averages (through a staging table)."""
     ws = Workspace.for_inputs(spark, data_dir)
-    tracker = stored_tracker(ws, data_dir)
-    updated = mobility_backfill(tracker, read_table(spark, data_dir, "mobility_reports"))
+    updated = mobility_backfill(read_table(spark, data_dir, "covid_tracker"), read_table(spark, data_dir, "mobility_reports"))
     return replace_table_staged(updated, ws.table("covid_tracker"))
 
 
 def population_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite a tracker table in place with its missing populations filled (through a staging table)."""
+    """Bring a tracker table up to date with its source and fill its missing populations (through a staging table)."""
     ws = Workspace.for_inputs(spark, data_dir)
-    tracker = stored_tracker(ws, data_dir, "population_tracker")
-    updated = population_backfill(tracker, read_table(spark, data_dir, "case_distribution"))
+    updated = population_backfill(read_table(spark, data_dir, "covid_tracker"), read_table(spark, data_dir, "case_distribution"))
     return replace_table_staged(updated, ws.table("population_tracker"))
 
 
+def tracker_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tracker by date and apply the corrections that territories reported to it."""
+    table = Workspace.for_inputs(spark, data_dir).table("tracker_by_date")
+    tracker = read_table(spark, data_dir, "covid_tracker")
+    store_by_date(tracker, table)
+    apply_corrections(spark, table, corrections(read_table(spark, data_dir, "case_distribution")))
+    return spark.table(table).select(*tracker.columns)
+
+
 def missing_data_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_data_audit(read_table(spark, data_dir, "covid_tracker"))
 
