@@ -10,6 +10,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql
 from tidewater.functions.dictionary import phrase_pattern
+from tidewater.operators.pairs import pairs_within
 from tidewater.plans import statement_sql
 from tidewater.plans.text import jobs
 
@@ -97,6 +98,35 @@ def test_made_up_mentions(spark):
     assert got == {(1, 2): 1, (1, 1): 1, (1, 3): 1, (2, 4): 2, (2, 1): 1, (2, 5): 1, (3, 4): 1}
 
 
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_an_indexed_dictionary_gives_the_same_mentions(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    articles, dictionary = jobs.articles_table(spark, data_dir), jobs.dictionary_table(spark, data_dir)
+    compiled = sorted(jobs.mention_counts(articles, dictionary).collect())
+    assert compiled and sorted(jobs.mention_counts(articles, dictionary, compiled_phrases=0).collect()) == compiled
+
+
+def test_a_million_phrases(spark):
+    # made-up names, some with signs that expressions give a meaning to
+    many = spark.range(1_000_000).selectExpr("id entity_id", "concat('Firm ', id) name", "'ORGANIZATION' entity_type", "array('(' || id || '+) Ltd.') aliases")
+    articles = spark.createDataFrame([(1, "FIRM 77 bought firm\u00a0999999, (5+) LTD. and Firm 1000000; firm 7."), (2, "(77+) Ltd.!"), (3, "+")], "article_id long, body string")
+    found = sorted(map(tuple, jobs.mention_counts(articles, many).collect()))
+    assert found == [(1, 5, 1), (1, 7, 1), (1, 77, 1), (1, 999999, 1), (2, 77, 1)]
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_case_is_ignored_in_every_script(spark, limit):
+    dictionary = spark.createDataFrame([(1, "Οδος", "LOCATION", []), (2, "Music", "OTHER", []), (3, "***", "OTHER", [])], "entity_id long, name string, entity_type string, aliases array<string>")
+    articles = spark.createDataFrame([(1, "οδοσ ΟΔΟΣ muſic MUSIC ***")], "article_id long, body string")
+    assert sorted(map(tuple, jobs.mention_counts(articles, dictionary, limit).collect())) == [(1, 1, 2), (1, 2, 2), (1, 3, 1)]
+
+
+def test_pairs_of_a_large_group_meet_in_bounded_slices(spark):
+    items = spark.range(300).selectExpr("1 as g", "id as item", "300 as size").union(spark.range(2).selectExpr("2", "id", "2"))
+    found = pairs_within(items, "g", "item", "size", slice_rows=20)
+    assert sorted(map(tuple, found.collect())) == sorted([*itertools.combinations(range(300), 2), (0, 1)])
+
+
 def test_pattern_prefers_longest():
     assert re.fullmatch(r"\(\?iu\).*", phrase_pattern(["a b", "a"]))
 

@@ -60,3 +60,14 @@ def normalized_body(text: str | Column) -> Column:
     """NFC, lower case, every white-space run as one blank, trimmed."""
     col = F.col(text) if isinstance(text, str) else text
     return F.trim(F.regexp_replace(F.lower(nfc(col)), WHITESPACE_RUN, " "))
+
+
+# Letters whose lower case still differs from that of the capital they share with another letter:
+# final sigma, long s, dotless i, micro sign, the Greek symbols for beta, theta, phi, pi, kappa, rho and
+# epsilon, long s with dot, and iota written below.
+FOLDED_LETTERS = "ςſıµϐϑϕϖϰϱϵẛι", "σsiμβθφπκρεṡι"
+
+
+def fold_case(text: Column) -> Column:
+    """``text`` with equal letters where a case-insensitive expression sees equal letters."""
+    return F.translate(F.lower(F.translate(text, "İ", "i")), *FOLDED_LETTERS)

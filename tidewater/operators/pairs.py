@@ -3,10 +3,10 @@
 Some results are, by definition, every pair inside a group (copies of one
 document, members of one similarity bucket).  A self-join on the group key
 would make one task generate all n(n-1)/2 pairs of a large group.  Here a
-group of more than ``slice_rows`` items is cut into slices: one side of the
-self-join is spread over the slices by a hash of the item, the other side is
-repeated once per slice, and the pairs of one group come out of many tasks.
-Small groups keep a single slice and are not repeated.
+group of more than ``slice_rows`` items is cut into slices by a hash of the
+item, and every two slices meet on their own: no meeting makes more than about
+``slice_rows`` squared pairs, however large the group.  Small groups keep a
+single slice and are not repeated.
 """
 
 from __future__ import annotations
@@ -31,11 +31,14 @@ def pairs_within(
     sized = df.filter(F.col(size) > 1).withColumn(
         "_slices", F.ceil(F.col(size) / F.lit(slice_rows)).cast("int")
     )
-    left = sized.select(group, item, F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_slice"))
-    right = sized.select(group, item, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"))
+    cut = sized.select(group, item, "_slices", F.pmod(F.xxhash64(item), F.col("_slices")).cast("int").alias("_own"))
+    # Slices a <= b meet once: an item is on the left for all b from its own on, on the right for all a up to its own.
+    left = cut.select(group, item, F.col("_own").alias("_a"), F.explode(F.sequence("_own", F.col("_slices") - 1)).alias("_b"))
+    right = cut.select(group, item, F.explode(F.sequence(F.lit(0), "_own")).alias("_a"), F.col("_own").alias("_b"))
+    p, q = F.col(f"p.{item}"), F.col(f"q.{item}")
     return (
         left.alias("p")
-        .join(right.alias("q"), [group, "_slice"])
-        .filter(F.col(f"p.{item}") < F.col(f"q.{item}"))
-        .select(F.col(f"p.{item}").alias("item_a"), F.col(f"q.{item}").alias("item_b"))
+        .join(right.alias("q"), [group, "_a", "_b"])
+        .filter((F.col("_a") < F.col("_b")) | (p < q))
+        .select(F.least(p, q).alias("item_a"), F.greatest(p, q).alias("item_b"))
     )

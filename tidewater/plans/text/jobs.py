@@ -5,9 +5,11 @@ entity).  Bodies are NFC-normalized, then one regular expression compiled
 from the whole dictionary (see :mod:`tidewater.functions.dictionary`) finds
 every mention left to right, longest first, never overlapping, with no
 letter or digit touching either end.  Matching runs inside
-``regexp_extract_all`` on the executors; only the dictionary, whose size is
-checked, is collected to build the expression and broadcast for the join
-from matched text to entities.
+``regexp_extract_all`` on the executors; only a dictionary whose size is
+checked is collected to build the expression and broadcast for the join from
+matched text to entities.  Larger dictionaries stay distributed: an index by
+the longest word of each phrase gives every article the phrases it may hold,
+and a small expression of its own.
 
 Duplicates compare normalized bodies (NFC, lower case, single blanks):
 exact copies group by a SHA-256 of the normalized body, near copies by
@@ -19,14 +21,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.dictionary import phrase_pattern
-from tidewater.functions.text import WHITESPACE_RUN, nfc, normalized_body
+from tidewater.functions.dictionary import anchor, phrase_pattern, phrases_pattern, words
+from tidewater.functions.text import WHITESPACE_RUN, fold_case, nfc, normalized_body
 from tidewater.operators.lineage import materialize
 from tidewater.operators.pairs import pairs_within
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
 
-# The largest dictionary compiled into one expression and broadcast to every task.
+# The largest dictionary compiled into one expression and broadcast to every task; larger ones are indexed.
 MAX_DICTIONARY_PHRASES = 200_000
 
 SHINGLE_WORDS = 5
@@ -46,8 +48,8 @@ def dictionary_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _phrase_key(text: F.Column) -> F.Column:
-    """Lower case, white-space runs as one blank, trimmed: how a phrase and a matched text are compared."""
-    return F.trim(F.regexp_replace(F.lower(text), WHITESPACE_RUN, " "))
+    """Without case, white-space runs as one blank, trimmed: how a phrase and a matched text are compared."""
+    return F.trim(F.regexp_replace(fold_case(text), WHITESPACE_RUN, " "))
 
 
 def phrase_entities(dictionary: DataFrame) -> DataFrame:
@@ -62,31 +64,44 @@ def phrase_entities(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def dictionary_pattern(phrases: DataFrame) -> str:
-    """Compile the distinct phrase keys into one expression, after checking the dictionary's size."""
-    rows = phrases.select("phrase").distinct().limit(MAX_DICTIONARY_PHRASES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_PHRASES:
-        raise ValueError(f"dictionary has over {MAX_DICTIONARY_PHRASES} phrases, too many to compile into one pattern")
-    return phrase_pattern([r["phrase"] for r in rows])
+def matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
+    """(article_id, text) for every mention, with one expression compiled from all ``phrases``."""
+    pattern = phrase_pattern([row["phrase"] for row in phrases.select("phrase").distinct().collect()])
+    return articles.select("article_id", F.explode(F.regexp_extract_all(nfc(F.col("body")), F.lit(pattern), 0)).alias("text"))
 
 
-def mention_counts(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """(article_id, entity_id, mentions) for every entity an article mentions at least once."""
-    phrases = phrase_entities(dictionary)
-    pattern = dictionary_pattern(phrases)
-    matched = articles.filter(F.col("body").isNotNull() & (F.col("body") != "")).select(
-        "article_id", F.explode(F.regexp_extract_all(nfc(F.col("body")), F.lit(pattern), 0)).alias("text")
+def indexed_matches(articles: DataFrame, phrases: DataFrame) -> DataFrame:
+    """What :func:`matches` returns, for a dictionary of any size.
+
+    An article is matched only against phrases whose longest word it contains.
+    """
+    index = phrases.select(anchor(F.col("phrase")).alias("word"), "phrase").distinct()
+    held = articles.select("article_id", F.explode(words(fold_case(nfc(F.col("body"))))).alias("word"))
+    patterns = held.join(index, "word").groupBy("article_id").agg(phrases_pattern(F.collect_set("phrase")).alias("pattern"))
+    return articles.join(patterns, "article_id").select(
+        "article_id", F.explode(F.regexp_extract_all(nfc(F.col("body")), F.col("pattern"), 0)).alias("text")
     )
+
+
+def mention_counts(articles: DataFrame, dictionary: DataFrame, compiled_phrases: int = MAX_DICTIONARY_PHRASES) -> DataFrame:
+    """(article_id, entity_id, mentions) for every entity an article mentions at least once.
+
+    Dictionaries of more than ``compiled_phrases`` phrases are looked up through an index; the mentions are the same.
+    """
+    phrases = phrase_entities(dictionary)
+    written = articles.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+    small = phrases.select("phrase").distinct().limit(compiled_phrases + 1).count() <= compiled_phrases
+    matched = matches(written, phrases) if small else indexed_matches(written, phrases)
     per_phrase = matched.groupBy("article_id", _phrase_key(F.col("text")).alias("phrase")).agg(
         F.count(F.lit(1)).alias("mentions")
     )
-    per_entity = per_phrase.join(F.broadcast(phrases), "phrase")
+    per_entity = per_phrase.join(F.broadcast(phrases) if small else phrases, "phrase")
     return per_entity.groupBy("article_id", "entity_id").agg(F.sum("mentions").alias("mentions"))
 
 
 def entity_mentions(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     counts = mention_counts(articles, dictionary)
-    names = F.broadcast(dictionary.select("entity_id", "name", "entity_type"))
+    names = dictionary.select("entity_id", "name", "entity_type")
     return counts.join(names, "entity_id").select("article_id", "entity_id", "name", "entity_type", "mentions")
 
 
@@ -101,29 +116,20 @@ def entity_mentions_daily(articles: DataFrame, dictionary: DataFrame) -> DataFra
     )
 
 
-def entity_cooccurrence(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+def entity_cooccurrence(articles: DataFrame, dictionary: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """Pairs of different entities mentioned in the same article, with how many articles mention both.
 
-    Each article's distinct entities are gathered once (at most the
-    dictionary's size, whatever the article's length) and its pairs are
-    generated with array functions, so the bodies are matched once; the
-    per-pair counts are pre-aggregated in every task before the shuffle.
+    With a workspace the mentions are found once and stored.  An article with
+    very many entities is paired in slices, and the counts are pre-aggregated
+    in every task before the shuffle.
     """
-    per_article = mention_counts(articles, dictionary).groupBy("article_id").agg(
-        F.array_sort(F.collect_set("entity_id")).alias("ids")
-    )
-    pairs = F.flatten(
-        F.transform(
-            "ids",
-            lambda a, i: F.transform(
-                F.slice("ids", i + 2, F.size("ids")), lambda b: F.struct(a.alias("entity_a"), b.alias("entity_b"))
-            ),
-        )
-    )
-    return (
-        per_article.select(F.explode(pairs).alias("p"))
-        .groupBy("p.entity_a", "p.entity_b")
-        .agg(F.count(F.lit(1)).alias("articles"))
+    mentions = mention_counts(articles, dictionary).select("article_id", "entity_id")
+    if ws is not None:
+        mentions = materialize(mentions, ws, "article_entities")
+    sizes = mentions.groupBy("article_id").agg(F.count(F.lit(1)).alias("entities"))
+    pairs = pairs_within(mentions.join(sizes, "article_id"), "article_id", "entity_id", "entities", PAIR_SLICE_ROWS)
+    return pairs.groupBy(F.col("item_a").alias("entity_a"), F.col("item_b").alias("entity_b")).agg(
+        F.count(F.lit(1)).alias("articles")
     )
 
 
@@ -286,7 +292,8 @@ def entity_mentions_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_cooccurrence_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return entity_cooccurrence(articles_table(spark, data_dir), dictionary_table(spark, data_dir))
+    ws = Workspace.for_inputs(spark, data_dir)
+    return entity_cooccurrence(articles_table(spark, data_dir), dictionary_table(spark, data_dir), ws)
 
 
 def article_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
