@@ -37,13 +37,28 @@ def test_nearest_matches_brute_force(spark, monkeypatch):
     assert neighbours.nearest(df.limit(0), df.limit(0)).collect() == []
 
 
+def test_nearest_of_vectors_of_any_length(spark):
+    """Lengths from a hundredth to a billion, and hundreds of different vectors that tie."""
+    rng = np.random.default_rng(4)
+    directions = rng.normal(size=(2000, 12))
+    lengths = np.r_[np.full(1500, 1.0), 10.0 ** rng.uniform(-2, 6, 499), 1e9]
+    vectors = directions / np.linalg.norm(directions, axis=1, keepdims=True) * lengths[:, None]
+    tied = np.column_stack([np.full(400, 2.0**21), rng.integers(-99, 99, (400, 11))]).astype(float)
+    good = [(i, v.tolist()) for i, v in enumerate([*vectors, *tied], 1)]
+    asked = [*good[:1500:20], (5000, [1.0] + [0.0] * 11)]
+    schema = "vec_id long, embedding array<double>"
+    rows = neighbours.nearest(spark.createDataFrame(good, schema), spark.createDataFrame(asked, schema)).collect()
+    expected = nearest_by_force(good, asked, 20)
+    assert {q: [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] for q in expected} == expected
+
+
 def test_relaxed_search_keeps_most_neighbours():
     points = np.random.default_rng(3).normal(size=(5000, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     tree = neighbours.VantageTree(points)
     exact = np.argsort(-(points[:200] @ points.T), axis=1)[:, :10]
-    recall = lambda factor: np.mean([len(set(a) & set(b)) / 10 for a, b in zip(tree.search(points[:200], 10, factor), exact)])
-    assert recall(1.0) == 1.0 and recall(neighbours.FACTOR) > 0.9
+    recall = lambda factor: np.mean([len(set(a) & set(b)) / 10 for a, b in zip(tree.search(points[:200], 10, factor)[0], exact)])
+    assert recall(1.0) == 1.0 and recall(0.5) > 0.9
 
 
 def test_chat_round_trip(spark):

@@ -1,15 +1,17 @@
 """Nearest neighbours by inner product, with vantage-point trees.
 
-The vectors are dealt into shards of bounded size.  In each shard a tree
-splits them by their distance to a vantage point: the nearer half inside, the
-others outside.  A search skips a branch if the triangle inequality shows that
-all of it is farther away than the neighbours found so far.  ``factor`` relaxes
-this: below one, a branch is also skipped if it only comes near that distance.
-Factor one finds exactly the nearest.
+The vectors are dealt into shards of bounded size, each with vectors of
+similar length.  In each shard a tree splits them by their distance to a
+vantage point: the nearer half inside, the others outside.  A search skips a
+branch if the triangle inequality shows that all of it is farther away than
+the neighbours found so far.  ``factor`` relaxes this: below one, a branch is
+also skipped if it only comes near that distance.  Factor one, the default,
+finds exactly the nearest.
 
 Inner products become distances by one more coordinate, which gives all
 vectors of a shard the same length; the largest product is then the least
-distance.  Equal vectors are one entry of the tree.
+distance.  Lengths within a shard differ by less than half, so this coordinate
+never drowns the others.  Equal vectors are one entry of the tree.
 """
 
 from __future__ import annotations
@@ -20,64 +22,90 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NEIGHBOURS = 20
-FACTOR = 0.5
+FACTOR = 1.0
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
 LEAF_VECTORS = 512
-#: Rounding errors of distances stay below this.
-SLACK = 1e-6
+#: Rounding errors of products and squared distances, relative to the lengths, stay below this.
+SLACK = 1e-12
+#: Numbers that a task multiplies at once.
+NUMBERS_AT_ONCE = 1 << 23
 
 
 class VantageTree:
-    """A vantage-point tree over the rows of ``points``."""
+    """A vantage-point tree over the rows of ``points``, whose smallest ids are in rising order."""
 
     def __init__(self, points: np.ndarray):
         self.points = points
+        longest = np.sqrt((points**2).sum(axis=1).max(initial=0)) or 1.0
+        scaled = points / longest
+        self.longest = longest
+        self.places = np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
         self.root = self._grow(np.arange(len(points)))
 
     def _grow(self, members: np.ndarray) -> tuple:
         """A leaf (members,), or (vantage point, [(least distance, largest distance, branch), ...])."""
         if len(members) <= LEAF_VECTORS:
-            return (members,)
-        centre = self.points[members[0]]
-        apart = np.linalg.norm(self.points[members] - centre, axis=1)
+            return (np.sort(members),)
+        centre = self.places[members[0]]
+        apart = np.linalg.norm(self.places[members] - centre, axis=1)
         order = np.argsort(apart, kind="stable")
         halves = np.array_split(order, 2)
         return centre, [(apart[half[0]], apart[half[-1]], self._grow(members[half])) for half in halves]
 
-    def search(self, queries: np.ndarray, k: int, factor: float) -> np.ndarray:
-        """Row numbers of the ``k`` nearest points of every query (-1 where there are fewer)."""
+    def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers of the ``k`` points with the largest products for every query (ties: the first), and the products.
+
+        Where there are fewer points, the row number is -1.
+        """
         found = np.full((len(queries), k), -1)
-        apart = np.full((len(queries), k), np.inf)
+        score = np.full((len(queries), k), -np.inf)
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        towards = queries / lengths[:, None]
+        places = np.column_stack([towards, np.zeros(len(queries))])
+        slack = SLACK * lengths * self.longest
 
         def scan(members: np.ndarray, asking: np.ndarray) -> None:
-            points = self.points[members]
-            squares = (queries[asking] ** 2).sum(axis=1)[:, None] - 2 * queries[asking] @ points.T + (points**2).sum(axis=1)
-            both = np.concatenate([apart[asking], np.sqrt(np.maximum(squares, 0))], axis=1)
-            rows = np.concatenate([found[asking], np.broadcast_to(members, squares.shape)], axis=1)
-            best = np.argpartition(both, k - 1, axis=1)[:, :k]
-            apart[asking] = np.take_along_axis(both, best, axis=1)
-            found[asking] = np.take_along_axis(rows, best, axis=1)
+            at_once = max(1, NUMBERS_AT_ONCE // (len(members) * queries.shape[1]))
+            for start in range(0, len(asking), at_once):
+                own = asking[start : start + at_once]
+                rough = queries[own] @ self.points[members].T
+                bar = score[own, -1]
+                if len(members) >= k:
+                    bar = np.maximum(bar, np.partition(rough, len(members) - k, axis=1)[:, len(members) - k])
+                row, column = np.nonzero(rough >= (bar - slack[own])[:, None])
+                exact = (queries[own[row]] * self.points[members[column]]).sum(axis=1)
+                # Each query's earlier finds and the new ones, best first.
+                rows = np.concatenate([np.repeat(np.arange(len(own)), k), row])
+                hits = np.concatenate([found[own].ravel(), members[column]])
+                scores = np.concatenate([score[own].ravel(), exact])
+                order = np.lexsort((hits, -scores, rows))
+                sizes = np.bincount(rows, minlength=len(own))
+                best = order[(np.cumsum(sizes) - sizes)[:, None] + np.arange(k)]
+                found[own], score[own] = hits[best], scores[best]
 
         def visit(node: tuple, asking: np.ndarray) -> None:
             if len(node) == 1:
                 scan(node[0], asking)
                 return
             centre, (inside, outside) = node
-            away = np.linalg.norm(queries[asking] - centre, axis=1)
+            away = np.linalg.norm(places[asking] - centre, axis=1)
             near = away <= (inside[1] + outside[0]) / 2
             for (least, most, branch), first in ((inside, near), (outside, ~near)):
                 if first.any():
                     visit(branch, asking[first])
             for (least, most, branch), first in ((inside, near), (outside, ~near)):
                 gap = np.maximum(least - away, away - most)
-                left = ~first & (gap <= factor * apart[asking].max(axis=1) + SLACK)
+                product = score[asking, -1] / (lengths[asking] * self.longest)
+                reach = factor * np.sqrt(np.maximum(2 - 2 * product, 0))
+                # Rounding moves a squared distance by SLACK, so a distance near zero by its root.
+                left = ~first & (gap <= reach + np.sqrt(SLACK))
                 if left.any():
                     visit(branch, asking[left])
 
         if len(self.points) and len(queries):
             visit(self.root, np.arange(len(queries)))
-        return found
+        return found, score
 
 
 def _vectors(column: pd.Series) -> np.ndarray:
@@ -88,25 +116,24 @@ def search_shard(queries: pd.DataFrame, shard: pd.DataFrame, k: int, factor: flo
     """(query_id, vec_id, score): the nearest ``k`` rows of the shard for each query, without the query itself."""
     if queries.empty or shard.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    shard = shard.sort_values("vec_id", kind="stable")
     ids, vectors = shard["vec_id"].to_numpy(), _vectors(shard["embedding"])
-    points, entry = np.unique(vectors, axis=0, return_inverse=True)
-    by_entry = np.lexsort((ids, entry.ravel()))
-    sizes = np.bincount(entry.ravel())
+    _, first, entry = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
+    # Number the distinct vectors by their smallest id, so that ties go to it.
+    entry = np.argsort(np.argsort(first))[entry.ravel()]
+    by_entry = np.argsort(entry, kind="stable")
+    sizes = np.bincount(entry)
     starts = np.cumsum(sizes) - sizes
-    lengths = (points**2).sum(axis=1)
-    level = np.sqrt(np.maximum(lengths.max() - lengths, 0))
     asked = _vectors(queries["embedding"])
-    tree = VantageTree(np.column_stack([points, level]))
-    found = tree.search(np.column_stack([asked, np.zeros(len(asked))]), k + 1, factor)
+    found, scores = VantageTree(vectors[np.sort(first)]).search(asked, k + 1, factor)
     query, slot = np.nonzero(found >= 0)
     hit = found[query, slot]
-    score = (asked[query] * points[hit]).sum(axis=1)
     copies = np.minimum(sizes[hit], k + 1)
     nth = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
     out = pd.DataFrame({
         "query_id": np.repeat(queries["vec_id"].to_numpy()[query], copies),
         "vec_id": ids[by_entry[np.repeat(starts[hit], copies) + nth]],
-        "score": np.repeat(score, copies),
+        "score": np.repeat(scores[query, slot], copies),
     })
     out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return out.groupby("query_id").head(k)
@@ -130,23 +157,30 @@ def nearest(
     than ``k`` candidates all are returned; an empty table gives no rows.
     Every shard meets every block of queries, in a task of bounded size.
     """
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, c: total + c.cast("double") * c.cast("double")))
     point, asking = (
-        df.filter(usable("embedding")).select("vec_id", "embedding", F.size("embedding").alias("width"))
+        # New names for the columns tell the two tables apart where one was made from the other.
+        df.filter(usable("embedding")).select(*(F.col(c).alias(c) for c in ("vec_id", "embedding")), F.size("embedding").alias("width"))
         for df in (vectors, queries)
     )
-    shards = vectors.count() // SHARD_VECTORS + 1
+    point = point.withColumn("band", F.floor(F.log2(length) * 2))
+    # One row for every half power of two among the lengths: a few thousand at most.
+    counted = point.groupBy("width", "band").agg((F.floor(F.count("*") / SHARD_VECTORS) + 1).alias("shards")).collect()
+    bands = vectors.sparkSession.createDataFrame(counted, "width int, band long, shards long")
     blocks = queries.count() // BLOCK_QUERIES + 1
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    dealt = point.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards))).withColumn("block", every(blocks))
-    asked = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn("shard", every(shards))
+    dealt = (
+        point.join(F.broadcast(bands), ["width", "band"])
+        .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select("width", "band", "shard", "block", "vec_id", "embedding")
+    )
+    places = bands.select("width", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
+    asked = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).join(F.broadcast(places), "width")
 
     def search(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         return search_shard(queries, shard, k, factor)
 
-    keys = ["width", "shard", "block"]
+    keys = ["width", "band", "shard", "block"]
     found = asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
