@@ -6,13 +6,15 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import fingerprints, language, language_model, mixing, packing
+from tidewater.llm import fingerprints, language, language_model, mixing, packing, token_totals
 from tidewater.llm.near_duplicates import near_duplicates, simhash, tree_links, without_near_duplicates
 from tidewater.llm.token_totals import TokenTotals
 
@@ -68,6 +70,33 @@ def test_near_duplicates_of_nothing(empty):
     assert near_duplicates(empty).collect() == []
 
 
+def test_all_pieces_take_part(pieces):
+    assert {" operating".encode(), " international".encode()} <= set(pieces.names)
+    for word in ("operating", "international", "q"):
+        data = b" " + word.encode()
+        lattice = language.Lattice([word], pieces)
+        found = {(end - size, end + 1): pieces.names[n[end] - 1] for size, n in enumerate(lattice.ends) for end in range(len(data)) if n[end]}
+        known = set(pieces.names)
+        assert found == {(i, j): data[i:j] for i in range(len(data)) for j in range(i + 1, len(data) + 1) if data[i:j] in known}
+
+
+def test_number_signs_are_no_letters(spark, docs, pieces):
+    signs = spark.createDataFrame([(1, "½"), (2, "² Ⅷ ③ 12"), (3, "一")], "doc_id long, text string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(signs, language.train(docs, pieces)).collect()}
+    assert found[1] == found[2] == "und" != found[3]
+
+
+def test_tokens_of_very_long_runs():
+    path = next(str(p) for p in Path(os.environ["TOKENIZER_DIR"]).glob("*.tiktoken"))
+    plain = token_totals._encodings(path)[0]
+    rng = random.Random(3)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b1", " ", "  ", "\n", "\t", "     ", "!", "'s", "\u2003"]) for _ in range(30))
+        assert token_totals.count_tokens(text, path, re.compile(r"\s{3,}")) == len(plain.encode_ordinary(text))
+    for sign in " \na!":
+        assert 0 < token_totals.count_tokens("x" + sign * 1_000_000 + "y", path) <= 1_000_002
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return language.sentencepiece_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

@@ -13,20 +13,20 @@ say nothing about the language.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import Scratch
 
-#: Longest piece in UTF-8 bytes; a piece then fits one 64-bit integer.
-PIECE_BYTES = 8
+#: Sums of probabilities are scaled after so many bytes.
+SCALED_BYTES = 8
 #: About so many labelled texts of each language are read for learning.
 TEXTS_PER_LANGUAGE = 1000
 ROUNDS = 3
@@ -40,30 +40,39 @@ WORDS_AT_ONCE = 100_000
 #: The answer for a text without letters.
 UNDETERMINED = "und"
 
-LETTERS = re.compile(r"[^\W\d_]{1,%d}" % WORD_LETTERS)
+LETTERS = regex.compile(r"\p{L}{1,%d}" % WORD_LETTERS)
 
 
 class Pieces:
-    """The vocabulary as an open-addressing table from packed bytes to piece numbers; 0 is no piece.
+    """The vocabulary as an open-addressing table from 64-bit hashes to piece numbers; 0 is no piece.
+
+    The hash of a piece is a polynomial in FACTOR whose coefficients are its
+    bytes, the last byte first, so those of all endings of a word build on each other.
 
     A blank in front marks the start of a word.  Every single byte is a piece,
     so every word has at least one segmentation.
     """
 
     SLOTS = 18
+    FACTOR = 0x5851F42D4C957F2D
 
     def __init__(self, pieces: set[bytes]):
         known = pieces | {bytes([b]) for b in range(1, 256)}
-        self.names = sorted(p for p in known if 0 < len(p) <= PIECE_BYTES and 0 not in p)
+        self.names = sorted(p for p in known if p and 0 not in p)
+        #: Bytes of the longest piece that a word can hold: no blank but in front.
+        self.longest = max(len(p) for p in self.names if b" " not in p[1:])
         self.keys = np.zeros(1 << self.SLOTS, np.uint64)
         self.numbers = np.zeros(1 << self.SLOTS, np.int32)
         for number, name in enumerate(self.names, 1):
-            key = np.array([int.from_bytes(name, "big")], np.uint64)
+            key = np.array([sum(byte * self.power(i) for i, byte in enumerate(reversed(name))) % 2**64], np.uint64)
             slot = int(self._slot(key)[0])
             while self.numbers[slot]:
                 slot = (slot + 1) % len(self.keys)
             self.keys[slot], self.numbers[slot] = key[0], number
 
+    def power(self, exponent: int) -> int:
+        return pow(self.FACTOR, exponent, 2**64)
+
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.SLOTS)).astype(np.int64)
 
@@ -108,8 +117,9 @@ class Lattice:
         into = np.arange(len(flat)) - np.repeat(starts, lengths)
         #: ends[k][i]: the piece of k+1 bytes whose last byte is byte i, or 0.
         self.ends, key = [], np.zeros(len(flat), np.uint64)
-        for size in range(min(PIECE_BYTES, int(lengths.max(initial=0)))):
-            key[size:] |= flat[: len(flat) - size] << np.uint64(8 * size)
+        self.longest = pieces.longest
+        for size in range(min(self.longest, int(lengths.max(initial=0)))):
+            key[size:] += flat[: len(flat) - size] * np.uint64(pieces.power(size))
             self.ends.append(np.where(into >= size, pieces.find(key), 0))
 
     def active(self, step: int) -> int:
@@ -129,17 +139,22 @@ class Lattice:
             at = self.starts[:live] + step - 1
             now = np.zeros((live, languages))
             for size in range(1, min(step, len(self.ends)) + 1):
-                now += chances[self.ends[size - 1][at]] * sums[-size][:live]
-            if not keep and step % PIECE_BYTES == 0:
+                numbers = self.ends[size - 1][at]
+                real = np.flatnonzero(numbers)
+                if 2 * len(real) > live:
+                    now += chances[numbers] * sums[-size][:live]
+                elif len(real):
+                    now[real] += chances[numbers[real]] * sums[-size][real]
+            if not keep and step % SCALED_BYTES == 0:
                 most = now.max(axis=1)
                 scale[:live] += np.log(most)
                 now /= most[:, None]
-                sums = [before[:live] / most[:, None] for before in sums[-PIECE_BYTES:]]
+                sums = [before[:live] / most[:, None] for before in sums[-self.longest :]]
             sums.append(now)
             done = self.active(step + 1)
             logs[done:live] = np.log(now[done:]) + scale[done:live, None]
             if not keep:
-                sums = sums[-PIECE_BYTES:]
+                sums = sums[-self.longest :]
         given = np.empty_like(logs)
         given[self.order] = logs
         return given, sums

@@ -13,6 +13,7 @@ has no line and counts for nothing; a batch sent again is recognised by its id.
 from __future__ import annotations
 
 import base64
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,17 +24,35 @@ from pyspark.sql import functions as F
 
 #: Split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for the lookahead of that pattern.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 SUMS = "source string, lang string, tokenizer string, documents long, tokens long"
 COMMITS = "batch_id string, folder string, committed_at timestamp"
 
 
 @lru_cache(2)
-def _encoding(path: str):
+def _encodings(path: str):
+    """The vocabulary with its split pattern, and one that takes a whole text as a single piece."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tuple(tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (PATTERN, "(?s).+"))
+
+
+def count_tokens(text: str, ranks_path: str, long_blanks: re.Pattern = LONG_BLANKS) -> int:
+    """The number of tokens of ``text``, however long its words and blanks are.
+
+    The split pattern makes one piece of a run of white space, without its
+    last character if a word follows; long runs are cut out here by that rule.
+    """
+    split, whole = _encodings(ranks_path)
+    tokens = start = 0
+    for run in long_blanks.finditer(text):
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        tokens += len(split.encode_ordinary(text[start : run.start()])) + len(whole.encode_ordinary(text[run.start() : end]))
+        start = end
+    return tokens + len(split.encode_ordinary(text[start:]))
 
 
 def signed_sums(changes: DataFrame, version: str, ranks_path: str) -> DataFrame:
@@ -45,9 +64,8 @@ def signed_sums(changes: DataFrame, version: str, ranks_path: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks_path)
         for batch in batches:
-            tokens = [sign * len(encoding.encode_ordinary(text.as_py() or "")) for sign, text in zip(batch["sign"].to_pylist(), batch["text"])]
+            tokens = [sign * count_tokens(text.as_py() or "", ranks_path) for sign, text in zip(batch["sign"].to_pylist(), batch["text"])]
             columns = [batch["sign"], batch["source"], batch["lang"], pa.array(tokens, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["sign", "source", "lang", "tokens"])
 
