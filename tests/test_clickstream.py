@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
+from tidewater.operators.workspace import Workspace
 from tidewater.plans import statement_sql
 from tidewater.plans.clickstream import jobs
 
@@ -91,3 +92,20 @@ def test_visitor_count_approx_within_error(spark, medium_dir):
     assert set(exact) == set(approx)
     for month, n in exact.items():
         assert abs(approx[month] - n) <= 0.05 * n
+
+
+def test_visitors_of_ranges_from_daily_sketches(spark, medium_dir):
+    found = {(r["range_a"], r["range_b"]): r for r in jobs.visitors_between_job(spark, medium_dir).collect()}
+    assert list(found) == [("train", "evaluate"), ("train", "test"), ("evaluate", "test")]
+    own = {
+        name: {r[0] for r in jobs.sessions_table(spark, medium_dir).filter(F.col("date").between(*days)).select("fullVisitorId").distinct().collect()}
+        for name, days in jobs.MODEL_RANGES.items()
+    }
+    for (a, b), row in found.items():
+        assert row["visitors_a"] == pytest.approx(len(own[a]), rel=0.05)
+        assert row["visitors_b"] == pytest.approx(len(own[b]), rel=0.05)
+        assert abs(row["visitors_common"] - len(own[a] & own[b])) <= 0.05 * len(own[a] | own[b])
+    stored = Workspace.for_inputs(spark, medium_dir).read("daily_visitors")
+    assert stored.count() == stored.select("date").distinct().count()
+    other = jobs.visitors_between(stored, {"none": ("19990101", "19991231"), "day": ("20170101", "20170101")}).collect()
+    assert [tuple(r)[2::2] for r in other] == [(0, 0)] and other[0]["visitors_b"] > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from tests.oracle import assert_matches_sql
@@ -100,3 +101,26 @@ def test_corrections_and_new_cases(spark):
     assert fixes == [("confirmed", 10, 8)]
     gaps = jobs.series_gap_audit(s).first()
     assert (gaps["present_days"], gaps["missing_days"], gaps["duplicate_rows"]) == (3, 1, 1)
+
+
+def test_closest_rising_series(spark, small_dir):
+    rows = jobs.series_monotone(jobs.series_table(spark, small_dir)).collect()
+    raw = jobs.series_table(spark, small_dir).distinct().collect()
+    assert len(rows) == sum(r[f"cumulative_{m}"] is not None for r in raw for m in jobs.COUNTERS)
+    series = {}
+    for r in sorted(rows, key=lambda r: r["date"]):
+        series.setdefault((r["location_key"], r["measure"]), []).append((r["value"], r["fitted"]))
+    falling = 0
+    for pairs in series.values():
+        value, fitted = np.array(pairs, float).T
+        if (np.diff(value) >= 0).all():
+            assert (fitted == value).all()
+            continue
+        falling += 1
+        # The fit at a date is the largest, over all starts before it, of the least mean of a span from there past the date.
+        sums, best = np.r_[0, np.cumsum(value)], np.full(len(value), -np.inf)
+        for start in range(len(value)):
+            means = (sums[start + 1 :] - sums[start]) / np.arange(1, len(value) - start + 1)
+            best[start:] = np.maximum(best[start:], np.minimum.accumulate(means[::-1])[::-1])
+        assert np.allclose(fitted, best, rtol=1e-12)
+    assert falling > 3

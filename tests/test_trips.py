@@ -127,3 +127,20 @@ def test_tip_model_takes_new_columns_nulls_and_unseen_values(spark, medium_dir,
     odd = trips.limit(5).withColumn("payment_type", F.lit("barter")).withColumn("trip_distance", F.lit(None).cast("double"))
     odd = odd.withColumn("pickup_datetime", F.lit(None).cast("timestamp_ntz")).withColumn("vendor_id", F.lit(None).cast("string"))
     assert ml.predict_value(model, odd, "tip").filter("tip is not null").count() == 5
+
+
+def test_stable_sample(spark, medium_dir):
+    trips = jobs.trips_table(spark, medium_dir)
+    found = jobs.trips_stable_sample(trips)
+    again = jobs.trips_stable_sample(trips.repartition(7).sortWithinPartitions("fare_amount"))
+    assert found.exceptAll(again).count() == 0 == again.exceptAll(found).count()
+    small = jobs.trips_stable_sample(trips, 0.002, jobs.SMALL_RATE).drop("in_small")
+    inner = found.filter("in_small").drop("in_small")
+    assert small.exceptAll(inner).count() == 0 == inner.exceptAll(small).count()
+    # Copies stay together: a distinct row appears as often as in the table.
+    copies = found.drop("in_small").groupBy(*trips.columns).count()
+    assert copies.exceptAll(trips.groupBy(*trips.columns).count()).count() == 0
+    n = trips.distinct().count()
+    for rate, rows in ((jobs.LARGE_RATE, found), (jobs.SMALL_RATE, found.filter("in_small"))):
+        assert abs(rows.distinct().count() - n * rate) <= 4 * math.sqrt(n * rate * (1 - rate))
+    assert jobs.trips_stable_sample(trips, 0.0, 1.0).count() == trips.count()

@@ -49,3 +49,13 @@ def distinct_rows(df: DataFrame, keep: list[str | Column]) -> DataFrame:
     """
     fp = row_fingerprint(df).alias("_fp")
     return df.select(*keep, fp).dropDuplicates(["_fp"]).drop("_fp")
+
+
+def stable_draw(df: DataFrame, seed: int) -> Column:
+    """A number from 0 to below 1 that depends on nothing but the row's own values and ``seed``.
+
+    Rows drawn below a rate are a sample of that rate: the same on every run
+    and however ``df`` is stored, with equal rows in or out together, and part
+    of the sample of any larger rate.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_fingerprint(df)), 11) / F.lit(float(1 << 53))

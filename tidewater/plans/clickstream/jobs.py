@@ -32,6 +32,9 @@ LABEL = "will_buy_on_return_visit"
 TRAIN_RANGE = ("20160801", "20170430")
 EVAL_RANGE = ("20170501", "20170630")
 TEST_RANGE = ("20170701", "20170801")
+MODEL_RANGES = {"train": TRAIN_RANGE, "evaluate": EVAL_RANGE, "test": TEST_RANGE}
+# Base-2 logarithm of the hashes a daily visitor sketch keeps: a standard error of about 0.6 %.
+SKETCH_SIZE = 15
 
 BASIC_MODEL = "classification_model"
 RICH_MODEL = "classification_model_2"
@@ -225,6 +228,41 @@ def visitor_count_approx(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def daily_visitor_sketches(sessions: DataFrame) -> DataFrame:
+    """One theta sketch of the distinct visitors per day.
+
+    A sketch has a fixed largest size (at most 256 KB) whatever the number of
+    visitors, and sketches of several days combine into that of all of them.
+    """
+    return sessions.groupBy("date").agg(F.theta_sketch_agg("fullVisitorId", SKETCH_SIZE).alias("visitors"))
+
+
+def visitors_between(sketches: DataFrame, ranges: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Estimated distinct visitors of named date ranges (both ends included), and those common to every two of them.
+
+    Reads daily sketches only, in one pass for all ranges.  Ranges may
+    overlap.  A range without sessions has no visitors.
+    """
+    ranges = ranges or MODEL_RANGES
+    names = list(ranges)
+    whole = sketches.agg(
+        *(F.theta_union_agg(F.when(F.col("date").between(*ranges[n]), F.col("visitors")), SKETCH_SIZE).alias(f"_{i}") for i, n in enumerate(names))
+    )
+
+    def visitors(sketch: F.Column) -> F.Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("long")
+
+    pairs = [
+        F.struct(
+            F.lit(names[a]).alias("range_a"), F.lit(names[b]).alias("range_b"),
+            visitors(F.col(f"_{a}")).alias("visitors_a"), visitors(F.col(f"_{b}")).alias("visitors_b"),
+            visitors(F.theta_intersection(f"_{a}", f"_{b}")).alias("visitors_common"),
+        )
+        for a in range(len(names)) for b in range(a + 1, len(names))
+    ]
+    return whole.select(F.inline(F.array(*pairs)))
+
+
 def session_quality_audit(sessions: DataFrame) -> DataFrame:
     """One row counting export defects over the whole table.
 
@@ -447,6 +485,12 @@ def visitor_count_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitor_count_approx(sessions_table(spark, data_dir))
 
 
+def visitors_between_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily visitor sketches and compare the ranges that models train on, are graded on and score."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    return visitors_between(replace_table(daily_visitor_sketches(sessions_table(spark, data_dir)), ws.table("daily_visitors")))
+
+
 def session_quality_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_quality_audit(sessions_table(spark, data_dir))
 

@@ -16,14 +16,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.dates import week_start
 from tidewater.functions.rows import distinct_rows, row_fingerprint
 from tidewater.sources.tables import read_table
 
 MEASURES = ("confirmed", "deceased", "recovered")
+COUNTERS = (*MEASURES, "tested")
 
 
 def series_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,42 @@ def _date(d: str | dt.date) -> F.Column:
     return F.lit(dt.date.fromisoformat(d) if isinstance(d, str) else d)
 
 
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def closest_rising(series: pa.Array) -> pa.Array:
+    """For each array of whole numbers the array that never falls and has the least squared distance from it.
+
+    Neighbours that fall are pooled at their mean until no mean falls.  Means
+    are compared as whole numbers, so rounding decides nothing.
+    """
+
+    def fit(values: list[int]) -> list[float]:
+        pools: list[tuple[int, int]] = []
+        for value in values:
+            total, size = value, 1
+            while pools and pools[-1][0] * size > total * pools[-1][1]:
+                total, size = total + pools[-1][0], size + pools[-1][1]
+                pools.pop()
+            pools.append((total, size))
+        return [mean for total, size in pools for mean in [total / size] * size]
+
+    return pa.array((fit(values) for values in series.to_pylist()), pa.list_(pa.float64()))
+
+
+def series_monotone(series: DataFrame) -> DataFrame:
+    """Each cumulative counter of each place beside the closest series that never falls.
+
+    Dates without a value get no row.  A series is as long as the calendar at
+    most, so each is fitted as one array.
+    """
+    measures = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(f"cumulative_{m}").alias("value")) for m in COUNTERS))
+    reported = series.select("location_key", "date", F.inline(measures)).filter("value is not null")
+    gathered = reported.groupBy("location_key", "measure").agg(F.array_sort(F.collect_set(F.struct("date", "value"))).alias("days"))
+    fitted = gathered.withColumn("fitted", closest_rising("days.value"))
+    return fitted.select("location_key", "measure", F.inline(F.arrays_zip("days.date", "days.value", "fitted"))).toDF(
+        "location_key", "measure", "date", "value", "fitted"
+    ).select("location_key", "date", "measure", "value", "fitted")
+
+
 def total_on_date(series: DataFrame, on: str = "2020-06-10") -> DataFrame:
     """Sum of cumulative confirmed cases over all rows of one date."""
     return series.filter(F.col("date") == _date(on)).agg(
@@ -341,6 +380,10 @@ def series_gap_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_gap_audit(series_table(spark, data_dir))
 
 
+def series_monotone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series_monotone(series_table(spark, data_dir))
+
+
 def policy_vs_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_vs_growth(read_table(spark, data_dir, "policy_tracker"), series_table(spark, data_dir))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.geo import haversine_m, haversine_sql
-from tidewater.functions.rows import distinct_rows, row_fingerprint
+from tidewater.functions.rows import distinct_rows, row_fingerprint, stable_draw
 from tidewater.operators import ml
 from tidewater.operators.tables import count_rows, replace_table
 from tidewater.operators.workspace import Workspace
@@ -30,6 +30,8 @@ LABEL = "fare_amount_873"
 SAMPLE_ROWS = 999_999
 SAMPLE_SEED = 873
 CAPPED_ROWS = 1_000_000
+# Rates of the two samples that reports compare over time.
+SMALL_RATE, LARGE_RATE = 0.01, 0.05
 
 TRANSFORM_MODEL = "fare_model"
 DISTANCE_MODEL = "fare_model_2"
@@ -109,6 +111,15 @@ def trips_clean_sample(trips: DataFrame, rate: float | None = None, seed: int =
     return clean if rate >= 1.0 else clean.sample(withReplacement=False, fraction=rate, seed=seed)
 
 
+def trips_stable_sample(trips: DataFrame, small: float = SMALL_RATE, large: float = LARGE_RATE, seed: int = SAMPLE_SEED) -> DataFrame:
+    """The raw trips in a sample of rate ``large``, with ``in_small`` set for those also in the sample of rate ``small``.
+
+    Trips are drawn by their own values, so every run gives the same samples.
+    """
+    drawn = trips.withColumn("_draw", stable_draw(trips, seed)).filter(F.col("_draw") < large)
+    return drawn.select(*trips.columns, (F.col("_draw") < small).alias("in_small"))
+
+
 def trip_features(trips: DataFrame) -> DataFrame:
     """Every trip with great-circle distance, weekday (Sunday 1) and hour of pickup."""
     return trips.select(
@@ -281,6 +292,10 @@ def trips_clean_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_training(Workspace.for_inputs(spark, data_dir), data_dir)
 
 
+def trips_stable_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trips_stable_sample(trips_table(spark, data_dir))
+
+
 def trip_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_features(trips_table(spark, data_dir))
 
