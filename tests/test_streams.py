@@ -5,12 +5,17 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.operators.workspace import Workspace
 from tidewater.plans.logs import jobs as log_jobs
+from tidewater.plans.sensors import jobs as sensors
 from tidewater.sources.messages import classify_messages
+from tidewater.sources.tables import read_table
 from tidewater.streaming import logs as log_stream
 from tidewater.streaming import sensor
 
@@ -133,3 +138,39 @@ def test_log_stream_restart(spark, medium_dir):
     archived = log_stream.archived_lines(spark, sinks)
     raw = lines.select("line")
     assert archived.exceptAll(raw).count() == 0 and raw.exceptAll(archived).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_silences_match_sorted_readings(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    messages = read_table(spark, data_dir, "sensor_messages")
+    times = {}
+    for row in sensor.temperature_readings(sensor.batch_readings(messages)).collect():
+        times.setdefault(row["sensor"], set()).add(row["at"])
+    latest = messages.agg(F.max("publish_time")).first()[0]
+    day = timedelta(days=1)
+    want = set()
+    for name, own in times.items():
+        own = sorted(own)
+        want |= {(name, a, b) for a, b in zip(own, own[1:]) if b - a > day} | ({(name, own[-1], None)} if latest - own[-1] > day else set())
+    for _ in range(2):
+        assert set(map(tuple, sensors.silent_sensors_job(spark, data_dir).collect())) == want
+
+
+def test_late_readings_correct_silences(spark, scratch):
+    ws = Workspace.for_inputs(spark, os.path.join(scratch, "silences"))
+    source, sinks = os.path.join(scratch, "silence-messages"), sensor.SensorSinks.in_workspace(ws)
+    # Made-up deliveries: the text of each message and the day of March on which it was published.
+    deliveries = [
+        [("a,2024-03-01T12:00:00,1", 1), ("b,2024-03-04T00:00:00,1", 4), ("b,2024-03-05T00:00:00,1", 5)],
+        [("a,2024-03-06T12:00:00,1", 6)],
+        [("a,2024-03-03T00:00:00,1", 7), ("not a reading", 7)],
+    ]
+    found = []
+    for n, texts in enumerate(deliveries):
+        rows = [(f"{n}-{i}", datetime(2024, 3, day), bytearray(f'{{"data": "{t}"}}'.encode()), []) for i, (t, day) in enumerate(texts)]
+        spark.createDataFrame(rows, sensor.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        sensor.run_ingest(spark, source, sinks)
+        silent = sensor.update_silences(ws, source, sinks).collect()
+        found.append(sorted((r["sensor"], r["silent_from"].day, r["silent_until"] and r["silent_until"].day) for r in silent))
+    assert found == [[("a", 1, None)], [("a", 1, 6)], [("a", 1, 3), ("a", 3, 6), ("b", 5, None)]]
