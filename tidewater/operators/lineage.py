@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.workspace import Workspace
 
@@ -48,3 +48,41 @@ def written_once(df: DataFrame, name: str) -> Iterator[DataFrame]:
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class WrittenTables:
+    """Results of the steps of a loop, each computed once and read back from shared storage.
+
+    Used as a context: when it ends, every table that it still holds is removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        shared = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        self.folder = f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        self.paths: dict[int, str] = {}
+        self.written = 0
+
+    def __enter__(self) -> "WrittenTables":
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self.written:
+            self._delete(self.folder)
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df``, written and read back."""
+        self.written += 1
+        path = f"{self.folder}/{self.written}"
+        df.write.parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(kept)] = path
+        return kept
+
+    def drop(self, kept: DataFrame) -> None:
+        """Remove a table that nothing reads any more."""
+        self._delete(self.paths.pop(id(kept)))

@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 from tidewater.functions.geo import haversine_m, haversine_sql
 from tidewater.functions.rows import distinct_rows, row_fingerprint, stable_draw
 from tidewater.operators import ml
+from tidewater.operators.density import dense_groups
+from tidewater.operators.lineage import WrittenTables
 from tidewater.operators.tables import count_rows, replace_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
@@ -33,6 +35,9 @@ CAPPED_ROWS = 1_000_000
 # Rates of the two samples that reports compare over time.
 SMALL_RATE, LARGE_RATE = 0.01, 0.05
 
+# The region that trips are taken from: west, south, east, north.
+REGION = (-75.0, 40.0, -73.0, 42.0)
+
 TRANSFORM_MODEL = "fare_model"
 DISTANCE_MODEL = "fare_model_2"
 TIP = "tip_amount"
@@ -72,7 +77,8 @@ def trips_capped(trips: DataFrame, cap: int = CAPPED_ROWS) -> DataFrame:
 
 
 def _inside(lon: str, lat: str) -> F.Column:
-    return (F.col(lon) > -75) & (F.col(lon) < -73) & (F.col(lat) > 40) & (F.col(lat) < 42)
+    west, south, east, north = REGION
+    return (F.col(lon) > west) & (F.col(lon) < east) & (F.col(lat) > south) & (F.col(lat) < north)
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
@@ -170,6 +176,34 @@ def fare_by_hour(trips: DataFrame) -> DataFrame:
     )
 
 
+def pickup_hotspots(trips: DataFrame, tables: WrittenTables, radius_m: float = 100.0, share: int = 1500, fewest: int = 3) -> DataFrame:
+    """Places where pickups crowd together, over distinct trips inside the region.
+
+    A pickup is busy if a ``share``-th of all pickups, but at least ``fewest``,
+    lie within ``radius_m`` of it.  Busy pickups linked by steps of at most
+    ``radius_m`` form one hotspot, named by its westernmost pickup.
+    """
+    pickups = distinct_rows(
+        trips.filter(_inside("pickup_longitude", "pickup_latitude")),
+        [F.col("pickup_longitude").alias("lon"), F.col("pickup_latitude").alias("lat")],
+    )
+    points = tables.keep(pickups.groupBy("lon", "lat").agg(F.count("*").alias("n")))
+    total = points.agg(F.sum("n")).first()[0] or 0
+    busy = dense_groups(points, REGION, radius_m, max(fewest, total / share), tables)
+    mean = lambda c: F.sum(F.col(c) * F.col("n")) / F.sum("n")
+    return (
+        busy.groupBy("place")
+        .agg(
+            F.min(F.struct("lon", "lat")).alias("west"), F.sum("n").alias("pickups"),
+            mean("lon").alias("mean_longitude"), mean("lat").alias("mean_latitude"),
+        )
+        .select(
+            F.col("west.lon").alias("west_longitude"), F.col("west.lat").alias("west_latitude"),
+            "pickups", "mean_longitude", "mean_latitude",
+        )
+    )
+
+
 def trip_flows(trips: DataFrame, squares_per_degree: int = 64) -> DataFrame:
     """Trips, mean fare and mean duration between pickup and dropoff areas, over distinct trips inside the region.
 
@@ -365,6 +399,13 @@ def tip_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pickup_hotspots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the pickup hotspots."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    with WrittenTables(spark, "pickup-hotspots") as tables:
+        return replace_table(pickup_hotspots(trips_table(spark, data_dir), tables), ws.table("pickup_hotspots"))
+
+
 def trip_flows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_flows(trips_table(spark, data_dir))
 
