@@ -19,6 +19,9 @@ the metric values come back to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -29,6 +32,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.lineage import written_once
+
 FEATURES = "features"
 
 
@@ -82,15 +87,25 @@ def _feature_stages(
     return stages
 
 
-def training_frame(df: DataFrame) -> DataFrame:
-    """``df`` with at most one partition per core of the cluster, cached for the solver's passes.
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of a stored table, held by the executors for the solver's many passes."""
+    kept = df.cache()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+@contextmanager
+def training_frame(df: DataFrame) -> Iterator[DataFrame]:
+    """Derived rows, computed once and cached; their files go when the block ends.
 
-    Every solver iteration schedules one task per partition; a frame that
-    leaves a wide shuffle with more partitions than cores only adds task
-    launches to every iteration.  ``coalesce`` merges partitions without a shuffle.
+    They are written to shared storage first, so the work before them keeps
+    its own partitions and a lost executor costs a re-read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(max(1, cores)).cache()
+    with written_once(df, "training-rows") as rows, cached(rows) as kept:
+        yield kept
 
 
 def fit_logistic(

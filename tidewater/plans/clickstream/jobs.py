@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from tidewater.functions.dates import yyyymm
 from tidewater.functions.rows import distinct_rows, row_fingerprint
 from tidewater.operators import ml
+from tidewater.operators.resampling import auc_interval
 from tidewater.operators.tables import count_rows, replace_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.tables import read_table
@@ -417,24 +418,18 @@ def _grade_row(spark: SparkSession, auc: float | None) -> DataFrame:
 
 def train_basic_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]):
     """Fit, save and self-evaluate the two-feature return-purchase classifier."""
-    train = ml.training_frame(first_visit_rows(sessions, start, end, visitor_labels(sessions)))
-    try:
+    with ml.training_frame(first_visit_rows(sessions, start, end, visitor_labels(sessions))) as train:
         model = ml.fit_logistic(train, LABEL, numeric=["bounces", "time_on_site"])
         ml.save_model(model, ws.model_path(BASIC_MODEL))
         return count_rows(train), ml.roc_auc(model, train, LABEL)
-    finally:
-        train.unpersist()
 
 
 def train_rich_model(ws: Workspace, sessions: DataFrame, start: str = TRAIN_RANGE[0], end: str = TRAIN_RANGE[1]):
     """Fit, save and self-evaluate the nine-feature return-purchase classifier."""
-    train = ml.training_frame(session_features(sessions, start, end, visitor_labels(sessions)))
-    try:
+    with ml.training_frame(session_features(sessions, start, end, visitor_labels(sessions))) as train:
         model = ml.fit_logistic(train, LABEL, numeric=RICH_NUMERIC, text=RICH_CATEGORICAL)
         ml.save_model(model, ws.model_path(RICH_MODEL))
         return count_rows(train), ml.roc_auc(model, train, LABEL)
-    finally:
-        train.unpersist()
 
 
 def _model(ws: Workspace, sessions: DataFrame, name: str):
@@ -535,6 +530,22 @@ def propensity_evaluate_rich_job(spark: SparkSession, data_dir: str) -> DataFram
     return _grade_row(spark, ml.roc_auc(model, rows, LABEL))
 
 
+def propensity_auc_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC AUC of both return-purchase classifiers with the range that chance leaves it."""
+    ws = Workspace.for_inputs(spark, data_dir)
+    sessions = sessions_table(spark, data_dir)
+    labels = visitor_labels(sessions)
+    rows = {BASIC_MODEL: first_visit_rows(sessions, *EVAL_RANGE, labels), RICH_MODEL: session_features(sessions, *EVAL_RANGE, labels)}
+    intervals = []
+    for name, frame in rows.items():
+        scored = _model(ws, sessions, name).transform(frame).select(ml.positive_probability().alias("score"), F.col(LABEL).alias("label"))
+        intervals.append(auc_interval(scored).select(
+            F.lit(name).alias("model_name"), F.col("rows").alias("evaluation_rows"),
+            F.col("auc").alias("roc_auc"), F.col("low").alias("auc_low"), F.col("high").alias("auc_high"),
+        ))
+    return intervals[0].union(intervals[1])
+
+
 def propensity_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the test month's first visits, predicted buyers first."""
     ws = Workspace.for_inputs(spark, data_dir)

@@ -277,8 +277,7 @@ def store_training(ws: Workspace, data_dir: str) -> DataFrame:
 
 
 def _train_and_save(ws: Workspace, data_dir: str, name: str):
-    train = ml.training_frame(store_training(ws, data_dir))
-    try:
+    with ml.cached(store_training(ws, data_dir)) as train:
         n = count_rows(train)
         if train.filter(F.col(LABEL).isNotNull()).isEmpty():
             return n, None
@@ -286,8 +285,6 @@ def _train_and_save(ws: Workspace, data_dir: str, name: str):
         ml.save_model(model, ws.model_path(name))
         scored = train if name == TRANSFORM_MODEL else with_distance(train)
         return n, ml.rmse(model, scored, LABEL)
-    finally:
-        train.unpersist()
 
 
 def _model(ws: Workspace, data_dir: str, name: str):
@@ -383,16 +380,13 @@ def tip_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_inputs(spark, data_dir)
     trips = trips_table(spark, data_dir)
     columns = ml.columns_by_role(trips, exclude=[TIP, "total_amount"])
-    train = ml.training_frame(trips.filter(F.col(TIP).isNotNull()))
-    try:
+    with ml.cached(trips.filter(F.col(TIP).isNotNull())) as train:
         n, spread = train.agg(F.count(F.lit(1)), F.stddev_pop(TIP)).first()
         value = None
         if n:
             model = ml.fit_linear(train, TIP, **ml.table_features(train, columns))
             ml.save_model(model, ws.model_path(TIP_MODEL))
             value = ml.rmse(model, train, TIP)
-    finally:
-        train.unpersist()
     return spark.createDataFrame(
         [(TIP_MODEL, n, sum(map(len, columns.values())), spread, value)],
         "model_name string, training_rows long, feature_columns int, baseline_rmse double, rmse double",
