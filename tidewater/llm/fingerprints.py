@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers, as column expressions.
 
-A text is a sequence of words.  Of all runs of ``RUN`` words, those are chosen
-whose smallest inner run (by hash) lies at an edge.  The choice looks at the
+A text is a sequence of words.  Of all runs of 12 words, those are chosen
+whose smallest inner run (by hash) lies at an edge, about one in six.  The choice looks at the
 run alone, not at its neighbours, so a passage yields the same anchors
 wherever it stands, and an edit moves only the anchors that it touches.
 
@@ -17,10 +17,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RUN = 4
-INNER_RUN = 2
-#: Words between ASCII blanks; longer runs of characters are cut.
-WORD = r"[^\x20\x09-\x0D]{1,32}"
+#: Lengths of the runs and inner runs, in words and in characters.
+WORDS = (12, 2)
+CHARACTERS = (24, 4)
+#: A text with longer words than this on average is taken as one without blanks.
+LONG_WORD = 32
+
+WORD, CHARACTER = r"[^\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -28,30 +31,44 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def anchors(text: Column, run: int = RUN, inner: int = INNER_RUN) -> Column:
-    """The closed syncmers of ``text``: an array of (position, hash), positions counted in words from 1.
-
-    A text of fewer than ``run`` words is one anchor; a null or blank text has none.
-    """
+def _chosen(units: Column, run: int, inner: int) -> Column:
+    """The closed syncmers among the runs of ``units``, an array of hashes."""
     span = run - inner
 
-    def inner_hashes(words: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(words) - (inner - 1)), lambda i: F.xxhash64(F.slice(words, i, inner)))
+    def inner_hashes(units: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(units) - (inner - 1)), lambda i: F.xxhash64(F.slice(units, i, inner)))
 
     def at_edge(least: Column, i: Column) -> Column:
         return F.least(F.get(least, i - 1), F.get(least, i - 1 + span)) == F.array_min(F.slice(least, i, span + 1))
 
-    def choose(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - (run - 1))
-        chosen = _once(inner_hashes(words), lambda least: F.filter(starts, lambda i: at_edge(least, i)))
-        return F.transform(chosen, lambda i: F.struct(i.alias("position"), F.xxhash64(F.slice(words, i, run)).alias("hash")))
+    def choose(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(units) - (run - 1))
+        chosen = _once(inner_hashes(units), lambda least: F.filter(starts, lambda i: at_edge(least, i)))
+        return F.transform(chosen, lambda i: F.struct(i.alias("position"), F.xxhash64(F.slice(units, i, run)).alias("hash")))
+
+    def whole(units: Column) -> Column:
+        only = F.array(F.struct(F.lit(1).alias("position"), F.xxhash64(units).alias("hash")))
+        return F.when(F.size(units) >= run, choose(units)).otherwise(F.slice(only, 1, F.least(F.size(units), F.lit(1))))
+
+    return _once(F.transform(units, lambda unit: F.xxhash64(unit)), whole)
+
+
+def anchors(text: Column, words: tuple[int, int] = WORDS, characters: tuple[int, int] = CHARACTERS) -> Column:
+    """The closed syncmers of ``text``: an array of (position, hash), positions counted from 1.
+
+    Words are counted, or characters other than blanks in a text that has too
+    few words for a run or hardly any blanks.  A text too short for a run of
+    characters is one anchor; a null or blank text has none.
+    """
+    text = F.coalesce(text, F.lit(""))
+    found = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
-    def whole(words: Column) -> Column:
-        only = F.array(F.struct(F.lit(1).alias("position"), F.xxhash64(words).alias("hash")))
-        return F.when(F.size(words) >= run, choose(words)).otherwise(F.slice(only, 1, F.least(F.size(words), F.lit(1))))
+    def by_kind(found: Column) -> Column:
+        unspaced = (F.size(found) < words[0]) | (F.size(found) * LONG_WORD < F.char_length(text))
+        single = F.regexp_extract_all(text, F.lit(CHARACTER), F.lit(0))
+        return F.when(unspaced, _chosen(single, *characters)).otherwise(_chosen(found, *words))
 
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-    return _once(F.transform(found, lambda word: F.xxhash64(word)), whole)
+    return _once(found, by_kind)
 
 
 def fingerprint(found: Column) -> Column:
