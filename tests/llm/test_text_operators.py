@@ -66,6 +66,21 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(row["doc_id"] for row in kept.collect()) == sorted(set(group.values()))
 
 
+def test_repeated_rows_and_rows_without_id(spark, pieces):
+    # made-up rows: copies that repeat an id, that share an id with another text, and that have none
+    one, two, three = (" ".join(random.Random(i).choices(WORDS["en"], k=80)) for i in range(3))
+    rows = [(5, one), (5, one), (5, one), (5, two), (3, two), (None, one), (None, three), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    key = lambda row: (row[0] is None, row[0] or 0, row[1])
+    assert sorted(map(tuple, without_near_duplicates(docs).collect()), key=key) == [(3, two), (5, one), (None, three)]
+    assert {tuple(row)[::2] for row in near_duplicates(docs).collect()} == {(5, 5), (5, 3), (3, 3), (None, 5), (None, None)}
+    labelled = docs.withColumn("lang", F.lit("en"))
+    kept = language.in_known_language(labelled.union(spark.createDataFrame([(5, "12", "en")], labelled.schema)), language.train(labelled, pieces))
+    assert sorted((tuple(row)[:2] for row in kept.collect()), key=key) == sorted(rows, key=key)
+    mixed = mixing.mixed_documents(docs.withColumn("source", F.lit("s")))
+    assert {tuple(row)[:2] for row in mixed.collect()} == set(rows)
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates(empty).collect() == []
 
@@ -192,10 +207,32 @@ def test_fingerprints(spark, docs):
     near = [row[0] for row in pairs.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()]
     assert near[0] > 0.9 and near[1] < 0.1 and near[2:] == [1.0, 0.0]
     # A passage has the same anchors wherever it stands, at shifted positions.
-    words = "one two three four five six seven eight nine ten eleven twelve"
+    words = " ".join(f"word{i}" for i in range(50))
     moved = spark.createDataFrame([(words,), ("zero nil " + words,)], "t string").select(fingerprints.anchors(F.col("t"))).collect()
     here, there = ({(a["position"], a["hash"]) for a in row[0]} for row in moved)
-    assert {(p + 2, h) for p, h in here} <= there
+    assert len(here) > 2 and {(p + 2, h) for p, h in here} <= there
+
+
+def test_anchors_are_closed_syncmers(spark):
+    # made-up texts: common words that repeat, one long text without blanks, and one of few words
+    draw = random.Random(4)
+    spaced = " ".join(draw.choice("the of and to in a is that for it as was with be by on not he".split()) for _ in range(300))
+    unspaced = "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(3000))
+    few = "a short note about nothing in particular, that is all"
+    cases = [(spaced, spaced.split(), fingerprints.WORDS), (unspaced, list(unspaced), fingerprints.CHARACTERS), (few, list(few.replace(" ", "")), fingerprints.CHARACTERS)]
+    for text, units, (run, inner) in cases:
+        parts = [units[i : i + inner] for i in range(len(units) - inner + 1)]
+        hashed = spark.createDataFrame([(parts,)], "p array<array<string>>").select(
+            F.transform("p", lambda part: F.xxhash64(F.transform(part, lambda unit: F.xxhash64(unit))))
+        ).first()[0]
+        windows = [hashed[i : i + run - inner + 1] for i in range(len(units) - run + 1)]
+        expected = [i for i, window in enumerate(windows, 1) if min(window) in (window[0], window[-1])]
+        found = spark.createDataFrame([(text,)], "t string").select(fingerprints.anchors(F.col("t"))).first()[0]
+        assert [a["position"] for a in found] == expected and expected
+    near = spark.createDataFrame([(unspaced, "x" + unspaced), (few, few + "!")], "a string, b string").select(
+        fingerprints.likeness(fingerprints.anchors(F.col("a")), fingerprints.anchors(F.col("b")))
+    ).collect()
+    assert near[0][0] > 0.95 and near[1][0] > 0.5
 
 
 def test_long_texts_are_compared_in_full(spark):

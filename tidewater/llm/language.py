@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.storage import Scratch
@@ -268,6 +268,19 @@ def train(labelled: DataFrame, pieces: Pieces, texts_per_language: int = TEXTS_P
     return LanguageModel(languages, pieces, chances)
 
 
+def _judge_all(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
+    """Languages and scores of a batch's texts, a bounded amount of text at a time."""
+    names, scores, start, size = [], [], 0, 0
+    for i, text in enumerate(texts, 1):
+        size += len(text or "")
+        if size >= TEXT_AT_ONCE or i == len(texts):
+            more, sure = model.judge(texts[start:i])
+            names += more
+            scores += sure.tolist()
+            start, size = i, 0
+    return names, scores
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score) for every row of ``docs``, judged by its whole text alone.
 
@@ -278,22 +291,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            names, scores, start, size = [], [], 0, 0
-            for i, text in enumerate(texts, 1):
-                size += len(text or "")
-                if size >= TEXT_AT_ONCE or i == len(texts):
-                    more, sure = model.judge(texts[start:i])
-                    names += more
-                    scores += sure.tolist()
-                    start, size = i, 0
+            names, scores = _judge_all(batch["text"].to_pylist(), model)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judged, "doc_id long, lang_pred string, score double")
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text has a language that the model gives at least ``least_score``."""
-    sure: Column = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)
-    kept = identify(docs, model).filter(sure).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """The rows of ``docs`` whose text has a language that the model gives at least ``least_score``.
+
+    Each row is judged on its own, so repeated rows and rows without an id
+    stay or go by their own texts.
+    """
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = _judge_all(batch["text"].to_pylist(), model)
+            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)

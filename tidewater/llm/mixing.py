@@ -120,8 +120,8 @@ def mix(
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, passes: int = PASSES) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it is taken, sorted by finish time.
 
-    Rows that repeat a doc_id are taken equally often, each as a row of its own.
+    Rows that share a doc_id, or have none, are taken equally often, each as a row of its own.
     """
     taken = mix(docs, weights, passes).filter("taken")
     times = taken.groupBy(F.col("doc_id").alias("_taken"), F.col("pass").alias("_pass")).agg(F.min("finish").alias("_finish"))
-    return docs.join(times, docs["doc_id"] == times["_taken"]).sort("_finish", "_taken").select(*(docs[c] for c in docs.columns))
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["_taken"])).sort("_finish", "_taken").select(*(docs[c] for c in docs.columns))

@@ -107,15 +107,15 @@ def tree_links(values: list[int], distance: int) -> list[int]:
 
 
 def _shard_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) inside each shard; the rows arrive sorted by shard."""
+    """Links (a, b) between the fingerprints of each shard; the rows arrive sorted by shard."""
 
     def links(rows: np.ndarray) -> pa.RecordBatch:
         starts = np.flatnonzero(np.diff(rows[0], prepend=rows[0][0] - 1))
         ends = np.append(starts[1:], rows.shape[1])
         pairs = []
         for start, end in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-            nodes = rows[2, start:end].tolist()
-            roots = tree_links((rows[1, start:end]).view(np.uint64).tolist(), distance)
+            nodes = rows[1, start:end].tolist()
+            roots = tree_links(rows[1, start:end].view(np.uint64).tolist(), distance)
             pairs += [(nodes[i], nodes[root]) for i, root in enumerate(roots) if root != i]
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
@@ -141,27 +141,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distanc
     ``fingerprint`` is a signed long.  ``component_id`` is the smallest doc_id
     that can be reached over links of at most ``distance`` differing bits.
     Null and empty texts, and those of blanks only, have fingerprint 0 and are
-    linked like any other; rows that repeat a doc_id are linked through their
-    fingerprints.  An empty table gives an empty result.  Other columns of
-    ``docs`` are not read.
+    linked like any other.  Rows that repeat a doc_id, or have none, are linked
+    through their fingerprints; a group without any id has none either.  An
+    empty table gives an empty result.  Other columns of ``docs`` are not read.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     marked = scratch.keep(fingerprints(docs, shingle_words))
-    distinct = scratch.keep(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    distinct = scratch.keep(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     shards = (
-        distinct.select(F.explode(shard_keys("fingerprint", distance)).alias("shard"), "fingerprint", "node")
+        distinct.select(F.explode(shard_keys("fingerprint", distance)).alias("shard"), "fingerprint")
         .repartition("shard")
         .sortWithinPartitions("shard")
     )
     linked = components(shards.mapInArrow(partial(_shard_links, distance=distance), "a long, b long"), scratch)
-    groups = distinct.join(linked, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    grouped = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
     )
+    named = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    groups = grouped.join(named, "group").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the smallest of their group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words, distance)
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["_kept"], "left_semi")
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat that id the first stored one stays; a row without an
+    id stays only if its group has no id.
+    """
+    scratch = Scratch(docs.sparkSession, "one-of-each-group")
+    row = max(docs.columns, key=len) + "_row"  # longer than every name in use, so it cannot clash
+    rows = scratch.keep(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, distance)
+    ids = rows.select(F.col(row).alias("number"), F.col("doc_id").alias("id"))
+    order = F.struct(F.col("id").isNull(), "id", "number")
+    first = groups.join(ids, groups["doc_id"] == ids["number"]).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first.number").alias(row)), row, "left_semi").select(*docs.columns)
