@@ -223,7 +223,7 @@ def test_anchors_are_closed_syncmers(spark):
     for text, units, (run, inner) in cases:
         parts = [units[i : i + inner] for i in range(len(units) - inner + 1)]
         hashed = spark.createDataFrame([(parts,)], "p array<array<string>>").select(
-            F.transform("p", lambda part: F.xxhash64(F.transform(part, lambda unit: F.xxhash64(unit))))
+            F.transform("p", lambda part: F.xxhash64(F.transform(part, lambda unit: F.xxhash64(unit))) if inner > 1 else F.xxhash64(part[0]))
         ).first()[0]
         windows = [hashed[i : i + run - inner + 1] for i in range(len(units) - run + 1)]
         expected = [i for i, window in enumerate(windows, 1) if min(window) in (window[0], window[-1])]

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Lengths of the runs and inner runs, in words and in characters.
-WORDS = (12, 2)
+WORDS = (12, 1)
 CHARACTERS = (24, 4)
 #: A text with longer words than this on average is taken as one without blanks.
 LONG_WORD = 32
@@ -31,20 +31,39 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _smallest(hashes: Column, size: int, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``use(f)`` with ``f(i)`` the smallest of the ``size`` hashes from position ``i`` (from 0) on.
+
+    Minima of 2, 4, 8, ... neighbours are each made from two of the step before.
+    """
+
+    def widen(least: Column, width: int) -> Column:
+        if width * 2 > size:
+            return use(lambda i: F.least(F.get(least, i), F.get(least, i + (size - width))))
+        return _once(F.transform(least, lambda value, i: F.least(value, F.get(least, i + width))), lambda wider: widen(wider, width * 2))
+
+    return widen(hashes, 1)
+
+
 def _chosen(units: Column, run: int, inner: int) -> Column:
     """The closed syncmers among the runs of ``units``, an array of hashes."""
     span = run - inner
 
     def inner_hashes(units: Column) -> Column:
+        if inner == 1:
+            return units
         return F.transform(F.sequence(F.lit(1), F.size(units) - (inner - 1)), lambda i: F.xxhash64(F.slice(units, i, inner)))
 
-    def at_edge(least: Column, i: Column) -> Column:
-        return F.least(F.get(least, i - 1), F.get(least, i - 1 + span)) == F.array_min(F.slice(least, i, span + 1))
-
     def choose(units: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(units) - (run - 1))
-        chosen = _once(inner_hashes(units), lambda least: F.filter(starts, lambda i: at_edge(least, i)))
-        return F.transform(chosen, lambda i: F.struct(i.alias("position"), F.xxhash64(F.slice(units, i, run)).alias("hash")))
+        starts = F.sequence(F.lit(0), F.size(units) - run)
+
+        def at_edge(hashes: Column) -> Column:
+            edge = lambda i: F.least(F.get(hashes, i), F.get(hashes, i + span))
+            return _smallest(hashes, span + 1, lambda smallest: F.filter(starts, lambda i: edge(i) == smallest(i)))
+
+        return F.transform(_once(inner_hashes(units), at_edge), lambda i: F.struct(
+            (i + 1).alias("position"), F.xxhash64(F.slice(units, i + 1, run)).alias("hash")
+        ))
 
     def whole(units: Column) -> Column:
         only = F.array(F.struct(F.lit(1).alias("position"), F.xxhash64(units).alias("hash")))
