@@ -52,6 +52,22 @@ def test_nearest_of_vectors_of_any_length(spark):
     assert {q: [r["vec_id"] for r in sorted(rows, key=lambda r: r["rank"]) if r["query_id"] == q] for q in expected} == expected
 
 
+def test_nearest_in_many_tasks(spark, monkeypatch):
+    """Queries meet the vectors also where every group has a task of its own."""
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(300)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 40)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = neighbours.nearest(df, df.filter("vec_id % 10 = 0"), k=5).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    expected = nearest_by_force(rows, rows[::10], 5)
+    assert {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in expected} == expected
+
+
 def test_relaxed_search_keeps_most_neighbours():
     points = np.random.default_rng(3).normal(size=(5000, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)

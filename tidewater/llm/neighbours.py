@@ -167,15 +167,16 @@ def nearest(
     # One row for every half power of two among the lengths: a few thousand at most.
     counted = point.groupBy("width", "band").agg((F.floor(F.count("*") / SHARD_VECTORS) + 1).alias("shards")).collect()
     bands = vectors.sparkSession.createDataFrame(counted, "width int, band long, shards long")
-    blocks = queries.count() // BLOCK_QUERIES + 1
+    # Both sides are dealt to tasks by a hash of the keys, which differs between int and long: shard and block are long.
+    blocks = F.lit(queries.count() // BLOCK_QUERIES + 1).cast("long")
     dealt = (
         point.join(F.broadcast(bands), ["width", "band"])
         .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.col("shards")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .select("width", "band", "shard", "block", "vec_id", "embedding")
     )
     places = bands.select("width", "band", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)).alias("shard"))
-    asked = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).join(F.broadcast(places), "width")
+    asked = asking.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)).join(F.broadcast(places), "width")
 
     def search(queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         return search_shard(queries, shard, k, factor)
