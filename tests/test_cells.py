@@ -116,6 +116,17 @@ def test_recommendations_do_not_depend_on_slices(spark, small_dir):
     assert whole.count() > 0 and sorted(sliced.collect()) == sorted(whole.collect())
 
 
+@pytest.mark.parametrize("block_rows, part_links", [(40, 500), (10_000, 1_000_000)])
+def test_recommendations_shuffle_no_row_for_every_user_and_product(spark, small_dir, block_rows, part_links):
+    whole = jobs.product_recommendations_job(spark, small_dir)
+    held = Workspace.for_inputs(spark, small_dir).read("products_held")
+    cut = jobs.recommend_products(held, block_rows=block_rows, part_links=part_links)
+    assert whole.count() > 0 and sorted(cut.collect()) == sorted(whole.collect())
+    # Users and products only meet inside tasks: no later step joins or adds up their scores.
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(" not in plan and "score" not in plan.split("FlatMapCoGroupsInPandas", 1)[1].split("\n", 1)[1]
+
+
 def test_a_lookup_opens_only_files_that_can_hold_the_user(spark, scratch):
     def records(users, value):
         """One made-up record per user."""

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.key_ranges import describe_files, in_key_order, key_files, read_between, read_files
 from tidewater.operators.lineage import written_once
 from tidewater.operators.pairs import SLICE_ROWS, pairs_within
+from tidewater.operators.recommend import BLOCK_ROWS, PART_LINKS, recommend
 from tidewater.operators.tables import replace_table, restore_table, snapshot_table
 from tidewater.operators.workspace import Workspace
 from tidewater.sources.cells import CELL_KEY, CELL_SCHEMA, decode_records, distinct_cells, explode_cells, split_by_family
@@ -136,39 +137,28 @@ def products_held(cells: DataFrame) -> DataFrame:
     )
 
 
-def recommend_products(held: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def recommend_products(
+    held: DataFrame, slice_rows: int = SLICE_ROWS, block_rows: int = BLOCK_ROWS, part_links: int = PART_LINKS
+) -> DataFrame:
     """Per user, the products that users with the same products had most often, best first.
 
     ``held`` is read several times, so it should be a stored table.  Users with
-    more than ``slice_rows`` products, and products with more users than that,
-    are cut into slices that separate tasks can join.
+    more than ``slice_rows`` products are cut into slices that separate tasks
+    can pair; ``block_rows`` and ``part_links`` bound the tasks that score.
     """
     sizes = held.groupBy("user").agg(F.count(F.lit(1)).alias("products"))
     pairs = pairs_within(held.join(sizes, "user"), "user", "product", "products", slice_rows)
     counted = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
     shared = counted.select(F.inline(F.array(*(
-        F.struct(F.col(a).alias("product"), F.col(b).alias("other"), "users")
+        F.struct(F.col(a).alias("item"), F.col(b).alias("other"), F.col("users").alias("weight"))
         for a, b in (("item_a", "item_b"), ("item_b", "item_a"))
     ))))
-    slices = held.groupBy("product").agg(F.ceil(F.count(F.lit(1)) / F.lit(slice_rows)).cast("int").alias("slices"))
-    holders = held.join(slices, "product").select(
-        "user", "product", F.pmod(F.xxhash64("user"), F.col("slices")).cast("int").alias("slice")
-    )
-    repeated = shared.join(slices, "product").select(
-        "product", "other", "users", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    )
-    scored = (
-        holders.join(repeated, ["product", "slice"])
-        .groupBy("user", F.col("other").alias("product"))
-        .agg(F.sum("users").alias("score"))
-        .join(held, ["user", "product"], "left_anti")
-    )
-    best = Window.partitionBy("user").orderBy(F.desc("score"), "product")
-    return (
-        scored.withColumn("rank", F.row_number().over(best))
-        .filter(F.col("rank") <= RECOMMENDED_PRODUCTS)
-        .select("user", "rank", "product", "score")
+    products = held.select("product").distinct().count()
+    met = sizes.agg(F.sum(F.col("products").cast("double") * (F.col("products") - 1))).first()[0] or 0
+    best = recommend(
+        held.select("user", F.col("product").alias("item")), shared, int(min(products**2, met)), RECOMMENDED_PRODUCTS, block_rows, part_links
     )
+    return best.withColumnRenamed("item", "product")
 
 
 def import_rejects(records: DataFrame, families_by_prefix: dict[str, list[str]]) -> DataFrame:
