@@ -8,8 +8,10 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import sf_dir
+from tidewater.operators import density
 from tidewater.operators.components import components
 from tidewater.operators.density import dense_groups
 from tidewater.operators.lineage import WrittenTables
@@ -87,6 +89,21 @@ def test_crowded_cells_are_cut(spark, point_pairs):
         assert {frozenset(group) for group in groups.values()} == expected
 
 
+def test_only_pairs_at_the_radius_need_the_great_circle_formula(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    points = np.round(np.array([-74.0, 40.7]) + draw.normal(0, 0.003, (400, 2)), 6)
+    monkeypatch.setattr(density, "haversine_m", lambda *_: F.lit(math.inf))
+    with WrittenTables(spark, "lines") as tables:
+        rows = [(x, y, 1) for x, y in np.unique(points, axis=0).tolist()]
+        found = density.dense_groups(spark.createDataFrame(rows, "lon double, lat double, n long"), (-75.0, 40.0, -73.0, 42.0), 100.0, 6, tables).collect()
+    groups: dict[int, set] = {}
+    for row in found:
+        groups.setdefault(row["place"], set()).add((row["lon"], row["lat"]))
+    distinct = np.unique(points, axis=0)
+    expected = {frozenset(map(tuple, distinct[list(group)].tolist())) for group in brute_force(distinct, 100, 6)}
+    assert expected and {frozenset(group) for group in groups.values()} == expected
+
+
 def test_components(spark):
     links = [(k + 1, k) for k in range(40)] + [(100, 102), (102, 101), (100, 102), (7, 7), (500, 500)]
     with WrittenTables(spark, "links") as tables:

@@ -19,7 +19,7 @@ the answer is that of comparing every point with every other.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil, cos, degrees, radians, sqrt
+from math import ceil, cos, degrees, radians, sin, sqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,9 +112,19 @@ def _few_points(pairs: DataFrame, level: int, point_pairs: int) -> bool:
 
 
 def _close_points(pairs: DataFrame, placed: DataFrame, level: int, radius_m: float) -> DataFrame:
-    """The pairs of points within the radius, of the cells in ``pairs``."""
-    points = placed.select(*_at(level), "lon", "lat", "n")
-    near = haversine_m("alon", "alat", "blon", "blat") <= radius_m
+    """The pairs of points within the radius, of the cells in ``pairs``.
+
+    The straight line between two points on a sphere of radius one takes a few
+    products; only pairs right at the radius need the great-circle formula.
+    """
+    lon, lat = F.radians("lon"), F.radians("lat")
+    line = [(F.cos(lat) * F.cos(lon)).alias("u"), (F.cos(lat) * F.sin(lon)).alias("v"), F.sin(lat).alias("w")]
+    points = placed.select(*_at(level), "lon", "lat", "n", *line)
+    u, v, w = (F.col(f"a{c}") - F.col(f"b{c}") for c in "uvw")
+    apart, reach = u * u + v * v + w * w, (2 * sin(radius_m / EARTH_RADIUS_M / 2)) ** 2
+    near = (apart < reach * (1 - MARGIN)) | (
+        (apart <= reach * (1 + MARGIN)) & (haversine_m("alon", "alat", "blon", "blat") <= radius_m)
+    )
     return pairs.join(_named(points, "a"), A).join(_named(points, "b"), B).filter(near)
 
 
