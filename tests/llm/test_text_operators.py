@@ -351,3 +351,13 @@ def test_token_totals_are_additive_and_idempotent(docs, spark, scratch):
     direct.commit("only", signed(docs.filter("doc_id % 2 != 0"), 1), "v1", ranks)
     key = lambda row: tuple(map(str, row))
     assert sorted(totals.totals().collect(), key=key) == sorted(direct.totals().collect(), key=key)
+
+
+def test_grams_hold_each_byte_and_those_before_it():
+    texts = [language_model.tokens_of(text) for text in (None, "", "a", "É\xff\u4e2d x", "some longer  Text")]
+    expected = []
+    for tokens in texts:
+        data = b" " * language_model.DEPTH + b" ".join(tokens)
+        expected.append([int.from_bytes(data[i : i + language_model.DEPTH + 1], "big") for i in range(len(data) - language_model.DEPTH)])
+    found, lengths = language_model.grams(texts)
+    assert found.tolist() == sum(expected, []) and lengths.tolist() == list(map(len, expected))

@@ -21,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,12 +49,13 @@ def grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """
     data = [b" " * DEPTH + b" ".join(tokens) for tokens in texts]
     lengths = np.fromiter(map(len, data), np.int64, len(data))
-    flat = np.frombuffer(b"".join(data), np.uint8).astype(np.int64)
-    packed = np.zeros(len(flat), np.int64)
-    for back in range(DEPTH + 1):
-        packed[back:] |= flat[: len(flat) - back] << 8 * back
-    first = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return packed[np.arange(len(flat)) - first >= DEPTH], lengths - DEPTH
+    # The eight bytes from every place on as one big-endian number; a gram is its first DEPTH + 1 bytes.
+    flat = b"".join([*data, bytes(8)])
+    windows = np.ndarray(lengths.sum(), ">i8", flat, strides=(1,))
+    whole = np.ones(len(windows), bool)
+    for back in range(1, DEPTH + 1):
+        whole[np.cumsum(lengths) - back] = False
+    return windows[whole].astype(np.int64) >> 8 * (7 - DEPTH) & (1 << 8 * (DEPTH + 1)) - 1, lengths - DEPTH
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -204,19 +206,18 @@ def score_texts(
     frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 0.5).tolist()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        padded_keys, padded_costs = np.append(keys, -1), np.append(known_costs, 0.0)
+        # Looking a gram up by its hash takes a fraction of the time of a search in the sorted keys.
+        places, padded_costs = pd.Index(keys), np.append(known_costs, 0.0)
         for batch, texts in _portions(batches):
             packed, lengths = grams(texts)
             ends = np.cumsum(lengths)
-            asked, place = np.unique(packed, return_inverse=True)
-            at = np.searchsorted(keys, asked)
-            hit = padded_keys[at] == asked
-            scores = np.add.reduceat(np.where(hit, padded_costs[at], 0.0)[place], ends - lengths)
-            rare = np.flatnonzero(~hit[place])
+            at = places.get_indexer(packed)
+            scores = np.add.reduceat(padded_costs[at], ends - lengths)
+            rare = np.flatnonzero(at < 0)
             rare_ends = np.searchsorted(rare, np.append(0, ends)).astype(np.int32)
             rows = []
             for tokens in texts:
-                logs = [frequent.get(token) for token in tokens]
+                logs = list(map(frequent.get, tokens))
                 unknown = [token for token, value in zip(tokens, logs) if value is None] if None in logs else []
                 rows.append((len(tokens), len(tokens) - len(unknown), sum(filter(None, logs)), unknown))
             n_tokens, n_known, logs, rare_words = zip(*rows)
