@@ -7,10 +7,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,6 +149,41 @@ def test_language_without_labels(docs, empty, pieces):
     assert {row["lang_pred"] for row in language.identify(docs, model).collect()} == {"und"}
 
 
+@pytest.fixture(scope="module")
+def many_words(pieces):
+    """A batch of made-up texts with 50,000 different words, and a model of eight languages with random chances."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmno", k=rng.randint(4, 14))) for _ in range(50_000)]
+    batch = pa.RecordBatch.from_pydict({"text": [None, "", *(" ".join(words[i : i + 100]) for i in range(0, len(words), 100)), "1 2"]})
+    chances = np.random.default_rng(8).random((len(pieces) + 1, 8))
+    chances[0] = 0
+    return batch, language.LanguageModel([f"l{k}" for k in range(8)], pieces, chances / chances.sum(axis=0))
+
+
+def test_judging_many_words_takes_little_memory(many_words):
+    batch, model = many_words
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part, _, _ in language._judged(iter([batch]), model))
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000
+    finally:
+        tracemalloc.stop()
+    assert rows == batch.num_rows
+
+
+def test_languages_do_not_depend_on_what_is_judged_together(many_words, monkeypatch):
+    batch, model = many_words
+    names, scores = language.Judge(model).judge(batch["text"].to_pylist())
+    monkeypatch.setattr(language, "TEXT_AT_ONCE", 20_000)
+    monkeypatch.setattr(language, "LOGS_AT_ONCE", 1000)
+    monkeypatch.setattr(language, "LOGS_KEPT", 50_000)
+    parts = list(language._judged(iter([batch.slice(0, 0), batch]), model))
+    assert len(parts) > 10
+    assert pa.Table.from_batches([part for part, _, _ in parts]).equals(pa.Table.from_batches([batch]))
+    assert [name for _, some, _ in parts for name in some] == names
+    assert np.concatenate([some for _, _, some in parts]).tolist() == scores.tolist()
+
+
 def test_packing_keeps_every_token_once(docs):
     path = packing.default_tokenizer()
     tokenizer = packing.WordIds(path).tokenizer

@@ -16,9 +16,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +36,11 @@ ROUNDS = 3
 SMOOTHING = 0.01
 #: Longer runs of letters are scored in blocks of so many letters.
 WORD_LETTERS = 64
-#: Characters of text, and distinct words, that a task looks at together.
-TEXT_AT_ONCE = 4_000_000
-WORDS_AT_ONCE = 100_000
+#: Bytes of text that a task looks at together.
+TEXT_AT_ONCE = 1_000_000
+#: Log-likelihoods, one for each word and language, that a task computes together and that it remembers.
+LOGS_AT_ONCE = 1 << 15
+LOGS_KEPT = 1 << 18
 #: The answer for a text without letters.
 UNDETERMINED = "und"
 
@@ -188,27 +192,63 @@ class LanguageModel:
     pieces: Pieces
     chances: np.ndarray
 
+
+class Numbers(dict):
+    """Gives every word that is asked for the first time the next number, from 0."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class Judge:
+    """Applies a model to texts.
+
+    Words recur, so the log-likelihoods of those met are remembered until
+    there are more than LOGS_KEPT; then all are forgotten.
+    """
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self._forget()
+
+    def _forget(self) -> None:
+        #: The number of a word is its row in ``logs``.
+        self.numbers = Numbers()
+        self.logs = np.zeros((0, len(self.model.languages)))
+
+    def _add_logs(self) -> None:
+        """Compute the rows of ``logs`` that the words numbered last still lack."""
+        words = list(islice(self.numbers, len(self.logs), None))
+        logs = np.empty((len(words), self.logs.shape[1]))
+        by_length = sorted(range(len(words)), key=lambda i: len(words[i]))
+        size = -(-LOGS_AT_ONCE // self.logs.shape[1])
+        for start in range(0, len(words), size):
+            some = by_length[start : start + size]
+            logs[some] = Lattice([words[i] for i in some], self.model.pieces).forward(self.model.chances)[0]
+        self.logs = np.concatenate([self.logs, logs])
+
     def judge(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of every text and its share of the likelihood; UNDETERMINED and 0 without letters."""
-        words = [LETTERS.findall(text.lower()) if text else [] for text in texts]
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        if not self.languages or not sizes.sum():
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        number: dict[str, int] = {}
-        codes = np.fromiter((number.setdefault(w, len(number)) for own in words for w in own), np.int64, sizes.sum())
-        distinct = list(number)
-        logs = np.concatenate([
-            Lattice(distinct[i : i + WORDS_AT_ONCE], self.pieces).forward(self.chances)[0]
-            for i in range(0, len(distinct), WORDS_AT_ONCE)
-        ])
-        some = np.flatnonzero(sizes)
-        total = np.add.reduceat(logs[codes], (np.cumsum(sizes) - sizes)[some])
+        names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        if not self.model.languages:
+            return names, scores
+        if self.logs.size > LOGS_KEPT:
+            self._forget()
+        words = [
+            np.fromiter(map(self.numbers.__getitem__, LETTERS.findall(text.lower() if text else "")), np.int32)
+            for text in texts
+        ]
+        self._add_logs()
+        some = [i for i, own in enumerate(words) if len(own)]
+        if not some:
+            return names, scores
+        total = np.concatenate([np.add.reduceat(self.logs[words[i]], [0]) for i in some])
         share = np.exp(total - total.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
-        names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         scores[some] = share.max(axis=1)
-        for i, best in zip(some.tolist(), share.argmax(axis=1).tolist()):
-            names[i] = self.languages[best]
+        for i, best in zip(some, share.argmax(axis=1).tolist()):
+            names[i] = self.model.languages[best]
         return names, scores
 
 
@@ -268,17 +308,17 @@ def train(labelled: DataFrame, pieces: Pieces, texts_per_language: int = TEXTS_P
     return LanguageModel(languages, pieces, chances)
 
 
-def _judge_all(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
-    """Languages and scores of a batch's texts, a bounded amount of text at a time."""
-    names, scores, start, size = [], [], 0, 0
-    for i, text in enumerate(texts, 1):
-        size += len(text or "")
-        if size >= TEXT_AT_ONCE or i == len(texts):
-            more, sure = model.judge(texts[start:i])
-            names += more
-            scores += sure.tolist()
-            start, size = i, 0
-    return names, scores
+def _judged(
+    batches: Iterator[pa.RecordBatch], model: LanguageModel
+) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray]]:
+    """The rows of ``batches`` with their languages and scores, a bounded amount of text at a time."""
+    judge = Judge(model)
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
+            part = batch.slice(start, end - start)
+            yield part, *judge.judge(part["text"].to_pylist())
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -290,9 +330,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = _judge_all(batch["text"].to_pylist(), model)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+        for part, names, scores in _judged(batches, model):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judged, "doc_id long, lang_pred string, score double")
 
@@ -305,8 +344,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float
     """
 
     def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = _judge_all(batch["text"].to_pylist(), model)
-            yield batch.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
+        for part, names, scores in _judged(batches, model):
+            yield part.filter(pa.array([n != UNDETERMINED and s >= least_score for n, s in zip(names, scores)], pa.bool_()))
 
     return docs.mapInArrow(known, docs.schema)
