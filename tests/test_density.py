@@ -104,6 +104,30 @@ def test_only_pairs_at_the_radius_need_the_great_circle_formula(spark, monkeypat
     assert expected and {frozenset(group) for group in groups.values()} == expected
 
 
+def test_close_points_are_counted_where_they_are_compared(spark):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with WrittenTables(spark, "counts") as tables:
+            grid = density.Grid((-75.0, 40.0, -73.0, 42.0), 100.0)
+            points = spark.createDataFrame([(-74.0 + k / 2000, 40.7, 1) for k in range(9)], "lon double, lat double, n long")
+            plan = density.busy_points(tables.keep(grid.place(points)), grid, 3, tables)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "SortMergeJoin" in plan and "hashpartitioning(alon" not in plan
+
+
+def test_odd_pickups(spark):
+    near = [(1, -74.0, 40.7), (2, -74.0, 40.7), (3, -74.0005, 40.7), (4, -73.9995, 40.7)]
+    odd = [(4, -73.9995, 40.7), (5, None, 40.7), (6, -74.0, None), (7, None, None), (8, -74.0, 40.0), (9, 0.0, 0.0), (10, math.nan, 40.7)]
+    table = spark.createDataFrame(near + odd, "ride int, pickup_longitude double, pickup_latitude double")
+    with WrittenTables(spark, "odd") as tables:
+        found = trips.pickup_hotspots(table, tables).collect()
+    assert [tuple(row)[:3] for row in found] == [(-74.0005, 40.7, 4)]
+    with WrittenTables(spark, "none") as tables:
+        assert trips.pickup_hotspots(table.filter("ride > 4"), tables).collect() == []
+
+
 def test_components(spark):
     links = [(k + 1, k) for k in range(40)] + [(100, 102), (102, 101), (100, 102), (7, 7), (500, 500)]
     with WrittenTables(spark, "links") as tables:

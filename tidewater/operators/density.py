@@ -10,7 +10,7 @@ the square of the crowd, so whole cells of a grid are compared first:
   look at their points;
 * only where that leaves a cell open are the cells in question cut into 4 by 4
   smaller ones, and so on; single points are compared last, between cells that
-  hold few.
+  hold few, and a point goes only to cells that reach into its radius.
 
 So the crowded middle of a city costs no more than its number of cells, and
 the answer is that of comparing every point with every other.
@@ -19,7 +19,7 @@ the answer is that of comparing every point with every other.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil, cos, degrees, radians, sin, sqrt
+from math import ceil, cos, degrees, radians, sqrt, tan
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,13 +60,13 @@ class Grid:
         number = lambda value, start, size: F.floor((F.col(value) - start) / size * 4**LEVELS).cast("long")
         return points.withColumns({"x": number("lon", self.region[0], self.width), "y": number("lat", self.region[1], self.height)})
 
-    def neighbours(self, cells: DataFrame) -> DataFrame:
+    def neighbours(self, a_cells: DataFrame, b_cells: DataFrame) -> DataFrame:
         """Pairs of whole cells that may hold points within the radius, each cell with itself included."""
         narrowing = min(cos(radians(lat)) for lat in self.region[1::2]) / max(cos(radians(lat)) for lat in self.region[1::2])
         across, up = ceil(1.5 / narrowing), 2
         reach = F.explode(F.sequence(F.col("ax") - across, F.col("ax") + across))
-        near = _named(cells, "a").withColumn("bx", reach).withColumn("by", F.explode(F.sequence(F.col("ay") - up, F.col("ay") + up)))
-        return near.join(_named(cells, "b"), B)
+        near = a_cells.withColumn("bx", reach).withColumn("by", F.explode(F.sequence(F.col("ay") - up, F.col("ay") + up)))
+        return near.join(b_cells, B)
 
     def compare(self, pairs: DataFrame, level: int) -> DataFrame:
         """The pairs that are not apart, with ``inside`` where all their points are within the radius."""
@@ -82,6 +82,35 @@ class Grid:
         farthest = metres(dx + 1, dy + 1, F.greatest(*shrink))
         return pairs.filter(nearest <= self.radius_m * (1 + MARGIN)).withColumn("inside", farthest <= self.radius_m * (1 - MARGIN))
 
+    @property
+    def reach(self) -> float:
+        """The radius in degrees of latitude."""
+        return degrees(self.radius_m / EARTH_RADIUS_M)
+
+    @property
+    def slack(self) -> float:
+        """By what share a square of a flat distance may be off, if it takes the width of a degree from one of both points."""
+        return MARGIN + radians(self.reach) * max(abs(tan(radians(lat))) for lat in self.region[1::2])
+
+    def touched(self, level: int) -> Column:
+        """Whether a cell a reaches into the radius of a point b."""
+
+        def gap(cell: str, value: str, start: float, size: float) -> Column:
+            before = F.lit(start) + F.col(cell) * (size / 4**level) - F.col(value)
+            return F.greatest(before, -before - size / 4**level, F.lit(0.0))
+
+        across = gap("ax", "blon", self.region[0], self.width) * F.col("bshrink")
+        up = gap("ay", "blat", self.region[1], self.height)
+        return across * across + up * up <= self.reach**2 * (1 + self.slack)
+
+    def close(self) -> Column:
+        """Whether points a and b are within the radius; only pairs right at it need the great-circle formula."""
+        across, up = (F.col("alon") - F.col("blon")) * F.col("ashrink"), F.col("alat") - F.col("blat")
+        apart = across * across + up * up
+        return (apart < self.reach**2 * (1 - self.slack)) | (
+            (apart <= self.reach**2 * (1 + self.slack)) & (haversine_m("alon", "alat", "blon", "blat") <= self.radius_m)
+        )
+
 
 def _named(cells: DataFrame, side: str) -> DataFrame:
     return cells.select(*(F.col(c).alias(side + c) for c in cells.columns))
@@ -96,13 +125,12 @@ def _cells(placed: DataFrame, level: int) -> DataFrame:
     return placed.groupBy(*_at(level)).agg(F.sum("n").alias("n"), F.count("*").alias("points"))
 
 
-def _cut(pairs: DataFrame, cells: DataFrame, carried: list[str]) -> DataFrame:
-    """Pairs of the smaller ``cells`` inside each pair of cells."""
-    for side in (A, B):
-        small = _named(cells, side[0][0])
-        inside = [F.shiftright(c, 2).alias(f"_{c}") for c in side]
-        pairs = pairs.select(*carried, *(F.col(c).alias(f"_{c}") for c in side), *(c for c in pairs.columns if c not in [*carried, *side]))
-        pairs = pairs.join(small.select("*", *inside), [f"_{c}" for c in side]).drop(*(f"_{c}" for c in side))
+def _cut(pairs: DataFrame, a_cells: DataFrame, b_cells: DataFrame) -> DataFrame:
+    """Pairs of the smaller cells inside each pair of cells."""
+    for side, cells in ((A, a_cells), (B, b_cells)):
+        large = {c: f"_{c}" for c in side}
+        inside = cells.select("*", *(F.shiftright(c, 2).alias(name) for c, name in large.items()))
+        pairs = pairs.withColumnsRenamed(large).join(inside, [*large.values()]).drop(*large.values())
     return pairs
 
 
@@ -111,59 +139,61 @@ def _few_points(pairs: DataFrame, level: int, point_pairs: int) -> bool:
     return level == LEVELS or (most or 0) <= point_pairs
 
 
-def _close_points(pairs: DataFrame, placed: DataFrame, level: int, radius_m: float) -> DataFrame:
-    """The pairs of points within the radius, of the cells in ``pairs``.
+def _points(placed: DataFrame, level: int) -> DataFrame:
+    """The points under their cells of a level, with the width of a degree of longitude in degrees of latitude."""
+    return placed.select(*_at(level), "lon", "lat", "n", F.cos(F.radians("lat")).alias("shrink"))
 
-    The straight line between two points on a sphere of radius one takes a few
-    products; only pairs right at the radius need the great-circle formula.
-    """
-    lon, lat = F.radians("lon"), F.radians("lat")
-    line = [(F.cos(lat) * F.cos(lon)).alias("u"), (F.cos(lat) * F.sin(lon)).alias("v"), F.sin(lat).alias("w")]
-    points = placed.select(*_at(level), "lon", "lat", "n", *line)
-    u, v, w = (F.col(f"a{c}") - F.col(f"b{c}") for c in "uvw")
-    apart, reach = u * u + v * v + w * w, (2 * sin(radius_m / EARTH_RADIUS_M / 2)) ** 2
-    near = (apart < reach * (1 - MARGIN)) | (
-        (apart <= reach * (1 + MARGIN)) & (haversine_m("alon", "alat", "blon", "blat") <= radius_m)
-    )
-    return pairs.join(_named(points, "a"), A).join(_named(points, "b"), B).filter(near)
+
+def _close_points(pairs: DataFrame, a_points: DataFrame, b_points: DataFrame, grid: Grid, level: int) -> DataFrame:
+    """The pairs of points within the radius, of the cells in ``pairs``; the points b come to the cells a."""
+    return pairs.join(b_points, B).filter(grid.touched(level)).join(a_points, A).filter(grid.close())
 
 
 def busy_points(placed: DataFrame, grid: Grid, least: float, tables: WrittenTables, point_pairs: int = POINT_PAIRS) -> DataFrame:
     """The rows of ``placed`` with points of a total weight of at least ``least`` within the radius, their own included."""
-    pairs = grid.neighbours(_cells(placed, 0)).withColumn("sure", F.lit(0).cast("long"))
     found = []
+    in_question = None
     for level in range(LEVELS + 1):
-        own = Window.partitionBy(*A)
-        compared = grid.compare(pairs, level)
-        sure = F.col("sure") + F.coalesce(F.sum(F.when(F.col("inside"), F.col("bn"))).over(own), F.lit(0))
-        # A busy cell keeps a single row; an open one keeps the pairs in question.
-        first = F.struct(*B) == F.min(F.struct(*B)).over(own)
-        counted = compared.withColumns({"sure": sure, "most": F.col("sure") + F.sum("bn").over(own), "first": first})
-        busy = F.col("sure") >= least
-        state = tables.keep(
-            counted.filter(F.when(busy, F.col("first")).otherwise(~F.col("inside") & (F.col("most") >= least)))
-            .select(*A, *B, "apoints", "bpoints", "sure", busy.alias("busy"))
+        cells = tables.keep(_cells(placed, level))
+        a_cells, b_cells = _named(cells.drop("n"), "a"), _named(cells, "b")
+        if in_question is None:
+            pairs = grid.neighbours(a_cells, b_cells).withColumn("sure", F.lit(0).cast("long"))
+        else:
+            pairs = _cut(in_question.select(*A, *B, "sure"), a_cells, b_cells)
+        # Sums by cell are small; only cells that they leave open need their pairs, which are then made again.
+        inside = F.coalesce(F.sum(F.when(F.col("inside"), F.col("bn"))), F.lit(0))
+        sums = grid.compare(pairs, level).groupBy(*A, "apoints", "sure").agg(inside.alias("inside"), F.sum("bn").alias("all"))
+        judged = tables.keep(
+            sums.filter(F.col("sure") + F.col("all") >= least).select(*A, "apoints", (F.col("sure") + F.col("inside")).alias("sure"))
         )
-        cells = state.filter("busy").select(F.col("ax").alias("_x"), F.col("ay").alias("_y"))
+        busy = judged.filter(F.col("sure") >= least).select(F.col("ax").alias("_x"), F.col("ay").alias("_y"))
         x, y = _at(level)
-        found.append(placed.join(cells, (x == F.col("_x")) & (y == F.col("_y")), "left_semi"))
-        in_question = state.filter("not busy").select(*A, *B, "apoints", "bpoints", "sure")
+        found.append(placed.join(busy, (x == F.col("_x")) & (y == F.col("_y")), "left_semi"))
+        still_open = judged.filter(F.col("sure") < least)
+        if in_question is None:
+            pairs = grid.neighbours(still_open, b_cells)
+        else:
+            pairs = _cut(in_question.select(*A, *B), still_open, b_cells)
+        in_question = tables.keep(grid.compare(pairs, level).filter("not inside").select(*A, *B, "apoints", "bpoints", "sure"))
         if _few_points(in_question, level, point_pairs):
             break
-        pairs = _cut(in_question.select(*A, *B, "sure"), _cells(placed, level + 1), ["sure"])
-    close = _close_points(in_question.select(*A, *B, "sure"), placed, level, grid.radius_m)
-    enough = close.groupBy("alon", "alat").agg((F.sum("bn") + F.first("sure")).alias("near")).filter(F.col("near") >= least)
-    found.append(placed.join(enough, (placed["lon"] == enough["alon"]) & (placed["lat"] == enough["alat"]), "left_semi"))
+    points = _points(placed, level)
+    a_points = _named(points, "a").join(still_open.select(*A, "sure"), A)
+    close = _close_points(in_question.select(*A, *B), a_points, _named(points, "b"), grid, level)
+    counted = close.groupBy(*A, "alon", "alat").agg((F.sum("bn") + F.first("sure")).alias("near"), F.first("an").alias("n"))
+    enough = counted.filter(F.col("near") >= least)
+    found.append(grid.place(enough.select(F.col("alon").alias("lon"), F.col("alat").alias("lat"), "n")))
     busy_rows = found[0]
     for more in found[1:]:
-        busy_rows = busy_rows.union(more)
+        busy_rows = busy_rows.unionByName(more)
     return busy_rows
 
 
 def _cell_links(busy: DataFrame, grid: Grid, tables: WrittenTables, point_pairs: int) -> DataFrame:
     """Pairs (a, b) of whole cells that hold busy points within the radius of each other."""
     number = lambda side: _cell_number(*(F.col(c) for c in side))
-    pairs = grid.neighbours(_cells(busy, 0)).withColumns({"a": number(A), "b": number(B)}).filter("a < b")
+    sides = lambda level: [_named(_cells(busy, level).drop("n"), side) for side in "ab"]
+    pairs = grid.neighbours(*sides(0)).withColumns({"a": number(A), "b": number(B)}).filter("a < b")
     links = []
     for level in range(LEVELS + 1):
         linked = F.max("inside").over(Window.partitionBy("a", "b"))
@@ -173,8 +203,9 @@ def _cell_links(busy: DataFrame, grid: Grid, tables: WrittenTables, point_pairs:
         in_question = state.filter("not linked")
         if _few_points(in_question, level, point_pairs):
             break
-        pairs = _cut(in_question.select("a", "b", *A, *B), _cells(busy, level + 1), ["a", "b"])
-    found = _close_points(in_question.select("a", "b", *A, *B), busy, level, grid.radius_m).select("a", "b")
+        pairs = _cut(in_question.select("a", "b", *A, *B), *sides(level + 1))
+    points = _points(busy, level)
+    found = _close_points(in_question.select("a", "b", *A, *B), _named(points, "a"), _named(points, "b"), grid, level).select("a", "b")
     for more in links:
         found = found.union(more)
     return found.distinct()
